@@ -64,14 +64,11 @@ def device_age(telco: DataFrame, as_of: dt.date | str | Column | None = None) ->
 def device_wifi_evidence(telco: DataFrame) -> DataFrame:
     """Per device with connection entries: ``wifi_seen`` is 1 if any entry is exactly ``WIFI``.
 
-    Reads only the connection-type field of the entries; aggregated map-side per device.
+    Entries are flattened with ``inline`` (code-generated) and combined map-side per device.
     """
-    wifi_in_row = F.exists("status_quintuples", lambda e: e["carrier_con_type"] == F.lit(WIFI))
-    return (
-        telco.where(has_entries(telco))
-        .groupBy("ifa")
-        .agg(F.max(F.coalesce(wifi_in_row, F.lit(False)).cast("int")).alias("wifi_seen"))
-    )
+    entries = telco.select("ifa", F.inline("status_quintuples"))
+    is_wifi = F.coalesce(F.col("carrier_con_type") == F.lit(WIFI), F.lit(False))
+    return entries.groupBy("ifa").agg(F.max(is_wifi.cast("int")).alias("wifi_seen"))
 
 
 def household_wifi_flags(segments: DataFrame, telco: DataFrame, hot: DataFrame | None = None,
@@ -153,13 +150,10 @@ def decision_makers(wifi_rows: DataFrame, latest: DataFrame, hot: DataFrame | No
 
 
 def cellular_carriers(telco: DataFrame) -> DataFrame:
-    """Distinct non-null carriers of ``CELLULAR`` entries per telco row, one row per carrier."""
-    cellular = F.filter(
-        "status_quintuples",
-        lambda e: (e["carrier_con_type"] == F.lit(CELLULAR)) & e["carrier"].isNotNull(),
-    )
-    carriers = F.array_distinct(F.transform(cellular, lambda e: e["carrier"]))
-    return telco.select("ifa", "month", F.explode(carriers).alias("carrier"))
+    """(ifa, month, carrier) of every ``CELLULAR`` entry with a non-null carrier."""
+    entries = telco.select("ifa", "month", F.inline("status_quintuples"))
+    cellular = (F.col("carrier_con_type") == F.lit(CELLULAR)) & F.col("carrier").isNotNull()
+    return entries.where(cellular).select("ifa", "month", "carrier")
 
 
 def dual_sim_devices(telco: DataFrame) -> DataFrame:

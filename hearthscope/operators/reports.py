@@ -69,14 +69,13 @@ def segment_device_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ifa").isNotNull()).groupBy("segment", "ifa").agg(F.count(F.lit(1)).alias("n"))
 
 
-def entry_values(telco: DataFrame, field: str, con_type: str | None = None) -> DataFrame:
-    """Distinct (ifa, value of ``field``) over connection entries, optionally of one exact
-    connection type; a null value is kept as a value."""
-    entries = F.col("status_quintuples")
+def entry_values(telco: DataFrame, field: str, con_type: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (ifa, ``extra`` telco columns, value of ``field``) over connection entries,
+    optionally of one exact connection type; a null value is kept as a value."""
+    entries = telco.select("ifa", *extra, F.inline("status_quintuples"))
     if con_type is not None:
-        entries = F.filter(entries, lambda e: e["carrier_con_type"] == F.lit(con_type))
-    values = F.array_distinct(F.transform(entries, lambda e: e[field]))
-    return telco.select("ifa", F.explode(values).alias(field)).distinct()
+        entries = entries.where(F.col("carrier_con_type") == F.lit(con_type))
+    return entries.select("ifa", *extra, field).distinct()
 
 
 def device_attribute(telco: DataFrame, column: str) -> DataFrame:

@@ -9,7 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthscope.operators import age_model as am
+from hearthscope.operators import approx as ap
 from hearthscope.operators import enrichment as en
+from hearthscope.operators import graph as gr
+from hearthscope.operators import insights as ins
+from hearthscope.operators import profiles as pf
+from hearthscope.operators import quality as qa
 from hearthscope.operators import reports as rp
 from hearthscope.operators import segmentation as sg
 from hearthscope.plans.audience import Audience
@@ -245,3 +251,136 @@ def no_wifi_reach(spark, data_dir):
     a = Audience(spark, data_dir)
     return rp.no_wifi_reach(a.wifi, a.telco, a.hot, a.buckets)
 
+
+
+# ------------------------------------------------------------ cross-segment analyses
+
+
+def segment_overlap(spark, data_dir):
+    """Households and devices shared by each pair of segments."""
+    return ins.segment_overlap(Audience(spark, data_dir).segments)
+
+
+def shared_devices(spark, data_dir):
+    """Devices listed in more than one household."""
+    return ins.shared_devices(Audience(spark, data_dir).members)
+
+
+def state_segment_counts(spark, data_dir):
+    """Households per folded home state and segment."""
+    return ins.state_segment_counts(Audience(spark, data_dir).segments)
+
+
+def carrier_reach_by_month(spark, data_dir):
+    """Segment devices per month and mobile carrier."""
+    a = Audience(spark, data_dir)
+    return ins.carrier_reach_by_month(a.segments, a.telco)
+
+
+def device_release_cohorts(spark, data_dir):
+    """Segment devices per handset release year."""
+    a = Audience(spark, data_dir)
+    return ins.device_release_cohorts(a.segments, a.telco)
+
+
+def segment_app_affinity(spark, data_dir):
+    """App category shares of each segment relative to all segmented devices."""
+    a = Audience(spark, data_dir)
+    return ins.segment_app_affinity(a.segments, a.apps)
+
+
+def segment_scorecard(spark, data_dir):
+    """One summary row per segment."""
+    a = Audience(spark, data_dir)
+    return ins.segment_scorecard(a.wifi, a.decision_makers, a.dual_sim, a.hot, a.buckets)
+
+
+# ------------------------------------------------------------ targeting outputs
+
+
+def household_targeting_profile(spark, data_dir):
+    """One targeting row per segmented household."""
+    a = Audience(spark, data_dir)
+    return pf.household_targeting_profile(a.wifi, a.decision_makers, a.dual_sim, a.hot, a.buckets)
+
+
+def device_profile(spark, data_dir):
+    """One row per segmented device with bands, affluence, dual-SIM flag and app activity."""
+    a = Audience(spark, data_dir)
+    return pf.device_profile(a.segments, a.ages, a.latest, a.dual_sim, a.apps)
+
+
+def segment_audience_export(spark, data_dir):
+    """Decision-maker devices of the nuclear and starting family segments."""
+    return pf.segment_audience_export(Audience(spark, data_dir).decision_makers)
+
+
+# ------------------------------------------------------------ quality
+
+
+def snapshot_inventory(spark, data_dir):
+    """Rows and devices per source and period."""
+    a = Audience(spark, data_dir)
+    return qa.snapshot_inventory(a.ages, a.telco, a.affluence, a.apps)
+
+
+def late_arrivals_report(spark, data_dir):
+    """Late rows per monthly feed and month."""
+    a = Audience(spark, data_dir)
+    return qa.late_arrivals_report(a.telco, a.apps)
+
+
+def input_quality_report(spark, data_dir):
+    """Rows breaking each input assumption, per table and check."""
+    a = Audience(spark, data_dir)
+    return qa.input_quality_report({"households": a.households, "ages": a.ages, "telco": a.telco,
+                                    "affluence": a.affluence, "app_usage": a.apps})
+
+
+def segment_table_checks(spark, data_dir):
+    """Violations of the laws the reports rely on (all 0 for a correct build)."""
+    a = Audience(spark, data_dir)
+    return qa.segment_table_checks(a.segments, a.decision_makers, a.wifi, a.telco)
+
+
+# ------------------------------------------------------------ approximate sizing
+
+
+def approx_segment_sizes(spark, data_dir):
+    """Estimated households and devices per segment."""
+    return ap.approx_segment_sizes(Audience(spark, data_dir).segments)
+
+
+def approx_carrier_reach(spark, data_dir):
+    """Estimated segment devices per mobile carrier."""
+    a = Audience(spark, data_dir)
+    pairs = rp.segment_devices(a.segments).join(rp.entry_values(a.telco, "carrier", en.CELLULAR), "ifa")
+    return ap.approx_reach(pairs, "carrier")
+
+
+def approx_app_reach(spark, data_dir):
+    """Estimated segment devices per app category."""
+    a = Audience(spark, data_dir)
+    pairs = rp.segment_devices(a.segments).join(a.apps.select("ifa", "app_l1_name").distinct(), "ifa")
+    return ap.approx_reach(pairs, "app_l1_name")
+
+
+def approx_device_age_quantiles(spark, data_dir):
+    """Quartiles of device age per segment."""
+    a = Audience(spark, data_dir)
+    return ap.device_age_quartiles(a.segments, a.telco, a.as_of)
+
+
+# ------------------------------------------------------------ graph and model
+
+
+def household_device_clusters(spark, data_dir):
+    """Households linked through shared devices, with cluster id and size."""
+    a = Audience(spark, data_dir)
+    return gr.household_device_clusters(a.members, hot=a.hot, buckets=a.buckets)
+
+
+def age_band_model(spark, data_dir):
+    """Predicted age bands for unlabelled and held-out devices."""
+    a = Audience(spark, data_dir)
+    return am.age_band_model(a.ages, a.telco, a.apps)
