@@ -99,20 +99,25 @@ def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) ->
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def affluence_order() -> list[Column]:
+    """Preference among a device's affluence records: newest month, then highest score (null
+    last), then class and state ascending (null last)."""
+    return [
+        F.col("month").desc_nulls_last(),
+        F.col("final_score").desc_nulls_last(),
+        F.col("final_affluence").asc_nulls_last(),
+        F.col("state_only").asc_nulls_last(),
+    ]
+
+
 def latest_affluence(affluence: DataFrame) -> DataFrame:
     """Each device's newest monthly affluence record.
 
     Greatest month first; within it the highest score (null last), then class and state
     ascending (null last). The newest month wins even if its score is null or lower.
     """
-    order = [
-        F.col("month").desc_nulls_last(),
-        F.col("final_score").desc_nulls_last(),
-        F.col("final_affluence").asc_nulls_last(),
-        F.col("state_only").asc_nulls_last(),
-    ]
     rows = affluence.where(F.col("ifa").isNotNull()).select(*AFFLUENCE_COLUMNS)
-    return latest_per_key(rows, "ifa", order)
+    return latest_per_key(rows, "ifa", affluence_order())
 
 
 def decision_makers(wifi_rows: DataFrame, latest: DataFrame, hot: DataFrame | None = None,

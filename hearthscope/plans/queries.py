@@ -7,6 +7,8 @@ The folder holds one Parquet table per input (``households``, ``ages``, ``telco`
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthscope.operators import age_model as am
@@ -19,6 +21,10 @@ from hearthscope.operators import quality as qa
 from hearthscope.operators import reports as rp
 from hearthscope.operators import segmentation as sg
 from hearthscope.plans.audience import Audience
+from hearthscope.session import checkpoint_dir
+from hearthscope.sources.tables import table_path
+from hearthscope import streaming as st
+from hearthscope.streaming.sources import read_stream
 
 # ------------------------------------------------------------ segmentation
 
@@ -384,3 +390,43 @@ def age_band_model(spark, data_dir):
     """Predicted age bands for unlabelled and held-out devices."""
     a = Audience(spark, data_dir)
     return am.age_band_model(a.ages, a.telco, a.apps)
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _stream_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one streaming run, inside the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
+
+
+def streaming_latest_affluence(spark, data_dir):
+    """Latest affluence per device, maintained by a streaming upsert job over the affluence feed."""
+    root = _stream_folder(spark, "latest-affluence")
+    feed = read_stream(spark, table_path(data_dir, "affluence"), "affluence")
+    st.run_latest_affluence(feed, f"{root}/table", f"{root}/checkpoint")
+    return st.read_latest_table(spark, f"{root}/table")
+
+
+def streaming_connection_type_totals(spark, data_dir):
+    """Running connection activity per month and type from the device feed, late rows set apart."""
+    root = _stream_folder(spark, "connection-type-totals")
+    feed = read_stream(spark, table_path(data_dir, "telco"), "telco")
+    st.run_totals(st.connection_type_totals(feed), f"{root}/table", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def streaming_app_usage_totals(spark, data_dir):
+    """Running app activity per month and category from the app feed, late rows set apart."""
+    root = _stream_folder(spark, "app-usage-totals")
+    feed = read_stream(spark, table_path(data_dir, "app_usage"), "app_usage")
+    st.run_totals(st.app_usage_totals(feed), f"{root}/table", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def streaming_dual_sim_devices(spark, data_dir):
+    """Dual-SIM devices detected as connection records stream in."""
+    root = _stream_folder(spark, "dual-sim")
+    feed = read_stream(spark, table_path(data_dir, "telco"), "telco")
+    st.run_dual_sim(feed, f"{root}/table", f"{root}/checkpoint")
+    return st.read_dual_sim_table(spark, f"{root}/table")

@@ -363,3 +363,239 @@ FROM eligible e JOIN household_pick h ON e.household_id = h.household_id
 UNION
 SELECT home_state, household_id, household_members, household_size, ifa, segment FROM matches WHERE scope = 'member'
 """
+
+SEGMENT_OVERLAP_SQL = f"""{_ALL},
+pairs AS (SELECT a.segment AS segment_a, b.segment AS segment_b FROM seglist a JOIN seglist b ON a.segment < b.segment),
+shared_households AS (
+    SELECT p.segment_a, p.segment_b, count(DISTINCT x.household_id) AS households
+    FROM pairs p JOIN segments x ON x.segment = p.segment_a
+    JOIN segments y ON y.segment = p.segment_b AND y.household_id = x.household_id
+    GROUP BY p.segment_a, p.segment_b),
+shared_devices AS (
+    SELECT p.segment_a, p.segment_b, count(DISTINCT x.ifa) AS devices
+    FROM pairs p JOIN segments x ON x.segment = p.segment_a
+    JOIN segments y ON y.segment = p.segment_b AND y.ifa = x.ifa
+    GROUP BY p.segment_a, p.segment_b)
+SELECT p.segment_a, p.segment_b, coalesce(h.households, 0) AS households, coalesce(d.devices, 0) AS devices
+FROM pairs p
+LEFT JOIN shared_households h ON h.segment_a = p.segment_a AND h.segment_b = p.segment_b
+LEFT JOIN shared_devices d ON d.segment_a = p.segment_a AND d.segment_b = p.segment_b
+"""
+
+SHARED_DEVICES_SQL = f"""WITH {_SEGMENT_CTES}
+SELECT ifa, count(DISTINCT household_id) AS households FROM eligible WHERE ifa IS NOT NULL
+GROUP BY ifa HAVING count(DISTINCT household_id) >= 2
+"""
+
+_FOLDED_STATE = "lower(regexp_replace(home_state, '^\\s+|\\s+$', '', 'g'))"
+
+STATE_SEGMENT_COUNTS_SQL = f"""WITH {_SEGMENT_CTES}
+SELECT CASE WHEN {_FOLDED_STATE} IN ('', 'none') THEN NULL ELSE {_FOLDED_STATE} END AS state,
+       segment, count(DISTINCT household_id) AS households
+FROM segments GROUP BY 1, 2
+"""
+
+CARRIER_REACH_BY_MONTH_SQL = f"""{_ALL}
+SELECT s.segment, e.month, e.carrier, count(DISTINCT s.ifa) AS devices
+FROM segments s JOIN entries e ON s.ifa = e.ifa WHERE e.carrier_con_type = 'CELLULAR'
+GROUP BY s.segment, e.month, e.carrier
+"""
+
+DEVICE_RELEASE_COHORTS_SQL = f"""WITH {_SEGMENT_CTES}
+SELECT s.segment,
+       CASE WHEN {_device_age_sql('t.device_year_released')} IS NOT NULL
+            THEN CAST(substr(t.device_year_released, 1, 4) AS INTEGER) END AS release_year,
+       count(DISTINCT s.ifa) AS devices
+FROM segments s JOIN telco t ON s.ifa = t.ifa GROUP BY 1, 2
+"""
+
+SEGMENT_APP_AFFINITY_SQL = f"""WITH {_SEGMENT_CTES},
+seg_devices AS (SELECT DISTINCT segment, ifa FROM segments WHERE ifa IS NOT NULL),
+app_rows AS (SELECT ifa, app_l1_name, brq_count FROM app_usage WHERE app_l1_name IS NOT NULL),
+per_segment AS (
+    SELECT d.segment, a.app_l1_name, sum(a.brq_count) AS brq
+    FROM seg_devices d JOIN app_rows a ON d.ifa = a.ifa GROUP BY d.segment, a.app_l1_name
+    HAVING sum(a.brq_count) IS NOT NULL),
+segment_total AS (SELECT segment, sum(brq) AS total FROM per_segment GROUP BY segment),
+everyone AS (
+    SELECT a.app_l1_name, sum(a.brq_count) AS brq
+    FROM (SELECT DISTINCT ifa FROM seg_devices) u JOIN app_rows a ON u.ifa = a.ifa GROUP BY a.app_l1_name),
+everyone_total AS (SELECT sum(brq) AS total FROM everyone),
+everyone_share AS (
+    SELECT e.app_l1_name, CAST(e.brq AS DOUBLE) / nullif(CAST(t.total AS DOUBLE), 0) AS all_share
+    FROM everyone e, everyone_total t)
+SELECT p.segment, p.app_l1_name, CAST(p.brq AS BIGINT) AS brq,
+       CAST(p.brq AS DOUBLE) / nullif(CAST(t.total AS DOUBLE), 0) AS share,
+       (CAST(p.brq AS DOUBLE) / nullif(CAST(t.total AS DOUBLE), 0)) / nullif(s.all_share, 0) AS affinity
+FROM per_segment p JOIN segment_total t ON t.segment = p.segment
+LEFT JOIN everyone_share s ON s.app_l1_name = p.app_l1_name
+"""
+
+_DUAL_SIM_HOUSEHOLDS = """
+    SELECT segment, count(*) AS households FROM (
+        SELECT segment, household_id FROM wifi WHERE ifa IN (SELECT ifa FROM dual)
+        GROUP BY segment, household_id HAVING count(*) >= 1) x
+    GROUP BY segment
+"""
+
+SEGMENT_SCORECARD_SQL = f"""{_ALL}
+SELECT s.segment,
+       coalesce(m.households, 0) AS households, coalesce(m.devices, 0) AS devices, m.avg_size,
+       coalesce(m.known_state_households, 0) AS known_state_households,
+       coalesce(m.wifi_households, 0) AS wifi_households,
+       coalesce(m.no_wifi_households, 0) AS no_wifi_households,
+       coalesce(d.households, 0) AS dual_sim_households,
+       coalesce(k.households, 0) AS decision_maker_households
+FROM seglist s
+LEFT JOIN (
+    SELECT segment, count(DISTINCT household_id) AS households, count(DISTINCT ifa) AS devices,
+           avg(household_size) AS avg_size,
+           count(DISTINCT household_id) FILTER (WHERE home_state <> 'None') AS known_state_households,
+           count(DISTINCT household_id) FILTER (WHERE has_wifi = 1) AS wifi_households,
+           count(DISTINCT household_id) FILTER (WHERE has_wifi = 0) AS no_wifi_households
+    FROM wifi GROUP BY segment) m ON m.segment = s.segment
+LEFT JOIN ({_DUAL_SIM_HOUSEHOLDS}) d ON d.segment = s.segment
+LEFT JOIN (
+    SELECT segment, count(DISTINCT household_id) AS households FROM dm WHERE role = 'decision_maker'
+    GROUP BY segment) k ON k.segment = s.segment
+"""
+
+HOUSEHOLD_TARGETING_PROFILE_SQL = f"""{_ALL}
+SELECT w.household_id, list_sort(list_distinct(list(w.segment))) AS segments,
+       count(DISTINCT w.ifa) AS devices, max(w.has_wifi) AS has_wifi,
+       min(k.decision_maker_ifa) AS decision_maker_ifa,
+       count(DISTINCT w.ifa) FILTER (WHERE w.ifa IN (SELECT ifa FROM dual)) AS dual_sim_devices
+FROM wifi w LEFT JOIN (
+    SELECT household_id, min(ifa) AS decision_maker_ifa FROM dm WHERE role = 'decision_maker'
+    GROUP BY household_id) k ON k.household_id = w.household_id
+GROUP BY w.household_id
+"""
+
+DEVICE_PROFILE_SQL = f"""{_ALL},
+seg AS (SELECT ifa, list_sort(list_distinct(list(segment))) AS segments FROM segments
+        WHERE ifa IS NOT NULL GROUP BY ifa),
+valid_bands AS (SELECT ifa, list_sort(list_distinct(list(label))) AS bands FROM ages
+                WHERE label IN ('18-24', '25-34', '35-49', '50+') GROUP BY ifa),
+totals AS (SELECT ifa, CAST(sum(brq_count) AS BIGINT) AS total_brq FROM app_usage GROUP BY ifa)
+SELECT seg.ifa, seg.segments, coalesce(b.bands, CAST([] AS VARCHAR[])) AS bands,
+       l.final_affluence, l.final_score, CASE WHEN d.ifa IS NULL THEN 0 ELSE 1 END AS dual_sim, t.total_brq
+FROM seg LEFT JOIN valid_bands b ON b.ifa = seg.ifa LEFT JOIN latest l ON l.ifa = seg.ifa
+LEFT JOIN dual d ON d.ifa = seg.ifa LEFT JOIN totals t ON t.ifa = seg.ifa
+"""
+
+SEGMENT_AUDIENCE_EXPORT_SQL = f"""{_ALL}
+SELECT segment, ifa, count(DISTINCT household_id) AS households, max(final_affluence) AS final_affluence
+FROM dm WHERE role = 'decision_maker' AND segment IN ('nuclear_family', 'starting_family')
+GROUP BY segment, ifa
+"""
+
+SNAPSHOT_INVENTORY_SQL = """
+SELECT source, period, count(*) AS row_count, count(DISTINCT ifa) AS devices FROM (
+    SELECT 'ages' AS source, strftime(run_date, '%Y-%m-%d') AS period, ifa FROM ages
+    UNION ALL SELECT 'telco', month, ifa FROM telco
+    UNION ALL SELECT 'affluence', month, ifa FROM affluence
+    UNION ALL SELECT 'app_usage', month, ifa FROM app_usage
+) t GROUP BY source, period
+"""
+
+# Microseconds from the end of a yyyyMM month (first instant of the next month, UTC) to arrival.
+_DELAY_US = (
+    "CASE WHEN regexp_full_match(month, '[0-9]{4}(0[1-9]|1[0-2])') "
+    "THEN epoch_us(received_at) - epoch_us(strptime(month, '%Y%m') + INTERVAL 1 MONTH) END"
+)
+_LATE = f"coalesce(({_DELAY_US}) > 30 * 86400000000, false)"
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+SELECT source, month, count(*) AS rows, count(*) FILTER (WHERE late) AS late_rows,
+       max(CAST(floor(delay_us / 86400000000) AS BIGINT)) AS max_delay_days
+FROM (
+    SELECT 'telco' AS source, month, {_LATE} AS late, {_DELAY_US} AS delay_us FROM telco
+    UNION ALL
+    SELECT 'app_usage', month, {_LATE}, {_DELAY_US} FROM app_usage
+) t GROUP BY source, month
+"""
+
+STREAMING_APP_USAGE_TOTALS_SQL = f"""
+SELECT month, app_l1_name, count(*) FILTER (WHERE NOT late) AS rows,
+       CAST(sum(brq_count) FILTER (WHERE NOT late) AS BIGINT) AS sum_brq,
+       count(*) FILTER (WHERE late) AS late_rows
+FROM (SELECT *, {_LATE} AS late FROM app_usage) t GROUP BY month, app_l1_name
+"""
+
+STREAMING_CONNECTION_TYPE_TOTALS_SQL = f"""WITH {_ENTRIES_CTE.replace('SELECT ifa, month,', 'SELECT ifa, month, received_at,')}
+SELECT month, carrier_con_type, count(*) FILTER (WHERE NOT late) AS entries,
+       sum(connection_brq) FILTER (WHERE NOT late) AS sum_brq,
+       count(*) FILTER (WHERE late) AS late_entries
+FROM (SELECT *, {_LATE} AS late FROM entries) t GROUP BY month, carrier_con_type
+"""
+
+STREAMING_LATEST_AFFLUENCE_SQL = LATEST_AFFLUENCE_SQL
+STREAMING_DUAL_SIM_DEVICES_SQL = DUAL_SIM_DEVICES_SQL
+
+INPUT_QUALITY_REPORT_SQL = f"""
+SELECT 'households' AS source, c."check", c.failing, t.total FROM (
+    SELECT count(*) AS total,
+        count(*) FILTER (WHERE household_size IS NULL OR household_size NOT BETWEEN 1 AND 9) AS size_out_of_range,
+        count(*) FILTER (WHERE household_members IS NULL OR len(household_members) = 0) AS no_members,
+        count(*) FILTER (WHERE household_members IS NOT NULL AND household_size IS NOT NULL
+                         AND len(household_members) <> household_size) AS size_mismatch,
+        count(*) FILTER (WHERE home_state IS NULL OR home_state = 'None') AS state_unknown
+    FROM households) t,
+LATERAL (VALUES ('size_out_of_range', t.size_out_of_range), ('no_members', t.no_members),
+                ('size_mismatch', t.size_mismatch), ('state_unknown', t.state_unknown)) c("check", failing)
+UNION ALL
+SELECT 'ages', 'bad_label',
+       count(*) FILTER (WHERE label IS NULL OR label NOT IN ('18-24', '25-34', '35-49', '50+')), count(*) FROM ages
+UNION ALL
+SELECT 'telco', c."check", c.failing, t.total FROM (
+    SELECT count(*) AS total,
+        count(*) FILTER (WHERE ({_device_age_sql('device_year_released')}) IS NULL) AS bad_release,
+        count(*) FILTER (WHERE status_quintuples IS NULL OR len(status_quintuples) = 0) AS no_entries,
+        count(*) FILTER (WHERE len(list_filter(status_quintuples, lambda e: e.carrier_con_type IS NULL
+                               OR e.carrier_con_type NOT IN ('CELLULAR', 'WIFI'))) > 0) AS bad_connection_type
+    FROM telco) t,
+LATERAL (VALUES ('bad_release', t.bad_release), ('no_entries', t.no_entries),
+                ('bad_connection_type', t.bad_connection_type)) c("check", failing)
+UNION ALL
+SELECT 'affluence', 'no_score', count(*) FILTER (WHERE final_score IS NULL), count(*) FROM affluence
+UNION ALL
+SELECT 'app_usage', c."check", c.failing, t.total FROM (
+    SELECT count(*) AS total,
+        count(*) FILTER (WHERE brq_count IS NULL OR brq_count < 0) AS bad_count,
+        count(*) FILTER (WHERE app_l1_name IS NULL) AS no_category
+    FROM app_usage) t,
+LATERAL (VALUES ('bad_count', t.bad_count), ('no_category', t.no_category)) c("check", failing)
+"""
+
+SEGMENT_TABLE_CHECKS_SQL = f"""{_ALL}
+SELECT 'duplicate_rows' AS "check", CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS violations FROM (
+    SELECT count(*) AS n FROM segments
+    GROUP BY home_state, household_id, household_members, household_size, ifa, segment) d
+UNION ALL
+SELECT 'size_out_of_range', count(*) FROM segments
+WHERE household_size IS NULL OR household_size NOT BETWEEN 1 AND 9
+UNION ALL
+SELECT 'family_overlap', count(*) FROM segments WHERE household_id IN (
+    SELECT household_id FROM segments WHERE segment IN ('extended_family', 'nuclear_family', 'starting_family')
+    GROUP BY household_id HAVING count(DISTINCT segment) > 1)
+UNION ALL
+SELECT 'unknown_segment', count(*) FROM segments WHERE segment IS NULL OR segment NOT IN (SELECT segment FROM seglist)
+UNION ALL
+SELECT 'decision_maker_count', count(*) FROM (
+    SELECT household_id FROM dm GROUP BY household_id HAVING sum(decision_maker) <> 1) x
+UNION ALL
+SELECT 'wifi_contradiction', count(*) FROM wifi w WHERE w.has_wifi = 0 AND w.household_id IN (
+    SELECT s.household_id FROM segments s JOIN entries e ON s.ifa = e.ifa WHERE e.carrier_con_type = 'WIFI')
+"""
+
+HOUSEHOLD_DEVICE_CLUSTERS_SQL = f"""WITH RECURSIVE {_SEGMENT_CTES},
+links AS (SELECT DISTINCT household_id, ifa FROM eligible WHERE ifa IS NOT NULL AND household_id IS NOT NULL),
+neighbours AS (SELECT DISTINCT a.household_id AS a, b.household_id AS b FROM links a JOIN links b ON a.ifa = b.ifa),
+nodes AS (SELECT DISTINCT household_id FROM eligible WHERE household_id IS NOT NULL),
+reach(household_id, other) AS (
+    SELECT household_id, household_id FROM nodes
+    UNION
+    SELECT r.household_id, n.b FROM reach r JOIN neighbours n ON n.a = r.other),
+labels AS (SELECT household_id, min(other) AS cluster_id FROM reach GROUP BY household_id)
+SELECT household_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labels
+"""
