@@ -6,7 +6,7 @@ their own rows, so small counts are exact while large ones stay within the sketc
 
 Quartiles of device age are computed from the weighted distribution of distinct ages (ages are
 whole months plus a fixed fraction, so a segment has few distinct values): each returned value
-occurs in the data and sits exactly at its target rank.
+occurs in the data and sits at the nearest rank to its target.
 """
 
 from __future__ import annotations
@@ -77,7 +77,9 @@ def device_age_quartiles(segments: DataFrame, telco: DataFrame,
     total = Window.partitionBy("segment")
     cum = weights.select("segment", "age", F.sum("w").over(running).alias("cum"), F.sum("w").over(total).alias("total"))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
+    # Nearest rank: the first age whose running count reaches q x total - 1/2, so the share of
+    # values at or below the answer is as close to q as the data allows.
     return cum.groupBy("segment").agg(*[
-        F.min(F.when(F.col("cum") >= F.lit(q) * F.col("total"), F.col("age"))).alias(n)
+        F.min(F.when(F.col("cum") >= F.lit(q) * F.col("total") - F.lit(0.5), F.col("age"))).alias(n)
         for q, n in zip(quantiles, names)
     ])

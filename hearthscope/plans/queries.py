@@ -20,6 +20,7 @@ from hearthscope.operators import profiles as pf
 from hearthscope.operators import quality as qa
 from hearthscope.operators import reports as rp
 from hearthscope.operators import segmentation as sg
+from hearthscope.plans import jobs
 from hearthscope.plans.audience import Audience
 from hearthscope.session import checkpoint_dir
 from hearthscope.sources.tables import table_path
@@ -430,3 +431,12 @@ def streaming_dual_sim_devices(spark, data_dir):
     feed = read_stream(spark, table_path(data_dir, "telco"), "telco")
     st.run_dual_sim(feed, f"{root}/table", f"{root}/checkpoint")
     return st.read_dual_sim_table(spark, f"{root}/table")
+
+
+# ------------------------------------------------------------ the whole deck
+
+
+def segment_deck(spark, data_dir):
+    """Every per-segment statistic of the audience deck as one long table, computed from
+    checkpointed segment, Wi-Fi, affluence and decision-maker stages."""
+    return jobs.segment_deck(jobs.materialize(Audience(spark, data_dir)))
