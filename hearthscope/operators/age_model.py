@@ -7,7 +7,7 @@ driver. Each device is described by weighted tokens:
 * one token per app category, weighted by the log of its total activity (``log1p(brq)``);
 * one token each for platform, vendor, device category and release year of its handset.
 
-Training counts token weights per band (with Laplace smoothing); scoring sums
+Training sums token weights per band (with additive smoothing); scoring sums
 ``weight x log P(token | band)`` plus the band prior and takes the best band.
 """
 
@@ -61,14 +61,15 @@ def scope_devices(telco: DataFrame, apps: DataFrame) -> DataFrame:
 
 def train(tokens: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Token log-likelihoods per band, and per band its log-prior and the smoothed floor for
-    tokens never seen with it (one row per band, at most four)."""
+    tokens never seen with it (one row per band, at most four).
+
+    Smoothing adds ``SMOOTHING`` to every token weight over the band's own vocabulary, so
+    every quantity comes from per-band aggregates.
+    """
     weighted = tokens.join(labelled, "ifa")
     per_band_token = weighted.groupBy("band", "token").agg(F.sum("weight").alias("w"))
-    band_totals = per_band_token.groupBy("band").agg(F.sum("w").alias("band_w"))
-    # Vocabulary size as a one-row table, attached through a constant key.
-    vocab = per_band_token.agg(F.count_distinct("token").alias("v")).withColumn("_one", F.lit(1))
-    totals = band_totals.withColumn("_one", F.lit(1)).join(F.broadcast(vocab), "_one").drop("_one")
-    denominator = F.log(F.col("band_w") + SMOOTHING * F.col("v"))
+    totals = per_band_token.groupBy("band").agg(F.sum("w").alias("band_w"), F.count(F.lit(1)).alias("v"))
+    denominator = F.log(F.col("band_w") + SMOOTHING * (F.col("v") + 1))
     likelihood = per_band_token.join(F.broadcast(totals), "band").select(
         "band", "token", (F.log(F.col("w") + SMOOTHING) - denominator).alias("loglik"))
     counts = labelled.groupBy("band").agg(F.count(F.lit(1)).alias("n"))
