@@ -120,17 +120,12 @@ def latest_affluence(affluence: DataFrame) -> DataFrame:
     return latest_per_key(rows, "ifa", affluence_order())
 
 
-def decision_makers(wifi_rows: DataFrame, latest: DataFrame, hot: DataFrame | None = None,
-                    buckets: int = 1) -> DataFrame:
-    """Rank each household's segment rows by affluence and name the top one decision maker.
-
-    Rows without a latest affluence record drop out. Within a household, rows are numbered by
-    score (high first, null last), then ``ifa``, then ``segment``; remaining ties (the same
-    device in two versions of a household) are broken by size, state and member list so the
-    result is deterministic. Ranking spans all segments of the household.
-    """
-    scored = salted_join(wifi_rows, latest.select(*AFFLUENCE_COLUMNS), "ifa", "inner", hot, buckets)
-    w = Window.partitionBy("household_id").orderBy(
+def _household_ranking(first: list[Column] | None = None) -> Window:
+    """Affluence order within a household: score (high first, null last), then ``ifa``, then
+    ``segment``; remaining ties (one device in two versions of a household) fall to size,
+    state and member list so the ranking is deterministic."""
+    return Window.partitionBy("household_id").orderBy(
+        *(first or []),
         F.col("final_score").desc_nulls_last(),
         F.col("ifa").asc_nulls_last(),
         F.col("segment").asc_nulls_last(),
@@ -138,22 +133,69 @@ def decision_makers(wifi_rows: DataFrame, latest: DataFrame, hot: DataFrame | No
         F.col("home_state").asc_nulls_last(),
         F.col("household_members").asc_nulls_last(),
     )
-    rank = F.row_number().over(w)
-    ranked = scored.withColumn("affluence_rank", rank.cast("int"))
+
+
+def _with_roles(ranked: DataFrame) -> DataFrame:
     is_dm = F.col("affluence_rank") == 1
     return ranked.select(
         *SEGMENT_COLUMNS,
         "has_wifi",
-        "month",
-        "final_score",
-        "final_affluence",
-        "state_only",
+        *AFFLUENCE_COLUMNS[1:],
         "affluence_rank",
         F.when(is_dm, F.lit(1)).otherwise(F.lit(0)).alias("decision_maker"),
         F.when(is_dm, F.lit(DECISION_MAKER)).otherwise(F.lit(MEMBER)).alias("role"),
     )
 
 
+def decision_makers(wifi_rows: DataFrame, latest: DataFrame, hot: DataFrame | None = None,
+                    buckets: int = 1) -> DataFrame:
+    """Rank each household's segment rows by affluence and name the top one decision maker.
+
+    Rows without a latest affluence record drop out. Ranking spans all segments of the
+    household (see :func:`_household_ranking`).
+    """
+    scored = salted_join(wifi_rows, latest.select(*AFFLUENCE_COLUMNS), "ifa", "inner", hot, buckets)
+    ranked = scored.withColumn("affluence_rank", F.row_number().over(_household_ranking()).cast("int"))
+    return _with_roles(ranked)
+
+
+def enrich_households(segments: DataFrame, telco: DataFrame, latest: DataFrame, hot: DataFrame | None = None,
+                      buckets: int = 1) -> DataFrame:
+    """Segment rows with ``has_wifi`` and, where the device has a latest affluence record, its
+    affluence columns and household rank (``_scored`` marks those rows).
+
+    Wi-Fi evidence and latest affluence are both one row per device and already partitioned by
+    ``ifa``, so they are combined without a shuffle and reach the segment rows in one join; one
+    window over ``household_id`` then yields both the Wi-Fi flag and the ranking.
+    """
+    device = device_wifi_evidence(telco).join(
+        latest.select(*AFFLUENCE_COLUMNS).withColumn("_scored", F.lit(True)), "ifa", "full")
+    rows = salted_join(segments.select(*SEGMENT_COLUMNS), device, "ifa", "left", hot, buckets)
+    scored = F.coalesce(F.col("_scored"), F.lit(False))
+    per_household = Window.partitionBy("household_id")
+    any_entry = F.max(F.col("wifi_seen").isNotNull().cast("int")).over(per_household)
+    any_wifi = F.max(F.coalesce(F.col("wifi_seen"), F.lit(0))).over(per_household)
+    has_wifi = F.when((any_entry == 1) & (any_wifi == 0), F.lit(0)).otherwise(F.lit(1))
+    rank = F.row_number().over(_household_ranking([scored.desc()]))
+    keep = [c for c in rows.columns if c not in ("_scored", "wifi_seen")]
+    return rows.select(
+        *keep,
+        has_wifi.alias("has_wifi"),
+        F.when(scored, rank).cast("int").alias("affluence_rank"),
+        scored.alias("_scored"),
+    )
+
+
+def wifi_rows_of(enriched: DataFrame) -> DataFrame:
+    """The Wi-Fi flags part of :func:`enrich_households` (every segment row)."""
+    return enriched.select(*SEGMENT_COLUMNS, "has_wifi")
+
+
+def decision_maker_rows_of(enriched: DataFrame) -> DataFrame:
+    """The decision-maker part of :func:`enrich_households` (rows with affluence)."""
+    return _with_roles(enriched.where(F.col("_scored")))
+
+
 def cellular_carriers(telco: DataFrame) -> DataFrame:
     """(ifa, month, carrier) of every ``CELLULAR`` entry with a non-null carrier."""
     entries = telco.select("ifa", "month", F.inline("status_quintuples"))

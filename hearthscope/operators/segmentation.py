@@ -151,7 +151,7 @@ def segment_members(members: DataFrame, ages: DataFrame, rules: Iterable[Segment
             .select(*SEGMENT_COLUMNS)
     wanted = sorted({b for r in rules for b in r.bands})
     bands = device_bands(ages, wanted)
-    hot = hot_keys(members, "ifa", skew.min_rows, skew.max_keys) if skew else None
+    hot = hot_keys(members, "ifa", skew.min_rows, skew.max_keys, skew.sample) if skew else None
     rows = salted_join(members.select(*cols), bands, "ifa", "left", hot, skew.buckets if skew else 1)
 
     def matches(r: SegmentRule):

@@ -2,9 +2,10 @@
 
 Device ids are skewed: a placeholder id (all zeros) can be listed in a large share of
 households and carry a large share of the activity rows. A plain shuffle join sends every row
-of such a key to one task. :func:`hot_keys` finds the heavy keys with a partially aggregated
-count (map-side combine, so the count itself never concentrates a key), keeping at most
-``max_keys`` of them so the set has a proven size bound and can be broadcast.
+of such a key to one task. :func:`hot_keys` finds the heavy keys from a seeded sample of the
+rows (so finding them costs a small fraction of a full count, and a retried task sees the same
+sample), keeping at most ``max_keys`` of them so the set has a proven size bound and can be
+broadcast. Missing a borderline key only costs balance, never correctness.
 :func:`salted_join` then spreads each hot key's rows over ``buckets`` tasks and replicates
 only the other side's rows of those keys; cold keys join as usual.
 """
@@ -17,8 +18,11 @@ from pyspark.sql import functions as F
 from hearthscope.session import (
     HOT_KEY_ROWS_CONF,
     HOT_KEY_ROWS_DEFAULT,
+    HOT_KEY_SAMPLE_CONF,
+    HOT_KEY_SAMPLE_DEFAULT,
     SALT_BUCKETS_CONF,
     SALT_BUCKETS_DEFAULT,
+    float_conf,
     int_conf,
 )
 
@@ -31,25 +35,33 @@ class SkewSettings:
     """Thresholds for hot-key handling, read from the session configuration."""
 
     def __init__(self, min_rows: int = HOT_KEY_ROWS_DEFAULT, buckets: int = SALT_BUCKETS_DEFAULT,
-                 max_keys: int = MAX_HOT_KEYS):
+                 max_keys: int = MAX_HOT_KEYS, sample: float = HOT_KEY_SAMPLE_DEFAULT):
         self.min_rows = min_rows
         self.buckets = buckets
         self.max_keys = max_keys
+        self.sample = sample
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> SkewSettings:
         return cls(int_conf(spark, HOT_KEY_ROWS_CONF, HOT_KEY_ROWS_DEFAULT),
-                   int_conf(spark, SALT_BUCKETS_CONF, SALT_BUCKETS_DEFAULT))
+                   int_conf(spark, SALT_BUCKETS_CONF, SALT_BUCKETS_DEFAULT),
+                   sample=float_conf(spark, HOT_KEY_SAMPLE_CONF, HOT_KEY_SAMPLE_DEFAULT))
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEYS) -> DataFrame:
-    """Keys with at least ``min_rows`` rows in ``df``, the heaviest ``max_keys`` of them.
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = MAX_HOT_KEYS,
+             sample: float = 1.0, seed: int = 17) -> DataFrame:
+    """Keys with about ``min_rows`` rows or more in ``df``, the heaviest ``max_keys`` of them.
 
-    The result has at most ``max_keys`` rows, so broadcasting it is safe at any input size.
-    Keys beyond the cap simply take the ordinary join path (adaptive skew handling still applies).
+    With ``sample`` below 1 the rows are Bernoulli-sampled with a fixed seed and a key counts
+    as hot when its sampled count reaches ``min_rows x sample``. The result has at most
+    ``max_keys`` rows, so broadcasting it is safe at any input size; keys beyond the cap take
+    the ordinary join path (adaptive skew handling still applies).
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    heavy = counts.where(F.col("_rows") >= F.lit(min_rows))
+    rows = df.select(key).where(F.col(key).isNotNull())
+    if sample < 1.0:
+        rows = rows.sample(fraction=sample, seed=seed)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    heavy = counts.where(F.col("_rows") >= F.lit(max(1.0, min_rows * min(sample, 1.0))))
     return heavy.orderBy(F.col("_rows").desc(), F.col(key)).limit(max_keys).select(key)
 
 

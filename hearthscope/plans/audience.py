@@ -67,7 +67,7 @@ class Audience:
     @cached_property
     def hot(self) -> DataFrame:
         """Device ids listed in so many household rows that joins on them must be split."""
-        return hot_keys(self.members, "ifa", self.skew.min_rows, self.skew.max_keys)
+        return hot_keys(self.members, "ifa", self.skew.min_rows, self.skew.max_keys, self.skew.sample)
 
     @property
     def buckets(self) -> int:
@@ -87,9 +87,19 @@ class Audience:
     def latest(self) -> DataFrame:
         return en.latest_affluence(self.affluence)
 
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """Segment rows with Wi-Fi flag, latest affluence and household rank, in one pass."""
+        return en.enrich_households(self.segments, self.telco, self.latest, self.hot, self.buckets)
+
     @cached_property
     def decision_makers(self) -> DataFrame:
-        return en.decision_makers(self.wifi, self.latest, self.hot, self.buckets)
+        return en.decision_maker_rows_of(self.enriched)
+
+    @cached_property
+    def wifi_with_roles(self) -> DataFrame:
+        """Wi-Fi flags taken from the same pass as the decision makers, for reports using both."""
+        return en.wifi_rows_of(self.enriched)
 
     @cached_property
     def dual_sim(self) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthscope.operators import enrichment as en
 from hearthscope.operators import profiles as pf
 from hearthscope.operators import quality as qa
 from hearthscope.operators import reports as rp
@@ -41,9 +42,11 @@ def materialize(a: Audience) -> Audience:
     checkpoint_dir(a.spark)
     segments = a.segments.checkpoint()
     m = Audience(a.spark, a.data_dir, a.as_of, a.skew, segments=segments)
-    m.__dict__["wifi"] = m.wifi.checkpoint()
-    m.__dict__["latest"] = m.latest.checkpoint()
-    m.__dict__["decision_makers"] = m.decision_makers.checkpoint()
+    enriched = m.enriched.checkpoint()
+    m.__dict__["enriched"] = enriched
+    m.__dict__["wifi"] = en.wifi_rows_of(enriched)
+    m.__dict__["wifi_with_roles"] = m.wifi
+    m.__dict__["decision_makers"] = en.decision_maker_rows_of(enriched)
     m.__dict__["dual_sim"] = m.dual_sim.checkpoint()
     return m
 
@@ -128,7 +131,8 @@ def run_input_quality(spark: SparkSession, data_dir: str, quarantine: str) -> Da
 def write_targeting_profile(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Write the household targeting profile as Parquet, replacing earlier output."""
     a = Audience(spark, data_dir)
-    write_table(pf.household_targeting_profile(a.wifi, a.decision_makers, a.dual_sim, a.hot, a.buckets), output)
+    write_table(pf.household_targeting_profile(a.wifi_with_roles, a.decision_makers, a.dual_sim, a.hot, a.buckets),
+                output)
     return spark.read.parquet(output)
 
 
@@ -144,7 +148,7 @@ def check_segment_tables(spark: SparkSession, data_dir: str, segments_path: str)
     """Check a written segment table and the stages built on it; raise on any violation."""
     written = spark.read.parquet(segments_path)
     a = Audience(spark, data_dir, segments=written)
-    checks = qa.segment_table_checks(written, a.decision_makers, a.wifi, a.telco)
+    checks = qa.segment_table_checks(written, a.decision_makers, a.wifi_with_roles, a.telco)
     return qa.assert_checks_pass(checks)
 
 

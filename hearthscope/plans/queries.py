@@ -125,13 +125,13 @@ def avg_household_size(spark, data_dir):
 def affluence_distribution(spark, data_dir):
     """Segment devices per affluence class, largest first."""
     a = Audience(spark, data_dir)
-    return rp.affluence_distribution(a.wifi, a.decision_makers)
+    return rp.affluence_distribution(a.wifi_with_roles, a.decision_makers)
 
 
 def top_states(spark, data_dir):
     """States with the most households reached through each segment's devices."""
     a = Audience(spark, data_dir)
-    return rp.top_states(a.wifi, a.decision_makers, hot=a.hot, buckets=a.buckets)
+    return rp.top_states(a.wifi_with_roles, a.decision_makers, hot=a.hot, buckets=a.buckets)
 
 
 def known_state_households(spark, data_dir):
@@ -299,7 +299,7 @@ def segment_app_affinity(spark, data_dir):
 def segment_scorecard(spark, data_dir):
     """One summary row per segment."""
     a = Audience(spark, data_dir)
-    return ins.segment_scorecard(a.wifi, a.decision_makers, a.dual_sim, a.hot, a.buckets)
+    return ins.segment_scorecard(a.wifi_with_roles, a.decision_makers, a.dual_sim, a.hot, a.buckets)
 
 
 # ------------------------------------------------------------ targeting outputs
@@ -308,7 +308,7 @@ def segment_scorecard(spark, data_dir):
 def household_targeting_profile(spark, data_dir):
     """One targeting row per segmented household."""
     a = Audience(spark, data_dir)
-    return pf.household_targeting_profile(a.wifi, a.decision_makers, a.dual_sim, a.hot, a.buckets)
+    return pf.household_targeting_profile(a.wifi_with_roles, a.decision_makers, a.dual_sim, a.hot, a.buckets)
 
 
 def device_profile(spark, data_dir):
@@ -347,7 +347,7 @@ def input_quality_report(spark, data_dir):
 def segment_table_checks(spark, data_dir):
     """Violations of the laws the reports rely on (all 0 for a correct build)."""
     a = Audience(spark, data_dir)
-    return qa.segment_table_checks(a.segments, a.decision_makers, a.wifi, a.telco)
+    return qa.segment_table_checks(a.segments, a.decision_makers, a.wifi_with_roles, a.telco)
 
 
 # ------------------------------------------------------------ approximate sizing

@@ -9,6 +9,10 @@ from pyspark.sql import SparkSession
 # Row count from which a device id counts as a hot key in joins (see operators.skew).
 HOT_KEY_ROWS_CONF = "hearthscope.skew.hotKeyRows"
 HOT_KEY_ROWS_DEFAULT = 200_000
+# Share of rows sampled to find hot keys; a key is hot when its sampled count reaches
+# hotKeyRows x this share.
+HOT_KEY_SAMPLE_CONF = "hearthscope.skew.sampleFraction"
+HOT_KEY_SAMPLE_DEFAULT = 0.01
 # Number of salt buckets a hot key's rows are spread over.
 SALT_BUCKETS_CONF = "hearthscope.skew.saltBuckets"
 SALT_BUCKETS_DEFAULT = 32
@@ -64,3 +68,9 @@ def int_conf(spark: SparkSession, key: str, default: int) -> int:
     """Read an integer setting from the session configuration."""
     value = spark.conf.get(key, None)
     return int(value) if value not in (None, "") else default
+
+
+def float_conf(spark: SparkSession, key: str, default: float) -> float:
+    """Read a decimal setting from the session configuration."""
+    value = spark.conf.get(key, None)
+    return float(value) if value not in (None, "") else default

@@ -58,15 +58,22 @@ def test_queries_unchanged_when_every_shared_device_is_hot(spark, odd, name):
     plain = getattr(q, name)(spark, odd).collect()
     spark.conf.set("hearthscope.skew.hotKeyRows", "2")
     spark.conf.set("hearthscope.skew.saltBuckets", "4")
+    spark.conf.set("hearthscope.skew.sampleFraction", "1.0")
     try:
         assert Audience(spark, odd).hot.count() > 0
         salted = getattr(q, name)(spark, odd).collect()
     finally:
         spark.conf.unset("hearthscope.skew.hotKeyRows")
         spark.conf.unset("hearthscope.skew.saltBuckets")
+        spark.conf.unset("hearthscope.skew.sampleFraction")
     assert normalized(salted) == normalized(plain)
 
 
+def test_sampled_detection_finds_the_hot_key(frames):
+    left, _ = frames
+    assert [r["ifa"] for r in hot_keys(left, "ifa", 200, sample=0.5).collect()] == ["hot"]
+
+
 def test_settings_read_from_session(spark):
     spark.conf.set("hearthscope.skew.hotKeyRows", "7")
     try:
