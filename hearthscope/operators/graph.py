@@ -5,6 +5,7 @@ household-device bipartite graph, with pointer jumping (a household adopts the l
 label) so chains collapse in logarithmically many rounds. Each round is a few joins and
 map-side-combined aggregations; the labels are checkpointed to the shared checkpoint folder
 every round, so lineage stays short and a lost executor only repeats the current round.
+Joins on a device id or on a label shared by a very large component are salted.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscope.operators.skew import salted_join
+from hearthscope.operators.skew import SkewSettings, hot_keys, salted_join
 from hearthscope.session import checkpoint_dir
 
 
@@ -21,11 +22,17 @@ class ClustersDidNotConverge(RuntimeError):
 
 
 def household_device_clusters(members: DataFrame, max_rounds: int = 64, hot: DataFrame | None = None,
-                              buckets: int = 1) -> DataFrame:
+                              buckets: int = 1, skew: SkewSettings | None = None) -> DataFrame:
     """``household_id, cluster_id, cluster_size``: cluster_id is the smallest household id of
-    the connected component, cluster_size its number of distinct households."""
+    the connected component, cluster_size its number of distinct households.
+
+    ``hot`` names device ids shared by very many households; ``skew`` sets how labels shared by
+    very many households (one giant component) are found, so the joins on a label are split
+    the same way.
+    """
     spark = members.sparkSession
     checkpoint_dir(spark)
+    skew = skew or SkewSettings.from_session(spark)
     edges = members.where(F.col("ifa").isNotNull() & F.col("household_id").isNotNull()) \
         .select("household_id", "ifa").distinct().checkpoint()
     labels = members.where(F.col("household_id").isNotNull()).select("household_id").distinct() \
@@ -37,7 +44,8 @@ def household_device_clusters(members: DataFrame, max_rounds: int = 64, hot: Dat
         stepped = labels.join(reached, "household_id", "left").select(
             "household_id", F.least("label", F.coalesce("reached", "label")).alias("label"))
         parent = stepped.select(F.col("household_id").alias("label"), F.col("label").alias("parent_label"))
-        jumped = stepped.join(parent, "label", "left").select(
+        big_labels = hot_keys(stepped, "label", skew.min_rows, skew.max_keys, skew.sample)
+        jumped = salted_join(stepped, parent, "label", "left", big_labels, skew.buckets).select(
             "household_id", F.least("label", F.coalesce("parent_label", "label")).alias("label")).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "household_id") \
             .where(F.col("label") != F.col("old")).limit(1).count()
@@ -47,5 +55,6 @@ def household_device_clusters(members: DataFrame, max_rounds: int = 64, hot: Dat
     else:
         raise ClustersDidNotConverge(f"no fixed point after {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
+    big_labels = hot_keys(labels, "label", skew.min_rows, skew.max_keys, skew.sample)
+    return salted_join(labels, sizes, "label", "inner", big_labels, skew.buckets).select(
         "household_id", F.col("label").alias("cluster_id"), "cluster_size")
