@@ -72,13 +72,17 @@ def device_wifi_evidence(telco: DataFrame) -> DataFrame:
 
 
 def household_wifi_flags(segments: DataFrame, telco: DataFrame, hot: DataFrame | None = None,
-                         buckets: int = 1) -> DataFrame:
+                         buckets: int = 1, fanout: bool = False) -> DataFrame:
     """Add ``has_wifi`` to every segment row.
 
     A household gets 0 when its segmented devices have connection entries and none of them is
     ``WIFI``; otherwise 1, including households whose devices have no entries. One output row
-    per input row.
+    per input row, unless ``fanout`` is set: then each row of a household flagged 0 is repeated
+    once per joined (segment row, connection entry) pair of that household, reproducing the
+    row counts of a flag table joined back without removing duplicates.
     """
+    if fanout:
+        return _wifi_flags_fanned_out(segments, telco, hot, buckets)
     evidence = device_wifi_evidence(telco)
     rows = salted_join(segments.select(*SEGMENT_COLUMNS), evidence, "ifa", "left", hot, buckets)
     per_household = Window.partitionBy("household_id")
@@ -88,6 +92,18 @@ def household_wifi_flags(segments: DataFrame, telco: DataFrame, hot: DataFrame |
     return rows.select(*SEGMENT_COLUMNS, has_wifi.alias("has_wifi"))
 
 
+def _wifi_flags_fanned_out(segments: DataFrame, telco: DataFrame, hot: DataFrame | None,
+                           buckets: int) -> DataFrame:
+    flags = household_wifi_flags(segments, telco, hot, buckets)
+    entries = telco.groupBy("ifa").agg(F.sum(entry_count()).alias("_entries"))
+    pairs = salted_join(segments.select("household_id", "ifa"), entries, "ifa", "inner", hot, buckets) \
+        .groupBy("household_id").agg(F.sum("_entries").alias("_pairs"))
+    joined = flags.join(pairs, "household_id", "left")
+    copies = F.when(F.col("has_wifi") == 0, F.col("_pairs")).otherwise(F.lit(1)).cast("int")
+    return joined.select(*SEGMENT_COLUMNS, "has_wifi", F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy")) \
+        .drop("_copy")
+
+
 def latest_per_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
     """Keep the first row per ``key`` under ``order``.
 

@@ -1,0 +1,91 @@
+"""Relational building blocks with the exact semantics the segment jobs rely on.
+
+Most are one Spark call; they exist where the semantics need spelling out (null handling,
+which join keeps which rows, tie-breaking) so jobs can be composed from them directly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def tag_constant(df: DataFrame, name: str, value) -> DataFrame:
+    """Add a literal column (a segment name, a flag)."""
+    return df.withColumn(name, F.lit(value))
+
+
+def align_columns(df: DataFrame) -> DataFrame:
+    """Order columns by name, so tables built separately line up for a union."""
+    return df.select(*sorted(df.columns))
+
+
+def filter_size_range(df: DataFrame, lo: int, hi: int, column: str = "household_size") -> DataFrame:
+    """Rows whose ``column`` lies in ``lo..hi`` (inclusive); nulls are dropped."""
+    return df.where(F.col(column).between(lo, hi))
+
+
+def filter_values(df: DataFrame, column: str, values: Sequence) -> DataFrame:
+    """Rows whose ``column`` equals one of ``values`` exactly."""
+    return df.where(F.col(column).isin(list(values)))
+
+
+def filter_known_state(df: DataFrame, column: str = "home_state") -> DataFrame:
+    """Rows whose state is neither null nor the text ``None``."""
+    return df.where(F.col(column) != F.lit("None"))
+
+
+def households_with_any(members: DataFrame, matches: DataFrame, key: str = "household_id") -> DataFrame:
+    """Every member row of a household in which some row matches (an EXISTS test)."""
+    return members.join(matches.select(key).where(F.col(key).isNotNull()), key, "left_semi")
+
+
+def households_without(df: DataFrame, excluded: DataFrame, key: str = "household_id") -> DataFrame:
+    """Rows whose household is not in ``excluded`` (a NOT EXISTS test on non-null keys)."""
+    return df.join(excluded.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+
+
+def count_distinct_keys(df: DataFrame, column: str) -> DataFrame:
+    """Exact global distinct count in which null counts as one value."""
+    return df.agg(F.count_distinct(F.struct(column)).alias(f"distinct_{column}"))
+
+
+def group_count_distinct(df: DataFrame, by: str | Sequence[str], column: str) -> DataFrame:
+    """Exact distinct non-null ``column`` values per group; a null group key is a group."""
+    keys = [by] if isinstance(by, str) else list(by)
+    return df.groupBy(*keys).agg(F.count_distinct(column).alias(column))
+
+
+def group_having(df: DataFrame, by: str | Sequence[str], measure: Column, above) -> DataFrame:
+    """Groups whose aggregate ``measure`` exceeds ``above``."""
+    keys = [by] if isinstance(by, str) else list(by)
+    return df.groupBy(*keys).agg(measure.alias("measure")).where(F.col("measure") > F.lit(above))
+
+
+def rank_within_group(df: DataFrame, group: str, score: str, name: str = "rank") -> DataFrame:
+    """Number every row of a group from 1 by descending ``score``, nulls last."""
+    w = Window.partitionBy(group).orderBy(F.col(score).desc_nulls_last())
+    return df.withColumn(name, F.row_number().over(w))
+
+
+def top_k(df: DataFrame, measure: str, key: str, k: int = 20) -> DataFrame:
+    """The ``k`` rows with the largest ``measure`` (null last), ties by ``key`` ascending."""
+    return df.orderBy(F.col(measure).desc_nulls_last(), F.col(key).asc_nulls_last()).limit(k)
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Sort ascending by ``key``, nulls first."""
+    return df.orderBy(F.col(key).asc_nulls_first())
+
+
+def union_all(*frames: DataFrame) -> DataFrame:
+    """Concatenate tables by column name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def union_distinct(*frames: DataFrame) -> DataFrame:
+    """Concatenate tables by column name and remove duplicate rows."""
+    return union_all(*frames).distinct()

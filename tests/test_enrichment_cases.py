@@ -127,3 +127,14 @@ def test_connection_entries_keep_repeats_and_skip_empty_lists(spark):
     assert entries.count() == 4
     assert entries.columns[-5:] == list(en.ENTRY_FIELDS)
     assert entries.where(F.col("carrier") == "w").count() == 2
+
+
+def test_fanout_repeats_rows_of_households_without_wifi(stages):
+    segments, telco, wifi, _, _ = stages
+    fanned = en.household_wifi_flags(segments, telco, fanout=True)
+    # H05 has four segment rows and four (segment row, entry) pairs: e1 has two entries and
+    # sits in one row, e2 has one entry and sits in two rows, e3 has none. Each of its four
+    # rows therefore appears four times.
+    h05 = fanned.where(F.col("household_id") == "H05").count()
+    assert h05 == 16
+    assert fanned.count() == wifi.count() - 4 + 16

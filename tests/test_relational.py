@@ -1,0 +1,30 @@
+"""Null handling and join semantics of the relational building blocks."""
+
+from __future__ import annotations
+
+from hearthscope.operators import relational as rel
+
+
+def test_distinct_count_treats_null_as_a_value(spark):
+    df = spark.createDataFrame([("a",), ("a",), (None,), ("b",)], "k string")
+    assert rel.count_distinct_keys(df, "k").first()[0] == 3
+    assert rel.group_count_distinct(df.selectExpr("1 as g", "k"), "g", "k").first()["k"] == 2
+
+
+def test_exists_and_not_exists(spark):
+    # Made-up member rows for the test.
+    members = spark.createDataFrame([("H1", "a"), ("H1", "b"), ("H2", "c"), (None, "d")], "household_id string, ifa string")
+    matches = spark.createDataFrame([("H1",), (None,)], "household_id string")
+    assert sorted(r["ifa"] for r in rel.households_with_any(members, matches).collect()) == ["a", "b"]
+    assert sorted(r["ifa"] for r in rel.households_without(members, matches).collect()) == ["c"]
+
+
+def test_known_state_and_ranking(spark):
+    df = spark.createDataFrame([("x", "None", 1.0), ("x", None, None), ("x", "S", 2.0)],
+                               "g string, home_state string, score double")
+    assert rel.filter_known_state(df).count() == 1
+    ranks = {r["score"]: r["rank"] for r in rel.rank_within_group(df, "g", "score").collect()}
+    assert ranks == {2.0: 1, 1.0: 2, None: 3}
+    assert rel.top_k(df, "score", "home_state", 1).first()["score"] == 2.0
+    assert rel.align_columns(df).columns == ["g", "home_state", "score"]
+    assert rel.union_distinct(df, df).count() == 3
