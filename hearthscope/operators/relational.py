@@ -44,7 +44,7 @@ def households_with_any(members: DataFrame, matches: DataFrame, key: str = "hous
 
 
 def households_without(df: DataFrame, excluded: DataFrame, key: str = "household_id") -> DataFrame:
-    """Rows whose household is not in ``excluded`` (a NOT EXISTS test on non-null keys)."""
+    """Rows whose household is not in ``excluded`` (NOT EXISTS: a null household is kept)."""
     return df.join(excluded.select(key).where(F.col(key).isNotNull()), key, "left_anti")
 
 

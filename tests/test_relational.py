@@ -16,7 +16,7 @@ def test_exists_and_not_exists(spark):
     members = spark.createDataFrame([("H1", "a"), ("H1", "b"), ("H2", "c"), (None, "d")], "household_id string, ifa string")
     matches = spark.createDataFrame([("H1",), (None,)], "household_id string")
     assert sorted(r["ifa"] for r in rel.households_with_any(members, matches).collect()) == ["a", "b"]
-    assert sorted(r["ifa"] for r in rel.households_without(members, matches).collect()) == ["c"]
+    assert sorted(r["ifa"] for r in rel.households_without(members, matches).collect()) == ["c", "d"]
 
 
 def test_known_state_and_ranking(spark):
