@@ -9,15 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthscope.functions.columns import fold_state, release_year
-from hearthscope.operators.enrichment import CELLULAR, DECISION_MAKER
+from hearthscope.operators.enrichment import CELLULAR, DECISION_MAKER, WIFI
 from hearthscope.operators.reports import (
     device_app_totals,
     dual_sim_households,
     entry_values,
     per_segment,
+    segment_device_rows,
     segment_devices,
     segment_list,
+    top_per_segment,
 )
+from hearthscope.operators.skew import salted_join
 from hearthscope.operators.segmentation import SEGMENTS
 
 
@@ -155,6 +158,8 @@ def segment_scorecard(wifi_rows: DataFrame, dm_rows: DataFrame, dual_sim: DataFr
 __all__ = [
     "carrier_reach_by_month",
     "device_release_cohorts",
+    "home_isp_households",
+    "segment_app_trend",
     "per_segment",
     "segment_app_affinity",
     "segment_overlap",
@@ -162,3 +167,21 @@ __all__ = [
     "shared_devices",
     "state_segment_counts",
 ]
+
+
+def home_isp_households(segments: DataFrame, telco: DataFrame, k: int = 20, hot: DataFrame | None = None,
+                        buckets: int = 1) -> DataFrame:
+    """Distinct households per segment and home internet provider (the carrier of a ``WIFI``
+    entry on any of the household's segmented devices), the ``k`` largest per segment."""
+    providers = entry_values(telco, "carrier", WIFI)
+    rows = segments.where(F.col("ifa").isNotNull()).select("segment", "household_id", "ifa").distinct()
+    joined = salted_join(rows, providers, "ifa", "inner", hot, buckets)
+    counts = joined.groupBy("segment", "carrier").agg(F.count_distinct("household_id").alias("households"))
+    return top_per_segment(counts, "households", "carrier", k)
+
+
+def segment_app_trend(segments: DataFrame, apps: DataFrame) -> DataFrame:
+    """Monthly app activity per segment and category over (segment row, app row) pairs."""
+    per_device = apps.groupBy("ifa", "month", "app_l1_name").agg(F.sum("brq_count").alias("brq"))
+    joined = segment_device_rows(segments).join(per_device, "ifa")
+    return joined.groupBy("segment", "month", "app_l1_name").agg(F.sum(F.col("n") * F.col("brq")).alias("sum_brq"))

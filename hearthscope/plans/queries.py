@@ -440,3 +440,15 @@ def segment_deck(spark, data_dir):
     """Every per-segment statistic of the audience deck as one long table, computed from
     checkpointed segment, Wi-Fi, affluence and decision-maker stages."""
     return jobs.segment_deck(jobs.materialize(Audience(spark, data_dir)))
+
+
+def home_isp_households(spark, data_dir):
+    """Households per segment and home internet provider, largest first."""
+    a = Audience(spark, data_dir)
+    return ins.home_isp_households(a.segments, a.telco, hot=a.hot, buckets=a.buckets)
+
+
+def segment_app_trend(spark, data_dir):
+    """Monthly app activity per segment and category."""
+    a = Audience(spark, data_dir)
+    return ins.segment_app_trend(a.segments, a.apps)

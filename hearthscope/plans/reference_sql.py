@@ -599,3 +599,15 @@ reach(household_id, other) AS (
 labels AS (SELECT household_id, min(other) AS cluster_id FROM reach GROUP BY household_id)
 SELECT household_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM labels
 """
+
+HOME_ISP_HOUSEHOLDS_SQL = _top(
+    "SELECT s.segment, e.carrier, count(DISTINCT s.household_id) AS households "
+    "FROM segments s JOIN entries e ON s.ifa = e.ifa WHERE e.carrier_con_type = 'WIFI' "
+    "GROUP BY s.segment, e.carrier",
+    "households", "carrier",
+)
+
+SEGMENT_APP_TREND_SQL = f"""WITH {_SEGMENT_CTES}
+SELECT s.segment, a.month, a.app_l1_name, CAST(sum(a.brq_count) AS BIGINT) AS sum_brq
+FROM segments s JOIN app_usage a ON s.ifa = a.ifa GROUP BY s.segment, a.month, a.app_l1_name
+"""
