@@ -7,22 +7,43 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearthscope.schemas import REQUIRED, TABLES, conform
 
+# Footer schemas of local inputs already read, keyed by path, modification time and size, so
+# reading the same unchanged file again skips Spark's schema inference job.
+_FILE_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def file_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema stored in a Parquet file or folder (inferred once per unchanged local file)."""
+    key = None
+    if os.path.exists(path):
+        st = os.stat(path)
+        key = (os.path.abspath(path), st.st_mtime_ns, st.st_size)
+        if key in _FILE_SCHEMAS:
+            return _FILE_SCHEMAS[key]
+    schema = spark.read.parquet(path).schema
+    if key is not None:
+        _FILE_SCHEMAS[key] = schema
+    return schema
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``data_dir`` and conform it to its declared schema."""
-    df = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    df = spark.read.schema(file_schema(spark, path)).parquet(path)
     return conform(df, TABLES[name], REQUIRED.get(name, ()), name)
 
 
