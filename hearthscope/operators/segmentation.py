@@ -156,7 +156,7 @@ def segment_members(members: DataFrame, ages: DataFrame, rules: Iterable[Segment
 
     def matches(r: SegmentRule):
         in_size = F.col("household_size").between(r.min_size, r.max_size)
-        has_band = F.arrays_overlap(F.col("bands"), F.array(*[F.lit(b) for b in r.bands]))
+        has_band = F.arrays_overlap(F.col("bands"), F.lit(list(r.bands)))
         return F.coalesce(in_size & has_band, F.lit(False))
 
     household_rules = sorted((r for r in rules if r.scope == HOUSEHOLD_SCOPE), key=_household_priority)

@@ -8,7 +8,6 @@ whose stored type differs are cast to the declared type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CONNECTION_ENTRY = T.StructType(
@@ -127,18 +126,20 @@ class MissingColumnsError(ValueError):
 def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...] = (), name: str = "table") -> DataFrame:
     """Project ``df`` onto ``schema``: check required columns, cast, fill absent optional ones.
 
-    Only a projection is added, so Catalyst still prunes unused columns from the scan.
+    Only a projection is added (built as one expression list), so Catalyst still prunes unused
+    columns from the scan.
     """
-    present = set(df.columns)
-    missing = [c for c in required if c not in present]
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    missing = [c for c in required if c not in stored]
     if missing:
         raise MissingColumnsError(f"{name} is missing required column(s): {', '.join(missing)}")
-    cols = []
+    exprs = []
     for field in schema.fields:
-        if field.name in present:
-            current = df.schema[field.name].dataType
-            c = F.col(field.name) if current == field.dataType else F.col(field.name).cast(field.dataType)
+        quoted = f"`{field.name}`"
+        if field.name not in stored:
+            exprs.append(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted}")
+        elif stored[field.name] == field.dataType:
+            exprs.append(quoted)
         else:
-            c = F.lit(None).cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+            exprs.append(f"CAST({quoted} AS {field.dataType.simpleString()}) AS {quoted}")
+    return df.selectExpr(*exprs)
