@@ -11,6 +11,8 @@ from hearthscope.functions.columns import (
     is_late,
     month_end,
     month_name_to_number,
+    months_since,
+    parse_year_month,
     path_component,
     release_month,
     release_parts,
@@ -29,6 +31,8 @@ __all__ = [
     "is_late",
     "month_end",
     "month_name_to_number",
+    "months_since",
+    "parse_year_month",
     "path_component",
     "release_month",
     "release_parts",

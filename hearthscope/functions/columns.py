@@ -104,6 +104,16 @@ def device_age(c: str | Column, as_of: dt.date | str | Column | None = None) ->
     return F.when(valid, months.cast("double") + (F.dayofmonth(ref) - 1).cast("double") / 31.0)
 
 
+def parse_year_month(c: str | Column) -> Column:
+    """Parse ``yyyy-MM`` text to the first instant of that month; null when it does not parse."""
+    return F.try_to_timestamp(_col(c), F.lit("yyyy-MM"))
+
+
+def months_since(c: str | Column, as_of: dt.date | str | Column | None = None) -> Column:
+    """Fractional months from ``c`` to ``as_of`` (default today); negative for a later ``c``."""
+    return F.months_between(_as_of_column(as_of), _col(c))
+
+
 def path_component(c: str | Column, index: int) -> Column:
     """Zero-based element of a ``/``-separated path; null when out of range."""
     return F.get(F.split(_col(c), "/"), index)

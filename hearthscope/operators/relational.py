@@ -38,6 +38,11 @@ def filter_known_state(df: DataFrame, column: str = "home_state") -> DataFrame:
     return df.where(F.col(column) != F.lit("None"))
 
 
+def fill_nulls(df: DataFrame, column: str, value) -> DataFrame:
+    """Replace nulls in one column."""
+    return df.fillna({column: value})
+
+
 def households_with_any(members: DataFrame, matches: DataFrame, key: str = "household_id") -> DataFrame:
     """Every member row of a household in which some row matches (an EXISTS test)."""
     return members.join(matches.select(key).where(F.col(key).isNotNull()), key, "left_semi")

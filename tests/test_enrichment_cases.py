@@ -138,3 +138,12 @@ def test_fanout_repeats_rows_of_households_without_wifi(stages):
     h05 = fanned.where(F.col("household_id") == "H05").count()
     assert h05 == 16
     assert fanned.count() == wifi.count() - 4 + 16
+
+
+def test_month_parsing_helpers(spark):
+    df = spark.createDataFrame([("2019-03",), ("2019-3",), ("2019-03-15",), (None,)], "t string")
+    parsed = [r[0] for r in df.select(fx.parse_year_month("t")).collect()]
+    assert parsed[0] == dt.datetime(2019, 3, 1) and parsed[1:] == [None, None, None]
+    months = df.limit(1).select(fx.months_since(fx.parse_year_month("t"), dt.date(2021, 10, 1))).first()[0]
+    assert months == pytest.approx(31.0)
+    assert df.select(fx.path_component(F.lit("s3://b/MY/202104/x.parquet"), 4)).first()[0] == "202104"
