@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthscope.functions.columns import device_age as device_age_expr
-from hearthscope.operators.enrichment import entry_count, has_entries
 
 # Relative standard deviation of the sketches: a 5% bound is five standard deviations.
 SKETCH_RSD = 0.01
@@ -59,7 +58,7 @@ def approx_reach(pairs: DataFrame, key: str) -> DataFrame:
     return approx_distinct(pairs, ["segment", key], "ifa", "devices")
 
 
-def device_age_quartiles(segments: DataFrame, telco: DataFrame,
+def device_age_quartiles(segments: DataFrame, connections: DataFrame,
                          as_of: dt.date | str | Column | None = None,
                          quantiles: Sequence[float] = (0.25, 0.5, 0.75)) -> DataFrame:
     """Quartiles of device age over all (segment row, connection entry) pairs per segment.
@@ -70,7 +69,7 @@ def device_age_quartiles(segments: DataFrame, telco: DataFrame,
     """
     rows = segments.where(F.col("ifa").isNotNull()).groupBy("segment", "ifa").agg(F.count(F.lit(1)).alias("n"))
     age = device_age_expr("device_year_released", as_of)
-    ages = telco.where(has_entries(telco)).select("ifa", age.alias("age"), entry_count().alias("m")) \
+    ages = connections.select("ifa", age.alias("age"), F.col("entries").alias("m")) \
         .where(F.col("age").isNotNull()).groupBy("ifa", "age").agg(F.sum("m").alias("m"))
     weights = rows.join(ages, "ifa").groupBy("segment", "age").agg(F.sum(F.col("n") * F.col("m")).alias("w"))
     running = Window.partitionBy("segment").orderBy("age").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -45,6 +45,51 @@ def connection_entries(telco: DataFrame) -> DataFrame:
     return telco.select(*DEVICE_COLUMNS, F.inline("status_quintuples"))
 
 
+CONNECTION_KEYS = (
+    "ifa",
+    "month",
+    "device_year_released",
+    "platform",
+    "device_vendor",
+    "device_category",
+    "carrier",
+    "carrier_con_type",
+)
+
+
+def weighted_connections(telco: DataFrame) -> DataFrame:
+    """Connection entries with additive weights, the input of every connection report.
+
+    One row per entry: the device and entry columns the reports use, ``entries`` (1),
+    ``brq`` (the entry's activity), and ``wifi_sum`` / ``cel_sum`` (the row's device counters,
+    counted once per entry). :func:`rollup_connections` sums rows with equal keys into the same
+    shape, so reports give the same answers on either.
+    """
+    flat = telco.select(
+        "ifa", "month", "device_year_released", "platform", "device_vendor", "device_category",
+        "cel_connections_count", "wifi_connections_count", F.inline("status_quintuples"),
+    )
+    return flat.select(
+        *CONNECTION_KEYS,
+        F.lit(1).cast("long").alias("entries"),
+        F.col("connection_brq").alias("brq"),
+        F.col("wifi_connections_count").alias("wifi_sum"),
+        F.col("cel_connections_count").alias("cel_sum"),
+    )
+
+
+def rollup_connections(connections: DataFrame) -> DataFrame:
+    """Sum weighted connection entries with equal keys (per device, month, release text,
+    device columns, carrier and type): a much smaller table with the same answers, which a job
+    can materialize once and share between reports."""
+    return connections.groupBy(*CONNECTION_KEYS).agg(
+        F.sum("entries").alias("entries"),
+        F.sum("brq").alias("brq"),
+        F.sum("wifi_sum").alias("wifi_sum"),
+        F.sum("cel_sum").alias("cel_sum"),
+    )
+
+
 def has_entries(telco: DataFrame) -> Column:
     """True for telco rows with at least one connection entry."""
     return F.coalesce(F.size("status_quintuples") > 0, F.lit(False))
@@ -61,17 +106,16 @@ def device_age(telco: DataFrame, as_of: dt.date | str | Column | None = None) ->
     return pairs.withColumn("device_age", device_age_expr("device_year_released", as_of))
 
 
-def device_wifi_evidence(telco: DataFrame) -> DataFrame:
+def device_wifi_evidence(connections: DataFrame) -> DataFrame:
     """Per device with connection entries: ``wifi_seen`` is 1 if any entry is exactly ``WIFI``.
 
-    Entries are flattened with ``inline`` (code-generated) and combined map-side per device.
+    Combined map-side per device.
     """
-    entries = telco.select("ifa", F.inline("status_quintuples"))
     is_wifi = F.coalesce(F.col("carrier_con_type") == F.lit(WIFI), F.lit(False))
-    return entries.groupBy("ifa").agg(F.max(is_wifi.cast("int")).alias("wifi_seen"))
+    return connections.groupBy("ifa").agg(F.max(is_wifi.cast("int")).alias("wifi_seen"))
 
 
-def household_wifi_flags(segments: DataFrame, telco: DataFrame, hot: DataFrame | None = None,
+def household_wifi_flags(segments: DataFrame, connections: DataFrame, hot: DataFrame | None = None,
                          buckets: int = 1, fanout: bool = False) -> DataFrame:
     """Add ``has_wifi`` to every segment row.
 
@@ -82,8 +126,8 @@ def household_wifi_flags(segments: DataFrame, telco: DataFrame, hot: DataFrame |
     row counts of a flag table joined back without removing duplicates.
     """
     if fanout:
-        return _wifi_flags_fanned_out(segments, telco, hot, buckets)
-    evidence = device_wifi_evidence(telco)
+        return _wifi_flags_fanned_out(segments, connections, hot, buckets)
+    evidence = device_wifi_evidence(connections)
     rows = salted_join(segments.select(*SEGMENT_COLUMNS), evidence, "ifa", "left", hot, buckets)
     per_household = Window.partitionBy("household_id")
     any_entry = F.max(F.col("wifi_seen").isNotNull().cast("int")).over(per_household)
@@ -92,10 +136,10 @@ def household_wifi_flags(segments: DataFrame, telco: DataFrame, hot: DataFrame |
     return rows.select(*SEGMENT_COLUMNS, has_wifi.alias("has_wifi"))
 
 
-def _wifi_flags_fanned_out(segments: DataFrame, telco: DataFrame, hot: DataFrame | None,
+def _wifi_flags_fanned_out(segments: DataFrame, connections: DataFrame, hot: DataFrame | None,
                            buckets: int) -> DataFrame:
-    flags = household_wifi_flags(segments, telco, hot, buckets)
-    entries = telco.groupBy("ifa").agg(F.sum(entry_count()).alias("_entries"))
+    flags = household_wifi_flags(segments, connections, hot, buckets)
+    entries = connections.groupBy("ifa").agg(F.sum("entries").alias("_entries"))
     pairs = salted_join(segments.select("household_id", "ifa"), entries, "ifa", "inner", hot, buckets) \
         .groupBy("household_id").agg(F.sum("_entries").alias("_pairs"))
     joined = flags.join(pairs, "household_id", "left")
@@ -175,8 +219,8 @@ def decision_makers(wifi_rows: DataFrame, latest: DataFrame, hot: DataFrame | No
     return _with_roles(ranked)
 
 
-def enrich_households(segments: DataFrame, telco: DataFrame, latest: DataFrame, hot: DataFrame | None = None,
-                      buckets: int = 1) -> DataFrame:
+def enrich_households(segments: DataFrame, connections: DataFrame, latest: DataFrame,
+                      hot: DataFrame | None = None, buckets: int = 1) -> DataFrame:
     """Segment rows with ``has_wifi`` and, where the device has a latest affluence record, its
     affluence columns and household rank (``_scored`` marks those rows).
 
@@ -184,7 +228,7 @@ def enrich_households(segments: DataFrame, telco: DataFrame, latest: DataFrame,
     ``ifa``, so they are combined without a shuffle and reach the segment rows in one join; one
     window over ``household_id`` then yields both the Wi-Fi flag and the ranking.
     """
-    device = device_wifi_evidence(telco).join(
+    device = device_wifi_evidence(connections).join(
         latest.select(*AFFLUENCE_COLUMNS).withColumn("_scored", F.lit(True)), "ifa", "full")
     rows = salted_join(segments.select(*SEGMENT_COLUMNS), device, "ifa", "left", hot, buckets)
     scored = F.coalesce(F.col("_scored"), F.lit(False))
@@ -212,19 +256,13 @@ def decision_maker_rows_of(enriched: DataFrame) -> DataFrame:
     return _with_roles(enriched.where(F.col("_scored")))
 
 
-def cellular_carriers(telco: DataFrame) -> DataFrame:
-    """(ifa, month, carrier) of every ``CELLULAR`` entry with a non-null carrier."""
-    entries = telco.select("ifa", "month", F.inline("status_quintuples"))
-    cellular = (F.col("carrier_con_type") == F.lit(CELLULAR)) & F.col("carrier").isNotNull()
-    return entries.where(cellular).select("ifa", "month", "carrier")
-
-
-def dual_sim_devices(telco: DataFrame) -> DataFrame:
+def dual_sim_devices(connections: DataFrame) -> DataFrame:
     """Devices seen on more than one mobile carrier over the whole period.
 
     ``sims`` counts distinct non-null carriers of ``CELLULAR`` entries (exact text), so a
     carrier switch between months counts. The distinct count is planned as a two-level
     aggregation on (ifa, carrier) then ifa, so a device with many rows is combined map-side.
     """
-    per_device = cellular_carriers(telco).groupBy("ifa").agg(F.count_distinct("carrier").alias("sims"))
+    cellular = connections.where((F.col("carrier_con_type") == F.lit(CELLULAR)) & F.col("carrier").isNotNull())
+    per_device = cellular.groupBy("ifa").agg(F.count_distinct("carrier").alias("sims"))
     return per_device.where(F.col("sims") > 1).withColumn("dual_sim", F.lit(1))

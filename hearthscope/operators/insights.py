@@ -90,9 +90,9 @@ def state_segment_counts(segments: DataFrame) -> DataFrame:
     return rows.groupBy("state", "segment").agg(F.count_distinct("household_id").alias("households"))
 
 
-def carrier_reach_by_month(segments: DataFrame, telco: DataFrame) -> DataFrame:
+def carrier_reach_by_month(segments: DataFrame, connections: DataFrame) -> DataFrame:
     """Distinct segment devices per (segment, month, mobile carrier)."""
-    carriers = entry_values(telco, "carrier", CELLULAR, extra=("month",))
+    carriers = entry_values(connections, "carrier", CELLULAR, extra=("month",))
     joined = segment_devices(segments).join(carriers, "ifa")
     return joined.groupBy("segment", "month", "carrier").agg(F.count(F.lit(1)).alias("devices"))
 
@@ -169,11 +169,11 @@ __all__ = [
 ]
 
 
-def home_isp_households(segments: DataFrame, telco: DataFrame, k: int = 20, hot: DataFrame | None = None,
+def home_isp_households(segments: DataFrame, connections: DataFrame, k: int = 20, hot: DataFrame | None = None,
                         buckets: int = 1) -> DataFrame:
     """Distinct households per segment and home internet provider (the carrier of a ``WIFI``
     entry on any of the household's segmented devices), the ``k`` largest per segment."""
-    providers = entry_values(telco, "carrier", WIFI)
+    providers = entry_values(connections, "carrier", WIFI)
     rows = segments.where(F.col("ifa").isNotNull()).select("segment", "household_id", "ifa").distinct()
     joined = salted_join(rows, providers, "ifa", "inner", hot, buckets)
     counts = joined.groupBy("segment", "carrier").agg(F.count_distinct("household_id").alias("households"))

@@ -109,7 +109,7 @@ def failing_rows(df: DataFrame, source: str, check: str) -> DataFrame:
 
 
 def segment_table_checks(segments: DataFrame, dm_rows: DataFrame, wifi_rows: DataFrame,
-                         telco: DataFrame) -> DataFrame:
+                         connections: DataFrame) -> DataFrame:
     """Violations per law of the segment, Wi-Fi and decision-maker tables (0 when it holds)."""
     seg = segments.select(*SEGMENT_COLUMNS)
     duplicates = seg.groupBy(*SEGMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")) \
@@ -121,7 +121,7 @@ def segment_table_checks(segments: DataFrame, dm_rows: DataFrame, wifi_rows: Dat
     overlap = seg.join(family_ids, "household_id", "left_semi").agg(F.count(F.lit(1)).alias("v"))
     dm_count = dm_rows.groupBy("household_id").agg(F.sum("decision_maker").alias("k")) \
         .agg(F.count_if(F.col("k") != 1).alias("v"))
-    wifi_households = wifi_rows.join(device_wifi_evidence(telco).where(F.col("wifi_seen") == 1), "ifa", "left_semi") \
+    wifi_households = wifi_rows.join(device_wifi_evidence(connections).where(F.col("wifi_seen") == 1), "ifa", "left_semi") \
         .select("household_id").distinct()
     contradiction = wifi_rows.where(F.col("has_wifi") == 0).join(wifi_households, "household_id", "left_semi") \
         .agg(F.count(F.lit(1)).alias("v"))

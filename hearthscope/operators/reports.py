@@ -1,8 +1,11 @@
 """Per-segment audience reports.
 
 Each report returns every segment at once with ``segment`` as its first column, instead of one
-filtered query per segment. Device-level inputs are first reduced per ``ifa`` (distinct values
-for distinct-device counts; entry counts and sums for row-weighted measures), and segment rows
+filtered query per segment. Connection reports read weighted connection entries
+(:func:`~hearthscope.operators.enrichment.weighted_connections`, or their rollup), so a job can
+materialize that table once for all of them. Device-level inputs are first reduced per ``ifa``
+(distinct values for distinct-device counts; entry counts and sums for row-weighted measures),
+and segment rows
 are reduced per (segment, ifa) with their multiplicity, so every join on ``ifa`` is at most
 one-to-few and sums stay exact: a measure over all (segment row, entry) pairs equals
 ``sum(rows x per-device total)``.
@@ -20,14 +23,7 @@ from pyspark.sql import functions as F
 
 from hearthscope.functions.columns import device_age as device_age_expr
 from hearthscope.functions.columns import to_whole_decimal
-from hearthscope.operators.enrichment import (
-    CELLULAR,
-    DECISION_MAKER,
-    MEMBER,
-    WIFI,
-    entry_count,
-    has_entries,
-)
+from hearthscope.operators.enrichment import CELLULAR, DECISION_MAKER, MEMBER, WIFI
 from hearthscope.operators.segmentation import SEGMENTS
 from hearthscope.operators.skew import salted_join
 
@@ -69,41 +65,34 @@ def segment_device_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("ifa").isNotNull()).groupBy("segment", "ifa").agg(F.count(F.lit(1)).alias("n"))
 
 
-def entry_values(telco: DataFrame, field: str, con_type: str | None = None, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct (ifa, ``extra`` telco columns, value of ``field``) over connection entries,
-    optionally of one exact connection type; a null value is kept as a value."""
-    entries = telco.select("ifa", *extra, F.inline("status_quintuples"))
+def entry_values(connections: DataFrame, field: str, con_type: str | None = None,
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct (ifa, ``extra`` columns, value of ``field``) over connection entries, optionally
+    of one exact connection type; a null value is kept as a value."""
+    rows = connections
     if con_type is not None:
-        entries = entries.where(F.col("carrier_con_type") == F.lit(con_type))
-    return entries.select("ifa", *extra, field).distinct()
+        rows = rows.where(F.col("carrier_con_type") == F.lit(con_type))
+    return rows.select("ifa", *extra, field).distinct()
 
 
-def device_attribute(telco: DataFrame, column: str) -> DataFrame:
-    """Distinct (ifa, device column) over telco rows that have connection entries."""
-    return telco.where(has_entries(telco)).select("ifa", column).distinct()
+def device_attribute(connections: DataFrame, column: str) -> DataFrame:
+    """Distinct (ifa, device column) over devices' connection entries."""
+    return connections.select("ifa", column).distinct()
 
 
-def device_attribute_entries(telco: DataFrame, column: str) -> DataFrame:
+def device_attribute_entries(connections: DataFrame, column: str) -> DataFrame:
     """(ifa, device column, entries): number of connection entries per device and value."""
-    return (
-        telco.where(has_entries(telco))
-        .groupBy("ifa", column)
-        .agg(F.sum(entry_count()).alias("entries"))
-    )
+    return connections.groupBy("ifa", column).agg(F.sum("entries").alias("entries"))
 
 
-def device_age_totals(telco: DataFrame, as_of: dt.date | str | Column | None) -> DataFrame:
+def device_age_totals(connections: DataFrame, as_of: dt.date | str | Column | None) -> DataFrame:
     """(ifa, age_sum, age_n): device age summed over a device's connection entries (null ages
     skipped) and the number of entries with an age."""
     age = device_age_expr("device_year_released", as_of)
-    n = entry_count()
-    return (
-        telco.where(has_entries(telco))
-        .groupBy("ifa")
-        .agg(
-            F.sum(F.when(age.isNotNull(), age * n)).alias("age_sum"),
-            F.sum(F.when(age.isNotNull(), n)).alias("age_n"),
-        )
+    n = F.col("entries")
+    return connections.groupBy("ifa").agg(
+        F.sum(F.when(age.isNotNull(), age * n)).alias("age_sum"),
+        F.sum(F.when(age.isNotNull(), n)).alias("age_n"),
     )
 
 
@@ -161,20 +150,20 @@ def known_state_households(wifi_rows: DataFrame) -> DataFrame:
     return per_segment(wifi_rows, result, {"households": 0})
 
 
-def carriers_by_role(dm_rows: DataFrame, telco: DataFrame, role: str, k: int = TOP_K) -> DataFrame:
+def carriers_by_role(dm_rows: DataFrame, connections: DataFrame, role: str, k: int = TOP_K) -> DataFrame:
     """Distinct devices per mobile carrier (``CELLULAR`` entries) for one role, top ``k``."""
     devices = segment_devices(rows_of_role(dm_rows, role))
-    joined = devices.join(entry_values(telco, "carrier", CELLULAR), "ifa")
+    joined = devices.join(entry_values(connections, "carrier", CELLULAR), "ifa")
     counts = joined.groupBy("segment", "carrier").agg(F.count(F.lit(1)).alias("devices"))
     return top_per_segment(counts, "devices", "carrier", k)
 
 
-def dm_carriers(dm_rows: DataFrame, telco: DataFrame, k: int = TOP_K) -> DataFrame:
-    return carriers_by_role(dm_rows, telco, DECISION_MAKER, k)
+def dm_carriers(dm_rows: DataFrame, connections: DataFrame, k: int = TOP_K) -> DataFrame:
+    return carriers_by_role(dm_rows, connections, DECISION_MAKER, k)
 
 
-def member_carriers(dm_rows: DataFrame, telco: DataFrame, k: int = TOP_K) -> DataFrame:
-    return carriers_by_role(dm_rows, telco, MEMBER, k)
+def member_carriers(dm_rows: DataFrame, connections: DataFrame, k: int = TOP_K) -> DataFrame:
+    return carriers_by_role(dm_rows, connections, MEMBER, k)
 
 
 def dual_sim_households(wifi_rows: DataFrame, dual_sim: DataFrame, min_devices: int = 1,
@@ -188,65 +177,65 @@ def dual_sim_households(wifi_rows: DataFrame, dual_sim: DataFrame, min_devices:
     return per_segment(wifi_rows, result, {"households": 0})
 
 
-def device_age_by_role(dm_rows: DataFrame, telco: DataFrame, role: str,
+def device_age_by_role(dm_rows: DataFrame, connections: DataFrame, role: str,
                        as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Mean device age over all (role row, connection entry) pairs per segment."""
     rows = segment_device_rows(rows_of_role(dm_rows, role))
-    joined = rows.join(device_age_totals(telco, as_of), "ifa")
+    joined = rows.join(device_age_totals(connections, as_of), "ifa")
     result = joined.groupBy("segment").agg(
         (F.sum(F.col("n") * F.col("age_sum")) / F.sum(F.col("n") * F.col("age_n"))).alias("avg_device_age")
     )
     return per_segment(dm_rows, result)
 
 
-def dm_device_age(dm_rows: DataFrame, telco: DataFrame, as_of=None) -> DataFrame:
-    return device_age_by_role(dm_rows, telco, DECISION_MAKER, as_of)
+def dm_device_age(dm_rows: DataFrame, connections: DataFrame, as_of=None) -> DataFrame:
+    return device_age_by_role(dm_rows, connections, DECISION_MAKER, as_of)
 
 
-def member_device_age(dm_rows: DataFrame, telco: DataFrame, as_of=None) -> DataFrame:
-    return device_age_by_role(dm_rows, telco, MEMBER, as_of)
+def member_device_age(dm_rows: DataFrame, connections: DataFrame, as_of=None) -> DataFrame:
+    return device_age_by_role(dm_rows, connections, MEMBER, as_of)
 
 
-def devices_by_attribute(dm_rows: DataFrame, telco: DataFrame, role: str, column: str,
+def devices_by_attribute(dm_rows: DataFrame, connections: DataFrame, role: str, column: str,
                          k: int | None = None) -> DataFrame:
     """Distinct devices of a role per device column value (null a group); top ``k`` if given."""
     devices = segment_devices(rows_of_role(dm_rows, role))
-    joined = devices.join(device_attribute(telco, column), "ifa")
+    joined = devices.join(device_attribute(connections, column), "ifa")
     counts = joined.groupBy("segment", column).agg(F.count(F.lit(1)).alias("devices"))
     return top_per_segment(counts, "devices", column, k) if k else counts
 
 
-def entries_by_attribute(dm_rows: DataFrame, telco: DataFrame, role: str, column: str,
+def entries_by_attribute(dm_rows: DataFrame, connections: DataFrame, role: str, column: str,
                          k: int | None = None) -> DataFrame:
     """Joined (role row, connection entry) pairs per device column value; top ``k`` if given."""
     rows = segment_device_rows(rows_of_role(dm_rows, role))
-    joined = rows.join(device_attribute_entries(telco, column), "ifa")
+    joined = rows.join(device_attribute_entries(connections, column), "ifa")
     counts = joined.groupBy("segment", column).agg(F.sum(F.col("n") * F.col("entries")).alias("connection_rows"))
     return top_per_segment(counts, "connection_rows", column, k) if k else counts
 
 
-def dm_device_categories(dm_rows, telco):
-    return devices_by_attribute(dm_rows, telco, DECISION_MAKER, "device_category")
+def dm_device_categories(dm_rows, connections):
+    return devices_by_attribute(dm_rows, connections, DECISION_MAKER, "device_category")
 
 
-def dm_device_vendors(dm_rows, telco, k: int = TOP_K):
-    return devices_by_attribute(dm_rows, telco, DECISION_MAKER, "device_vendor", k)
+def dm_device_vendors(dm_rows, connections, k: int = TOP_K):
+    return devices_by_attribute(dm_rows, connections, DECISION_MAKER, "device_vendor", k)
 
 
-def dm_platforms(dm_rows, telco):
-    return devices_by_attribute(dm_rows, telco, DECISION_MAKER, "platform")
+def dm_platforms(dm_rows, connections):
+    return devices_by_attribute(dm_rows, connections, DECISION_MAKER, "platform")
 
 
-def member_device_categories(dm_rows, telco):
-    return entries_by_attribute(dm_rows, telco, MEMBER, "device_category")
+def member_device_categories(dm_rows, connections):
+    return entries_by_attribute(dm_rows, connections, MEMBER, "device_category")
 
 
-def member_platforms(dm_rows, telco):
-    return entries_by_attribute(dm_rows, telco, MEMBER, "platform")
+def member_platforms(dm_rows, connections):
+    return entries_by_attribute(dm_rows, connections, MEMBER, "platform")
 
 
-def member_device_vendors(dm_rows, telco, k: int = TOP_K):
-    return entries_by_attribute(dm_rows, telco, MEMBER, "device_vendor", k)
+def member_device_vendors(dm_rows, connections, k: int = TOP_K):
+    return entries_by_attribute(dm_rows, connections, MEMBER, "device_vendor", k)
 
 
 def top_apps_by_role(dm_rows: DataFrame, apps: DataFrame, role: str, k: int = TOP_K) -> DataFrame:
@@ -281,12 +270,11 @@ def member_app_total(dm_rows, apps):
     return app_total_by_role(dm_rows, apps, MEMBER)
 
 
-def connection_counts(wifi_rows: DataFrame, telco: DataFrame) -> DataFrame:
+def connection_counts(wifi_rows: DataFrame, connections: DataFrame) -> DataFrame:
     """Device counters summed once per (segment row, connection entry) pair."""
-    n = entry_count()
-    counters = telco.where(has_entries(telco)).groupBy("ifa").agg(
-        F.sum(F.col("wifi_connections_count") * n).alias("wifi_sum"),
-        F.sum(F.col("cel_connections_count") * n).alias("cel_sum"),
+    counters = connections.groupBy("ifa").agg(
+        F.sum("wifi_sum").alias("wifi_sum"),
+        F.sum("cel_sum").alias("cel_sum"),
     )
     joined = segment_device_rows(wifi_rows).join(counters, "ifa")
     result = joined.groupBy("segment").agg(
@@ -296,34 +284,33 @@ def connection_counts(wifi_rows: DataFrame, telco: DataFrame) -> DataFrame:
     return per_segment(wifi_rows, result)
 
 
-def traffic_by_connection_type(wifi_rows: DataFrame, telco: DataFrame) -> DataFrame:
+def traffic_by_connection_type(wifi_rows: DataFrame, connections: DataFrame) -> DataFrame:
     """Total ``connection_brq`` per segment and connection type, as a whole ``decimal(20,0)``."""
-    entries = telco.select("ifa", F.inline("status_quintuples")).select("ifa", "carrier_con_type", "connection_brq")
-    per_device = entries.groupBy("ifa", "carrier_con_type").agg(F.sum("connection_brq").alias("brq"))
+    per_device = connections.groupBy("ifa", "carrier_con_type").agg(F.sum("brq").alias("brq"))
     joined = segment_device_rows(wifi_rows).join(per_device, "ifa")
     sums = joined.groupBy("segment", "carrier_con_type").agg(F.sum(F.col("n") * F.col("brq")).alias("_sum"))
     return sums.select("segment", "carrier_con_type", to_whole_decimal("_sum").alias("sum_brq"))
 
 
-def home_isps(wifi_rows: DataFrame, telco: DataFrame, k: int = TOP_K) -> DataFrame:
+def home_isps(wifi_rows: DataFrame, connections: DataFrame, k: int = TOP_K) -> DataFrame:
     """Distinct devices per home internet provider (carrier of ``WIFI`` entries), top ``k``."""
-    joined = segment_devices(wifi_rows).join(entry_values(telco, "carrier", WIFI), "ifa")
+    joined = segment_devices(wifi_rows).join(entry_values(connections, "carrier", WIFI), "ifa")
     counts = joined.groupBy("segment", "carrier").agg(F.count(F.lit(1)).alias("devices"))
     return top_per_segment(counts, "devices", "carrier", k)
 
 
-def no_wifi_connection_types(wifi_rows: DataFrame, telco: DataFrame) -> DataFrame:
+def no_wifi_connection_types(wifi_rows: DataFrame, connections: DataFrame) -> DataFrame:
     """Distinct connection types seen on devices of households flagged ``has_wifi = 0``."""
     devices = segment_devices(wifi_rows.where(F.col("has_wifi") == 0))
-    joined = devices.join(entry_values(telco, "carrier_con_type"), "ifa")
+    joined = devices.join(entry_values(connections, "carrier_con_type"), "ifa")
     return joined.select("segment", "carrier_con_type").distinct()
 
 
-def no_wifi_reach(wifi_rows: DataFrame, telco: DataFrame, hot: DataFrame | None = None,
+def no_wifi_reach(wifi_rows: DataFrame, connections: DataFrame, hot: DataFrame | None = None,
                   buckets: int = 1) -> DataFrame:
     """Distinct devices and households per segment without Wi-Fi, counting only devices that
     have connection entries."""
-    with_entries = telco.where(has_entries(telco)).select("ifa").distinct()
+    with_entries = connections.select("ifa").distinct()
     rows = wifi_rows.where(F.col("has_wifi") == 0).select("segment", "household_id", "ifa")
     seen = salted_join(rows, with_entries, "ifa", "left_semi", hot, buckets)
     result = seen.groupBy("segment").agg(

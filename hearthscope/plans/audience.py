@@ -79,9 +79,14 @@ class Audience:
             return self._segments
         return sg.segment_members(self.members, self.ages, sg.DEFAULT_RULES, self.skew)
 
+    @cached_property
+    def connections(self) -> DataFrame:
+        """Weighted connection entries (one row per entry, or their rollup once materialized)."""
+        return en.weighted_connections(self.telco)
+
     @cached_property
     def wifi(self) -> DataFrame:
-        return en.household_wifi_flags(self.segments, self.telco, self.hot, self.buckets)
+        return en.household_wifi_flags(self.segments, self.connections, self.hot, self.buckets)
 
     @cached_property
     def latest(self) -> DataFrame:
@@ -90,7 +95,7 @@ class Audience:
     @cached_property
     def enriched(self) -> DataFrame:
         """Segment rows with Wi-Fi flag, latest affluence and household rank, in one pass."""
-        return en.enrich_households(self.segments, self.telco, self.latest, self.hot, self.buckets)
+        return en.enrich_households(self.segments, self.connections, self.latest, self.hot, self.buckets)
 
     @cached_property
     def decision_makers(self) -> DataFrame:
@@ -103,4 +108,4 @@ class Audience:
 
     @cached_property
     def dual_sim(self) -> DataFrame:
-        return en.dual_sim_devices(self.telco)
+        return en.dual_sim_devices(self.connections)

@@ -42,6 +42,7 @@ def materialize(a: Audience) -> Audience:
     checkpoint_dir(a.spark)
     segments = a.segments.checkpoint()
     m = Audience(a.spark, a.data_dir, a.as_of, a.skew, segments=segments)
+    m.__dict__["connections"] = en.rollup_connections(m.connections).checkpoint()
     enriched = m.enriched.checkpoint()
     m.__dict__["enriched"] = enriched
     m.__dict__["wifi"] = en.wifi_rows_of(enriched)
@@ -53,7 +54,7 @@ def materialize(a: Audience) -> Audience:
 
 def deck_reports(a: Audience) -> dict[str, tuple[DataFrame, str | None]]:
     """Every deck statistic as ``name -> (report, dimension column or None)``."""
-    wifi, dm, telco, apps = a.wifi, a.decision_makers, a.telco, a.apps
+    wifi, dm, conn, apps = a.wifi, a.decision_makers, a.connections, a.apps
     return {
         "segment_sizes": (sg.segment_sizes(a.segments), None),
         "role_counts": (rp.role_counts(dm), "role"),
@@ -61,26 +62,26 @@ def deck_reports(a: Audience) -> dict[str, tuple[DataFrame, str | None]]:
         "affluence_distribution": (rp.affluence_distribution(wifi, dm), "final_affluence"),
         "top_states": (rp.top_states(wifi, dm, hot=a.hot, buckets=a.buckets), "home_state"),
         "known_state_households": (rp.known_state_households(wifi), None),
-        "dm_carriers": (rp.dm_carriers(dm, telco), "carrier"),
-        "member_carriers": (rp.member_carriers(dm, telco), "carrier"),
+        "dm_carriers": (rp.dm_carriers(dm, conn), "carrier"),
+        "member_carriers": (rp.member_carriers(dm, conn), "carrier"),
         "dual_sim_households": (rp.dual_sim_households(wifi, a.dual_sim, 1, a.hot, a.buckets), None),
-        "dm_device_age": (rp.dm_device_age(dm, telco, a.as_of), None),
-        "dm_device_categories": (rp.dm_device_categories(dm, telco), "device_category"),
-        "dm_device_vendors": (rp.dm_device_vendors(dm, telco), "device_vendor"),
-        "dm_platforms": (rp.dm_platforms(dm, telco), "platform"),
-        "member_device_age": (rp.member_device_age(dm, telco, a.as_of), None),
-        "member_device_categories": (rp.member_device_categories(dm, telco), "device_category"),
-        "member_platforms": (rp.member_platforms(dm, telco), "platform"),
-        "member_device_vendors": (rp.member_device_vendors(dm, telco), "device_vendor"),
+        "dm_device_age": (rp.dm_device_age(dm, conn, a.as_of), None),
+        "dm_device_categories": (rp.dm_device_categories(dm, conn), "device_category"),
+        "dm_device_vendors": (rp.dm_device_vendors(dm, conn), "device_vendor"),
+        "dm_platforms": (rp.dm_platforms(dm, conn), "platform"),
+        "member_device_age": (rp.member_device_age(dm, conn, a.as_of), None),
+        "member_device_categories": (rp.member_device_categories(dm, conn), "device_category"),
+        "member_platforms": (rp.member_platforms(dm, conn), "platform"),
+        "member_device_vendors": (rp.member_device_vendors(dm, conn), "device_vendor"),
         "dm_top_apps": (rp.dm_top_apps(dm, apps), "app_l1_name"),
         "dm_app_total": (rp.dm_app_total(dm, apps), None),
         "member_top_apps": (rp.member_top_apps(dm, apps), "app_l1_name"),
         "member_app_total": (rp.member_app_total(dm, apps), None),
-        "connection_counts": (rp.connection_counts(wifi, telco), None),
-        "traffic_by_connection_type": (rp.traffic_by_connection_type(wifi, telco), "carrier_con_type"),
-        "home_isps": (rp.home_isps(wifi, telco), "carrier"),
-        "no_wifi_connection_types": (rp.no_wifi_connection_types(wifi, telco), "carrier_con_type"),
-        "no_wifi_reach": (rp.no_wifi_reach(wifi, telco, a.hot, a.buckets), None),
+        "connection_counts": (rp.connection_counts(wifi, conn), None),
+        "traffic_by_connection_type": (rp.traffic_by_connection_type(wifi, conn), "carrier_con_type"),
+        "home_isps": (rp.home_isps(wifi, conn), "carrier"),
+        "no_wifi_connection_types": (rp.no_wifi_connection_types(wifi, conn), "carrier_con_type"),
+        "no_wifi_reach": (rp.no_wifi_reach(wifi, conn, a.hot, a.buckets), None),
     }
 
 
@@ -148,7 +149,7 @@ def check_segment_tables(spark: SparkSession, data_dir: str, segments_path: str)
     """Check a written segment table and the stages built on it; raise on any violation."""
     written = spark.read.parquet(segments_path)
     a = Audience(spark, data_dir, segments=written)
-    checks = qa.segment_table_checks(written, a.decision_makers, a.wifi_with_roles, a.telco)
+    checks = qa.segment_table_checks(written, a.decision_makers, a.wifi_with_roles, a.connections)
     return qa.assert_checks_pass(checks)
 
 

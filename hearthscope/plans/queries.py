@@ -142,13 +142,13 @@ def known_state_households(spark, data_dir):
 def dm_carriers(spark, data_dir):
     """Mobile carriers of decision makers by distinct devices."""
     a = Audience(spark, data_dir)
-    return rp.dm_carriers(a.decision_makers, a.telco)
+    return rp.dm_carriers(a.decision_makers, a.connections)
 
 
 def member_carriers(spark, data_dir):
     """Mobile carriers of members by distinct devices."""
     a = Audience(spark, data_dir)
-    return rp.member_carriers(a.decision_makers, a.telco)
+    return rp.member_carriers(a.decision_makers, a.connections)
 
 
 def dual_sim_households(spark, data_dir):
@@ -160,49 +160,49 @@ def dual_sim_households(spark, data_dir):
 def dm_device_age(spark, data_dir):
     """Mean device age of decision makers per segment."""
     a = Audience(spark, data_dir)
-    return rp.dm_device_age(a.decision_makers, a.telco, a.as_of)
+    return rp.dm_device_age(a.decision_makers, a.connections, a.as_of)
 
 
 def member_device_age(spark, data_dir):
     """Mean device age of members per segment."""
     a = Audience(spark, data_dir)
-    return rp.member_device_age(a.decision_makers, a.telco, a.as_of)
+    return rp.member_device_age(a.decision_makers, a.connections, a.as_of)
 
 
 def dm_device_categories(spark, data_dir):
     """Decision-maker devices per device category."""
     a = Audience(spark, data_dir)
-    return rp.dm_device_categories(a.decision_makers, a.telco)
+    return rp.dm_device_categories(a.decision_makers, a.connections)
 
 
 def dm_device_vendors(spark, data_dir):
     """Decision-maker devices per vendor, largest first."""
     a = Audience(spark, data_dir)
-    return rp.dm_device_vendors(a.decision_makers, a.telco)
+    return rp.dm_device_vendors(a.decision_makers, a.connections)
 
 
 def dm_platforms(spark, data_dir):
     """Decision-maker devices per platform."""
     a = Audience(spark, data_dir)
-    return rp.dm_platforms(a.decision_makers, a.telco)
+    return rp.dm_platforms(a.decision_makers, a.connections)
 
 
 def member_device_categories(spark, data_dir):
     """Member connection rows per device category."""
     a = Audience(spark, data_dir)
-    return rp.member_device_categories(a.decision_makers, a.telco)
+    return rp.member_device_categories(a.decision_makers, a.connections)
 
 
 def member_platforms(spark, data_dir):
     """Member connection rows per platform."""
     a = Audience(spark, data_dir)
-    return rp.member_platforms(a.decision_makers, a.telco)
+    return rp.member_platforms(a.decision_makers, a.connections)
 
 
 def member_device_vendors(spark, data_dir):
     """Member connection rows per vendor, largest first."""
     a = Audience(spark, data_dir)
-    return rp.member_device_vendors(a.decision_makers, a.telco)
+    return rp.member_device_vendors(a.decision_makers, a.connections)
 
 
 def dm_top_apps(spark, data_dir):
@@ -232,31 +232,31 @@ def member_app_total(spark, data_dir):
 def connection_counts(spark, data_dir):
     """Wi-Fi and cellular connection counters per segment."""
     a = Audience(spark, data_dir)
-    return rp.connection_counts(a.wifi, a.telco)
+    return rp.connection_counts(a.wifi, a.connections)
 
 
 def traffic_by_connection_type(spark, data_dir):
     """Connection activity per segment and connection type."""
     a = Audience(spark, data_dir)
-    return rp.traffic_by_connection_type(a.wifi, a.telco)
+    return rp.traffic_by_connection_type(a.wifi, a.connections)
 
 
 def home_isps(spark, data_dir):
     """Home internet providers per segment by distinct devices."""
     a = Audience(spark, data_dir)
-    return rp.home_isps(a.wifi, a.telco)
+    return rp.home_isps(a.wifi, a.connections)
 
 
 def no_wifi_connection_types(spark, data_dir):
     """Connection types seen in households flagged as lacking Wi-Fi."""
     a = Audience(spark, data_dir)
-    return rp.no_wifi_connection_types(a.wifi, a.telco)
+    return rp.no_wifi_connection_types(a.wifi, a.connections)
 
 
 def no_wifi_reach(spark, data_dir):
     """Devices and households per segment without Wi-Fi."""
     a = Audience(spark, data_dir)
-    return rp.no_wifi_reach(a.wifi, a.telco, a.hot, a.buckets)
+    return rp.no_wifi_reach(a.wifi, a.connections, a.hot, a.buckets)
 
 
 
@@ -281,7 +281,7 @@ def state_segment_counts(spark, data_dir):
 def carrier_reach_by_month(spark, data_dir):
     """Segment devices per month and mobile carrier."""
     a = Audience(spark, data_dir)
-    return ins.carrier_reach_by_month(a.segments, a.telco)
+    return ins.carrier_reach_by_month(a.segments, a.connections)
 
 
 def device_release_cohorts(spark, data_dir):
@@ -347,7 +347,7 @@ def input_quality_report(spark, data_dir):
 def segment_table_checks(spark, data_dir):
     """Violations of the laws the reports rely on (all 0 for a correct build)."""
     a = Audience(spark, data_dir)
-    return qa.segment_table_checks(a.segments, a.decision_makers, a.wifi_with_roles, a.telco)
+    return qa.segment_table_checks(a.segments, a.decision_makers, a.wifi_with_roles, a.connections)
 
 
 # ------------------------------------------------------------ approximate sizing
@@ -361,7 +361,7 @@ def approx_segment_sizes(spark, data_dir):
 def approx_carrier_reach(spark, data_dir):
     """Estimated segment devices per mobile carrier."""
     a = Audience(spark, data_dir)
-    pairs = rp.segment_devices(a.segments).join(rp.entry_values(a.telco, "carrier", en.CELLULAR), "ifa")
+    pairs = rp.segment_devices(a.segments).join(rp.entry_values(a.connections, "carrier", en.CELLULAR), "ifa")
     return ap.approx_reach(pairs, "carrier")
 
 
@@ -375,7 +375,7 @@ def approx_app_reach(spark, data_dir):
 def approx_device_age_quantiles(spark, data_dir):
     """Quartiles of device age per segment."""
     a = Audience(spark, data_dir)
-    return ap.device_age_quartiles(a.segments, a.telco, a.as_of)
+    return ap.device_age_quartiles(a.segments, a.connections, a.as_of)
 
 
 # ------------------------------------------------------------ graph and model
@@ -445,7 +445,7 @@ def segment_deck(spark, data_dir):
 def home_isp_households(spark, data_dir):
     """Households per segment and home internet provider, largest first."""
     a = Audience(spark, data_dir)
-    return ins.home_isp_households(a.segments, a.telco, hot=a.hot, buckets=a.buckets)
+    return ins.home_isp_households(a.segments, a.connections, hot=a.hot, buckets=a.buckets)
 
 
 def segment_app_trend(spark, data_dir):

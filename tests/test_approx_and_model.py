@@ -34,7 +34,7 @@ def test_approx_segment_sizes(spark, request, data):
 
 def test_approx_carrier_and_app_reach(spark, sf01):
     a = Audience(spark, sf01)
-    pairs = rp.segment_devices(a.segments).join(rp.entry_values(a.telco, "carrier", CELLULAR), "ifa")
+    pairs = rp.segment_devices(a.segments).join(rp.entry_values(a.connections, "carrier", CELLULAR), "ifa")
     exact = pairs.groupBy("segment", "carrier").agg(F.count_distinct("ifa").alias("devices"))
     _check(q.approx_carrier_reach(spark, sf01), exact, ["segment", "carrier"], ["devices"])
     apps = rp.segment_devices(a.segments).join(a.apps.select("ifa", "app_l1_name"), "ifa")

@@ -33,7 +33,7 @@ def stages(spark):
          [(carrier, kind, 1.5, None, None)])
         for ifa, kind, carrier in CONNECTIONS
     ]
-    telco = spark.createDataFrame(telco_rows, TELCO)
+    telco = en.weighted_connections(spark.createDataFrame(telco_rows, TELCO))
     affluence = spark.createDataFrame([(i, m, s, "mid", "S") for i, m, s in AFFLUENCE_ROWS], AFFLUENCE)
     segments = sg.segment_households(households, ages)
     wifi = en.household_wifi_flags(segments, telco)

@@ -51,7 +51,7 @@ def test_totals_and_dual_sim_with_many_batches(spark, odd):
     feed = st.read_stream(spark, tel_landing, "telco", max_files_per_trigger=1)
     st.run_dual_sim(feed, f"{tel_work}/dual", f"{tel_work}/ckpt")
     got = st.read_dual_sim_table(spark, f"{tel_work}/dual")
-    expected = en.dual_sim_devices(read_table(spark, odd, "telco"))
+    expected = en.dual_sim_devices(en.weighted_connections(read_table(spark, odd, "telco")))
     assert normalized(got.collect()) == normalized(expected.collect())
     # Rerunning on the same checkpoint processes nothing new and changes nothing.
     st.run_dual_sim(st.read_stream(spark, tel_landing, "telco", max_files_per_trigger=1),
