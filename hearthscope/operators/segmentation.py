@@ -19,9 +19,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthscope.functions.columns import sql_string
 from hearthscope.operators.skew import SkewSettings, hot_keys, salted_join
 
 SEGMENT_COLUMNS = ("home_state", "household_id", "household_members", "household_size", "ifa", "segment")
@@ -154,24 +155,23 @@ def segment_members(members: DataFrame, ages: DataFrame, rules: Iterable[Segment
     hot = hot_keys(members, "ifa", skew.min_rows, skew.max_keys, skew.sample) if skew else None
     rows = salted_join(members.select(*cols), bands, "ifa", "left", hot, skew.buckets if skew else 1)
 
-    def matches(r: SegmentRule):
-        in_size = F.col("household_size").between(r.min_size, r.max_size)
-        has_band = F.arrays_overlap(F.col("bands"), F.lit(list(r.bands)))
-        return F.coalesce(in_size & has_band, F.lit(False))
+    def matches(r: SegmentRule) -> str:
+        bands = ", ".join(sql_string(b) for b in r.bands)
+        return (f"coalesce(household_size BETWEEN {int(r.min_size)} AND {int(r.max_size)} "
+                f"AND arrays_overlap(bands, array({bands})), false)")
 
+    # Each rule is one SQL expression, so the whole assignment is a handful of expressions.
     household_rules = sorted((r for r in rules if r.scope == HOUSEHOLD_SCOPE), key=_household_priority)
     member_rules = [r for r in rules if r.scope == MEMBER_SCOPE]
-    candidates = [F.when(matches(r), F.lit(r.segment)) for r in member_rules]
+    candidates = [f"CASE WHEN {matches(r)} THEN {sql_string(r.segment)} END" for r in member_rules]
     if household_rules:
-        per_household = Window.partitionBy("household_id")
-        known_id = F.col("household_id").isNotNull()
-        chosen = None
-        for r in household_rules:
-            qualifies = known_id & (F.max(matches(r).cast("int")).over(per_household) == 1)
-            chosen = F.when(qualifies, F.lit(r.segment)) if chosen is None else chosen.when(qualifies, F.lit(r.segment))
-        rows = rows.withColumn("_family", chosen)
-        candidates.insert(0, F.col("_family"))
-    names = F.array_distinct(F.array_compact(F.array(*candidates)))
+        branches = " ".join(
+            f"WHEN max(CAST({matches(r)} AS INT)) OVER (PARTITION BY household_id) = 1 THEN {sql_string(r.segment)}"
+            for r in household_rules
+        )
+        rows = rows.withColumn("_family", F.expr(f"CASE WHEN household_id IS NULL THEN NULL {branches} END"))
+        candidates.insert(0, "_family")
+    names = F.expr(f"array_distinct(array_compact(array({', '.join(candidates)})))")
     tagged = rows.select(*MEMBER_COLUMNS, F.explode(names).alias("segment"))
     return tagged.select(*SEGMENT_COLUMNS).distinct()
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthscope.functions.columns import sql_name
 from hearthscope.session import (
     HOT_KEY_ROWS_CONF,
     HOT_KEY_ROWS_DEFAULT,
@@ -77,9 +78,9 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
     if hot is None:
         return big.join(other, key, how)
     flags = F.broadcast(hot.select(key).distinct().withColumn(_HOT, F.lit(True)))
-    big_cols = big.columns
-    salt = F.when(F.col(_HOT), F.pmod(F.xxhash64(*[F.col(c) for c in big_cols]), F.lit(buckets))).otherwise(F.lit(0))
-    salted_big = big.join(flags, key, "left").withColumn(SALT, salt.cast("int")).drop(_HOT)
-    fan = F.when(F.col(_HOT), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_other = other.join(flags, key, "left").withColumn(SALT, F.explode(fan)).drop(_HOT)
+    row = ", ".join(sql_name(c) for c in big.columns)
+    salt = F.expr(f"CAST(CASE WHEN {_HOT} THEN pmod(xxhash64({row}), {int(buckets)}) ELSE 0 END AS INT)")
+    salted_big = big.join(flags, key, "left").withColumn(SALT, salt).drop(_HOT)
+    fan = F.expr(f"explode(CASE WHEN {_HOT} THEN sequence(0, {int(buckets) - 1}) ELSE array(0) END)")
+    salted_other = other.join(flags, key, "left").withColumn(SALT, fan).drop(_HOT)
     return salted_big.join(salted_other, [key, SALT], how).drop(SALT)
