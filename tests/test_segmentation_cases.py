@@ -126,3 +126,12 @@ def test_rules_table_drives_segmentation(spark, inputs):
 def test_invalid_rules_are_rejected(bad):
     with pytest.raises(ValueError):
         sg.validate_rules([bad])
+
+
+def test_rule_text_is_escaped(spark):
+    # Made-up rule and band text with quotes and a backslash, to check they are matched literally.
+    households = spark.createDataFrame([("Q1", 1, "S", ["q1"]), ("Q2", 1, "S", ["q2"])], HOUSEHOLDS)
+    ages = spark.createDataFrame([("q1", "it's", None, None), ("q2", "a\\b", None, None)], AGES)
+    rules = [sg.SegmentRule(1, "odd 'name'", "member", 1, 1, ("it's", "a\\b"))]
+    got = {(r["ifa"], r["segment"]) for r in sg.segment_households(households, ages, rules).collect()}
+    assert got == {("q1", "odd 'name'"), ("q2", "odd 'name'")}
