@@ -108,6 +108,16 @@ def failing_rows(df: DataFrame, source: str, check: str) -> DataFrame:
     return df.where(quality_checks()[source][check])
 
 
+def tag_failures(df: DataFrame, source: str) -> DataFrame:
+    """Every row of ``source`` once per check it breaks, with the check's name in ``check``.
+
+    Lets one scan of a source feed the quarantine folders of all of its checks.
+    """
+    checks = quality_checks()[source]
+    names = F.array(*[F.when(pred, F.lit(name)) for name, pred in checks.items()])
+    return df.select("*", F.explode(F.array_compact(names)).alias("check"))
+
+
 def segment_table_checks(segments: DataFrame, dm_rows: DataFrame, wifi_rows: DataFrame,
                          connections: DataFrame) -> DataFrame:
     """Violations per law of the segment, Wi-Fi and decision-maker tables (0 when it holds)."""

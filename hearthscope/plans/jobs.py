@@ -119,13 +119,13 @@ def run_deck(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
 
 def run_input_quality(spark: SparkSession, data_dir: str, quarantine: str) -> DataFrame:
     """Count failing rows per (source, check) and write each check's failing rows, unchanged,
-    to ``quarantine/<source>/<check>``. A missing required input column stops the run."""
+    to ``quarantine/<source>/check=<check>`` (one scan per source). A missing required input
+    column stops the run."""
     a = Audience(spark, data_dir)
     tables = {"households": a.households, "ages": a.ages, "telco": a.telco, "affluence": a.affluence,
               "app_usage": a.apps}
-    for source, checks in qa.quality_checks().items():
-        for check in checks:
-            write_table(qa.failing_rows(tables[source], source, check), f"{quarantine.rstrip('/')}/{source}/{check}")
+    for source in qa.quality_checks():
+        write_partitioned(qa.tag_failures(tables[source], source), f"{quarantine.rstrip('/')}/{source}", ["check"])
     return qa.input_quality_report(tables)
 
 

@@ -50,7 +50,11 @@ def test_quarantine_holds_exactly_the_failing_rows(spark, odd):
     report = {(r["source"], r["check"]): r for r in jobs.run_input_quality(spark, odd, out).collect()}
     assert len(report) == 11
     for (source, check), r in report.items():
-        assert spark.read.parquet(os.path.join(out, source, check)).count() == r["failing"]
+        folder = os.path.join(out, source, f"check={check}")
+        stored = spark.read.parquet(folder).count() if os.path.isdir(folder) else 0
+        assert stored == r["failing"]
+    stored_rows = spark.read.parquet(os.path.join(out, "households", "check=size_out_of_range"))
+    assert stored_rows.columns == read_table(spark, odd, "households").columns
     assert report[("households", "size_out_of_range")]["total"] == read_table(spark, odd, "households").count()
 
 
