@@ -2,10 +2,11 @@
 dual-SIM detection.
 
 * Totals are streaming aggregations whose full (small) result is rewritten after each batch.
-* Latest affluence keeps an append-only log of improvements: each batch writes, under its own
-  batch id, the rows that beat the device's current record. The device-keyed table is the best
-  row per device over the log. A retried batch rewrites its own folder from the same inputs, so
-  reruns neither lose nor repeat rows.
+* Latest affluence keeps each device's best record in the state store: rows are first reduced
+  per partition and device (a combiner), then merged with the stored record; only records that
+  improve are emitted and appended, under their batch id, to a log whose best row per device is
+  the device-keyed table. A retried batch rewrites its own folder from the same state, so reruns
+  neither lose nor repeat rows.
 * Dual-SIM detection removes repeated (device, carrier) pairs in the state store and counts
   carriers per device in update mode, so a device is emitted the batch it first reaches two.
 """
@@ -14,9 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hearthscope.functions.columns import is_late
 from hearthscope.operators.enrichment import AFFLUENCE_COLUMNS, CELLULAR, affluence_order, latest_per_key
@@ -69,39 +70,79 @@ def run_totals(totals: DataFrame, output: str, checkpoint: str, available_now: b
     return _run(totals, "complete", sink, checkpoint, available_now)
 
 
-def _log_before(spark: SparkSession, log: str, batch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(log)
-    except AnalysisException:
-        return None  # no batch has been written yet
-    return df.where(F.col(_BATCH) < F.lit(batch_id))
-
-
 def read_latest_table(spark: SparkSession, log: str) -> DataFrame:
     """The device-keyed latest affluence table: each device's best record over the log."""
     return latest_per_key(spark.read.parquet(log).select(*AFFLUENCE_COLUMNS), "ifa", affluence_order())
 
 
+_AFFLUENCE_SCHEMA = "ifa string, month string, final_score double, final_affluence string, state_only string"
+_STATE_SCHEMA = "month string, final_score double, final_affluence string, state_only string"
+_SORT_KEYS = ["month", "final_score", "final_affluence", "state_only"]
+_SORT_ASCENDING = [False, False, True, True]
+
+
+def _best_per_device(frame):
+    """Best record per device of a pandas frame: newest month, highest score, then class and
+    state ascending, nulls last (string order is code-point order, as in Spark)."""
+    ordered = frame.sort_values(_SORT_KEYS, ascending=_SORT_ASCENDING, na_position="last", kind="mergesort")
+    return ordered.drop_duplicates("ifa", keep="first")
+
+
+def _partition_best(batches):
+    """Per input partition, keep only each device's best record so far (a map-side combiner:
+    a device with very many rows sends one row per partition to the stateful step)."""
+    import pandas as pd
+
+    best = None
+    for chunk in batches:
+        best = _best_per_device(chunk if best is None else pd.concat([best, chunk], ignore_index=True))
+    if best is not None:
+        yield best
+
+
+def _merge_with_state(key, batches, state):
+    """Fold a device's candidates into its stored best record; emit the record if it changed."""
+    import pandas as pd
+
+    columns = AFFLUENCE_COLUMNS
+    stored = None
+    if state.exists:
+        stored = pd.DataFrame([(key[0], *state.get)], columns=columns)
+    best = stored
+    for chunk in batches:
+        best = _best_per_device(chunk[list(columns)] if best is None else pd.concat([best, chunk[list(columns)]],
+                                                                                    ignore_index=True))
+    if best is None:
+        return
+    row = tuple(best.iloc[0])
+    if stored is None or row != tuple(stored.iloc[0]):
+        state.update(tuple(None if pd.isna(v) else v for v in row[1:]))
+        yield best.head(1)
+
+
+def latest_affluence_stream(affluence: DataFrame) -> DataFrame:
+    """Streaming best affluence record per device: emits a device's record whenever it improves.
+
+    State (one record per device) lives in Spark's checkpointed state store.
+    """
+    rows = affluence.where(F.col("ifa").isNotNull()).select(*AFFLUENCE_COLUMNS)
+    reduced = rows.mapInPandas(_partition_best, _AFFLUENCE_SCHEMA)
+    return reduced.groupBy("ifa").applyInPandasWithState(
+        _merge_with_state, _AFFLUENCE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+
+
 def run_latest_affluence(affluence: DataFrame, log: str, checkpoint: str, available_now: bool = True):
     """Keep each device's newest affluence record current as records stream in.
 
-    Each batch's best record per device is compared with the device's record so far; winners
-    are written to ``log/batch_id=<id>``. An older month arriving late never wins.
+    Improvements of each batch are appended to ``log/batch_id=<id>`` (rewritten as a whole if
+    the batch is retried); :func:`read_latest_table` reads the device-keyed table from the log.
+    An older month arriving late never wins.
     """
-    spark = affluence.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        candidates = latest_per_key(batch.where(F.col("ifa").isNotNull()).select(*AFFLUENCE_COLUMNS), "ifa", affluence_order())
-        previous = _log_before(spark, log, batch_id)
-        tagged = candidates.withColumn("_new", F.lit(True))
-        if previous is not None:
-            current = latest_per_key(previous.select(*AFFLUENCE_COLUMNS), "ifa", affluence_order()) \
-                .join(candidates.select("ifa"), "ifa", "left_semi")
-            tagged = tagged.unionByName(current.withColumn("_new", F.lit(False)))
-        winners = latest_per_key(tagged, "ifa", affluence_order() + [F.col("_new").asc()]).where(F.col("_new")).drop("_new")
-        winners.write.mode("overwrite").parquet(f"{log.rstrip('/')}/{_BATCH}={batch_id}")
-
-    return _run(affluence, "append", sink, checkpoint, available_now)
+        batch.write.mode("overwrite").parquet(f"{log.rstrip('/')}/{_BATCH}={batch_id}")
+
+    return _run(latest_affluence_stream(affluence), "update", sink, checkpoint, available_now)
 
 
 def dual_sim_stream(telco: DataFrame) -> DataFrame:

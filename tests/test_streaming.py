@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -28,17 +30,23 @@ def test_streaming_queries_match_reference(spark, odd):
 
 
 def test_latest_affluence_resumes_after_stop(spark, odd):
-    landing, work = _landing(spark, odd, "affluence", 6)
+    source, work = _landing(spark, odd, "affluence", 6)
+    parts = sorted(p for p in os.listdir(source) if p.endswith(".parquet"))
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
     table, ckpt = f"{work}/table", f"{work}/ckpt"
-    # First run sees only part of the files, then stops; the second run resumes.
-    first = st.read_stream(spark, landing, "affluence", max_files_per_trigger=2)
-    query = first.writeStream.format("noop").option("checkpointLocation", f"{work}/probe").trigger(availableNow=True)
-    query.start().awaitTermination()
+    # The first run sees half of the files and stops; the second resumes from the checkpoint
+    # after the rest have landed.
+    for name in parts[:3]:
+        shutil.copy(os.path.join(source, name), landing)
     st.run_latest_affluence(st.read_stream(spark, landing, "affluence", max_files_per_trigger=2), table, ckpt)
+    first_batches = spark.read.parquet(table).select("batch_id").distinct().count()
+    for name in parts[3:]:
+        shutil.copy(os.path.join(source, name), landing)
     st.run_latest_affluence(st.read_stream(spark, landing, "affluence", max_files_per_trigger=2), table, ckpt)
     expected = en.latest_affluence(read_table(spark, odd, "affluence"))
     assert normalized(st.read_latest_table(spark, table).collect()) == normalized(expected.collect())
-    assert spark.read.parquet(table).select("batch_id").distinct().count() >= 3
+    assert spark.read.parquet(table).select("batch_id").distinct().count() > first_batches >= 2
 
 
 def test_totals_and_dual_sim_with_many_batches(spark, odd):
