@@ -197,9 +197,10 @@ def _household_ranking(first: list[Column] | None = None) -> Window:
 
 def _with_roles(ranked: DataFrame) -> DataFrame:
     is_dm = F.col("affluence_rank") == 1
+    wifi = ["has_wifi"] if "has_wifi" in ranked.columns else []
     return ranked.select(
         *SEGMENT_COLUMNS,
-        "has_wifi",
+        *wifi,
         *AFFLUENCE_COLUMNS[1:],
         "affluence_rank",
         F.when(is_dm, F.lit(1)).otherwise(F.lit(0)).alias("decision_maker"),
@@ -212,7 +213,8 @@ def decision_makers(wifi_rows: DataFrame, latest: DataFrame, hot: DataFrame | No
     """Rank each household's segment rows by affluence and name the top one decision maker.
 
     Rows without a latest affluence record drop out. Ranking spans all segments of the
-    household (see :func:`_household_ranking`).
+    household (see :func:`_household_ranking`). ``has_wifi`` is carried along when the input
+    has it; reports that only need roles can pass plain segment rows.
     """
     scored = salted_join(wifi_rows, latest.select(*AFFLUENCE_COLUMNS), "ifa", "inner", hot, buckets)
     ranked = scored.withColumn("affluence_rank", F.row_number().over(_household_ranking()).cast("int"))

@@ -101,6 +101,12 @@ class Audience:
     def decision_makers(self) -> DataFrame:
         return en.decision_maker_rows_of(self.enriched)
 
+    @cached_property
+    def roles(self) -> DataFrame:
+        """Segment rows with affluence and role but no Wi-Fi flag, for reports that need only
+        roles: ranked from the segment rows and latest affluence alone, without the telco feed."""
+        return en.decision_makers(self.segments, self.latest, self.hot, self.buckets)
+
     @cached_property
     def wifi_with_roles(self) -> DataFrame:
         """Wi-Fi flags taken from the same pass as the decision makers, for reports using both."""

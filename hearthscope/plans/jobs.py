@@ -48,6 +48,7 @@ def materialize(a: Audience) -> Audience:
     m.__dict__["wifi"] = en.wifi_rows_of(enriched)
     m.__dict__["wifi_with_roles"] = m.wifi
     m.__dict__["decision_makers"] = en.decision_maker_rows_of(enriched)
+    m.__dict__["roles"] = m.decision_makers
     m.__dict__["dual_sim"] = m.dual_sim.checkpoint()
     return m
 

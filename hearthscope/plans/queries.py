@@ -114,7 +114,7 @@ def dual_sim_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def role_counts(spark, data_dir):
     """Distinct households and devices per segment and role."""
-    return rp.role_counts(Audience(spark, data_dir).decision_makers)
+    return rp.role_counts(Audience(spark, data_dir).roles)
 
 
 def avg_household_size(spark, data_dir):
@@ -142,13 +142,13 @@ def known_state_households(spark, data_dir):
 def dm_carriers(spark, data_dir):
     """Mobile carriers of decision makers by distinct devices."""
     a = Audience(spark, data_dir)
-    return rp.dm_carriers(a.decision_makers, a.connections)
+    return rp.dm_carriers(a.roles, a.connections)
 
 
 def member_carriers(spark, data_dir):
     """Mobile carriers of members by distinct devices."""
     a = Audience(spark, data_dir)
-    return rp.member_carriers(a.decision_makers, a.connections)
+    return rp.member_carriers(a.roles, a.connections)
 
 
 def dual_sim_households(spark, data_dir):
@@ -160,73 +160,73 @@ def dual_sim_households(spark, data_dir):
 def dm_device_age(spark, data_dir):
     """Mean device age of decision makers per segment."""
     a = Audience(spark, data_dir)
-    return rp.dm_device_age(a.decision_makers, a.connections, a.as_of)
+    return rp.dm_device_age(a.roles, a.connections, a.as_of)
 
 
 def member_device_age(spark, data_dir):
     """Mean device age of members per segment."""
     a = Audience(spark, data_dir)
-    return rp.member_device_age(a.decision_makers, a.connections, a.as_of)
+    return rp.member_device_age(a.roles, a.connections, a.as_of)
 
 
 def dm_device_categories(spark, data_dir):
     """Decision-maker devices per device category."""
     a = Audience(spark, data_dir)
-    return rp.dm_device_categories(a.decision_makers, a.connections)
+    return rp.dm_device_categories(a.roles, a.connections)
 
 
 def dm_device_vendors(spark, data_dir):
     """Decision-maker devices per vendor, largest first."""
     a = Audience(spark, data_dir)
-    return rp.dm_device_vendors(a.decision_makers, a.connections)
+    return rp.dm_device_vendors(a.roles, a.connections)
 
 
 def dm_platforms(spark, data_dir):
     """Decision-maker devices per platform."""
     a = Audience(spark, data_dir)
-    return rp.dm_platforms(a.decision_makers, a.connections)
+    return rp.dm_platforms(a.roles, a.connections)
 
 
 def member_device_categories(spark, data_dir):
     """Member connection rows per device category."""
     a = Audience(spark, data_dir)
-    return rp.member_device_categories(a.decision_makers, a.connections)
+    return rp.member_device_categories(a.roles, a.connections)
 
 
 def member_platforms(spark, data_dir):
     """Member connection rows per platform."""
     a = Audience(spark, data_dir)
-    return rp.member_platforms(a.decision_makers, a.connections)
+    return rp.member_platforms(a.roles, a.connections)
 
 
 def member_device_vendors(spark, data_dir):
     """Member connection rows per vendor, largest first."""
     a = Audience(spark, data_dir)
-    return rp.member_device_vendors(a.decision_makers, a.connections)
+    return rp.member_device_vendors(a.roles, a.connections)
 
 
 def dm_top_apps(spark, data_dir):
     """Decision makers' app categories by activity."""
     a = Audience(spark, data_dir)
-    return rp.dm_top_apps(a.decision_makers, a.apps)
+    return rp.dm_top_apps(a.roles, a.apps)
 
 
 def dm_app_total(spark, data_dir):
     """Decision makers' total app activity per segment."""
     a = Audience(spark, data_dir)
-    return rp.dm_app_total(a.decision_makers, a.apps)
+    return rp.dm_app_total(a.roles, a.apps)
 
 
 def member_top_apps(spark, data_dir):
     """Members' app categories by activity."""
     a = Audience(spark, data_dir)
-    return rp.member_top_apps(a.decision_makers, a.apps)
+    return rp.member_top_apps(a.roles, a.apps)
 
 
 def member_app_total(spark, data_dir):
     """Members' total app activity per segment."""
     a = Audience(spark, data_dir)
-    return rp.member_app_total(a.decision_makers, a.apps)
+    return rp.member_app_total(a.roles, a.apps)
 
 
 def connection_counts(spark, data_dir):
@@ -319,7 +319,7 @@ def device_profile(spark, data_dir):
 
 def segment_audience_export(spark, data_dir):
     """Decision-maker devices of the nuclear and starting family segments."""
-    return pf.segment_audience_export(Audience(spark, data_dir).decision_makers)
+    return pf.segment_audience_export(Audience(spark, data_dir).roles)
 
 
 # ------------------------------------------------------------ quality
