@@ -3,6 +3,10 @@
 The folder holds one Parquet table per input (``households``, ``ages``, ``telco``,
 ``affluence``, ``app_usage``, ``segment_rules``). Device ages use the report date
 :data:`~hearthscope.plans.audience.REPORT_AS_OF`.
+
+Reports defined over the Wi-Fi-flagged or ranked segment rows read only what they need: the
+flagged rows are the segment rows plus ``has_wifi``, so reports that never look at the flag
+read the segment rows, and reports that need only roles rank without the Wi-Fi pass.
 """
 
 from __future__ import annotations
@@ -119,24 +123,24 @@ def role_counts(spark, data_dir):
 
 def avg_household_size(spark, data_dir):
     """Mean household size per segment, weighted by member rows."""
-    return rp.avg_household_size(Audience(spark, data_dir).wifi)
+    return rp.avg_household_size(Audience(spark, data_dir).segments)
 
 
 def affluence_distribution(spark, data_dir):
     """Segment devices per affluence class, largest first."""
     a = Audience(spark, data_dir)
-    return rp.affluence_distribution(a.wifi_with_roles, a.decision_makers)
+    return rp.affluence_distribution(a.segments, a.roles)
 
 
 def top_states(spark, data_dir):
     """States with the most households reached through each segment's devices."""
     a = Audience(spark, data_dir)
-    return rp.top_states(a.wifi_with_roles, a.decision_makers, hot=a.hot, buckets=a.buckets)
+    return rp.top_states(a.segments, a.roles, hot=a.hot, buckets=a.buckets)
 
 
 def known_state_households(spark, data_dir):
     """Households per segment with a known home state."""
-    return rp.known_state_households(Audience(spark, data_dir).wifi)
+    return rp.known_state_households(Audience(spark, data_dir).segments)
 
 
 def dm_carriers(spark, data_dir):
@@ -154,7 +158,7 @@ def member_carriers(spark, data_dir):
 def dual_sim_households(spark, data_dir):
     """Households per segment with a dual-SIM device."""
     a = Audience(spark, data_dir)
-    return rp.dual_sim_households(a.wifi, a.dual_sim, 1, a.hot, a.buckets)
+    return rp.dual_sim_households(a.segments, a.dual_sim, 1, a.hot, a.buckets)
 
 
 def dm_device_age(spark, data_dir):
@@ -232,19 +236,19 @@ def member_app_total(spark, data_dir):
 def connection_counts(spark, data_dir):
     """Wi-Fi and cellular connection counters per segment."""
     a = Audience(spark, data_dir)
-    return rp.connection_counts(a.wifi, a.connections)
+    return rp.connection_counts(a.segments, a.connections)
 
 
 def traffic_by_connection_type(spark, data_dir):
     """Connection activity per segment and connection type."""
     a = Audience(spark, data_dir)
-    return rp.traffic_by_connection_type(a.wifi, a.connections)
+    return rp.traffic_by_connection_type(a.segments, a.connections)
 
 
 def home_isps(spark, data_dir):
     """Home internet providers per segment by distinct devices."""
     a = Audience(spark, data_dir)
-    return rp.home_isps(a.wifi, a.connections)
+    return rp.home_isps(a.segments, a.connections)
 
 
 def no_wifi_connection_types(spark, data_dir):
