@@ -137,7 +137,9 @@ def top_states(wifi_rows: DataFrame, dm_rows: DataFrame, k: int = TOP_K, hot: Da
     The household and state come from the ranked rows of any segment, so a shared device
     brings in its other households.
     """
-    reached = dm_rows.select("ifa", "household_id", "home_state").distinct()
+    # No duplicate removal before the join: the distinct count below removes repeats, and the
+    # join is salted on the heavy device ids instead.
+    reached = dm_rows.select("ifa", "household_id", "home_state")
     joined = salted_join(reached, segment_devices(wifi_rows), "ifa", "inner", hot, buckets)
     counts = joined.groupBy("segment", "home_state").agg(F.count_distinct("household_id").alias("households"))
     return top_per_segment(counts, "households", "home_state", k)
