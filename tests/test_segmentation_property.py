@@ -56,7 +56,8 @@ def brute_force(hh_rows, age_rows):
     return out
 
 
-@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, database=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(hh_rows=households, age_rows=ages)
 def test_segmentation_matches_brute_force(spark, hh_rows, age_rows):
     hh = spark.createDataFrame(hh_rows, HOUSEHOLDS)
