@@ -12,7 +12,7 @@ from hearthscope.operators.quality import CheckFailed
 from hearthscope.plans import jobs
 from hearthscope.plans import queries as q
 from hearthscope.schemas import MissingColumnsError
-from hearthscope.sources.tables import read_table, scan_months
+from hearthscope.sources.tables import read_table, scan_months, scan_with_month
 from tests.conftest import normalized
 
 
@@ -101,3 +101,12 @@ def test_month_folders_are_read_with_their_month(spark, sf001):
     got = scan_months(spark, root, "MY", ["2024{04,05}"], ["ifa", "final_score"])
     assert {r["month"] for r in got.select("month").distinct().collect()} == {"202404", "202405"}
     assert got.count() == aff.where(F.col("month").isin("202404", "202405")).count()
+
+
+def test_month_is_null_for_folders_that_are_not_months(spark, sf001):
+    root = _fresh()
+    aff = read_table(spark, sf001, "affluence").limit(5)
+    aff.write.parquet(os.path.join(root, "MY", "latest"))
+    got = scan_with_month(spark, os.path.join(root, "MY", "latest"), ["ifa"])
+    assert got.where("month is not null").count() == 0
+    assert got.where("filename like '%/latest/%'").count() == 5
