@@ -14,6 +14,7 @@ from hearthscope.streaming.jobs import (
     run_dual_sim,
     run_latest_affluence,
     run_totals,
+    snapshot_latest_table,
 )
 from hearthscope.streaming.sources import file_glob, read_stream
 
@@ -28,4 +29,5 @@ __all__ = [
     "run_dual_sim",
     "run_latest_affluence",
     "run_totals",
+    "snapshot_latest_table",
 ]

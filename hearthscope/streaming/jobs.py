@@ -75,6 +75,13 @@ def read_latest_table(spark: SparkSession, log: str) -> DataFrame:
     return latest_per_key(spark.read.parquet(log).select(*AFFLUENCE_COLUMNS), "ifa", affluence_order())
 
 
+def snapshot_latest_table(spark: SparkSession, log: str, output: str) -> DataFrame:
+    """Write the current device-keyed latest affluence table as plain Parquet at ``output``
+    (replacing earlier output), for readers that should not scan the log."""
+    read_latest_table(spark, log).write.mode("overwrite").parquet(output)
+    return spark.read.parquet(output)
+
+
 _AFFLUENCE_SCHEMA = "ifa string, month string, final_score double, final_affluence string, state_only string"
 _STATE_SCHEMA = "month string, final_score double, final_affluence string, state_only string"
 _SORT_KEYS = ["month", "final_score", "final_affluence", "state_only"]

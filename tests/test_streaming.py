@@ -47,6 +47,8 @@ def test_latest_affluence_resumes_after_stop(spark, odd):
     expected = en.latest_affluence(read_table(spark, odd, "affluence"))
     assert normalized(st.read_latest_table(spark, table).collect()) == normalized(expected.collect())
     assert spark.read.parquet(table).select("batch_id").distinct().count() > first_batches >= 2
+    snapshot = st.snapshot_latest_table(spark, table, f"{work}/snapshot")
+    assert normalized(snapshot.collect()) == normalized(expected.collect())
 
 
 def test_totals_and_dual_sim_with_many_batches(spark, odd):
