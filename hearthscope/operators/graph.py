@@ -1,11 +1,14 @@
-"""Household clusters: households linked, directly or through others, by shared devices.
-
-Connected components of the household graph are found by minimum-label propagation over the
-household-device bipartite graph, with pointer jumping (a household adopts the label of its
-label) so chains collapse in logarithmically many rounds. Each round is a few joins and
-map-side-combined aggregations; the labels are checkpointed to the shared checkpoint folder
-every round, so lineage stays short and a lost executor only repeats the current round.
-Joins on a device id or on a label shared by a very large component are salted.
+"""Connected components, and household clusters built on them.
+
+:func:`connected_components` alternates two local steps on the edge list. In the large-star
+step every node links its larger neighbours to the smallest node it sees; in the small-star
+step it links itself and its smaller neighbours to the smallest of them. Both keep
+connectivity and never add edges, and the list settles into one star per component after
+logarithmically many passes, whatever the order of the ids along a chain. Each step is one
+map-side-combined minimum and one join, so a node with very many neighbours is never gathered
+in one task: adaptive execution splits its side of the join. The edges are checkpointed to the
+shared checkpoint folder every pass, so lineage stays short and a lost executor only repeats
+the current pass.
 """
 
 from __future__ import annotations
@@ -13,48 +16,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthscope.operators.skew import SkewSettings, hot_keys, salted_join
 from hearthscope.session import checkpoint_dir
 
 
-class ClustersDidNotConverge(RuntimeError):
-    """Label propagation did not settle within the allowed rounds."""
+def _linked_to_smallest(directed: DataFrame) -> DataFrame:
+    """``u, v, m`` where ``m`` is the smallest of ``u`` and all its neighbours ``v``."""
+    smallest = directed.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return directed.join(smallest, "u")
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))")).first())
 
 
-def household_device_clusters(members: DataFrame, max_rounds: int = 64, hot: DataFrame | None = None,
-                              buckets: int = 1, skew: SkewSettings | None = None) -> DataFrame:
+def connected_components(edges: DataFrame, left: str, right: str, stats: dict | None = None) -> DataFrame:
+    """``node, component`` for every node with an edge; ``component`` is the smallest node reached.
+
+    ``edges`` may repeat, run in either direction and hold self-loops; edges with a null end are
+    ignored. ``stats`` receives the number of ``passes``.
+    """
+    checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(left).alias("u"), F.col(right).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    loops = pairs.where("u = v").select("u").distinct()
+    # from here on u > v: every edge points to its smaller end
+    stars = pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")) \
+        .distinct().checkpoint()
+    before, passes = _fingerprint(stars), 0
+    while before[0]:
+        passes += 1
+        both = stars.union(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = _linked_to_smallest(both).where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        small = _linked_to_smallest(large)
+        stars = small.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")) \
+            .union(small.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        after = _fingerprint(stars)
+        if after == before:
+            break
+        before = after
+    if stats is not None:
+        stats["passes"] = passes
+    return stars.select(F.col("u").alias("node"), F.col("v").alias("component")) \
+        .union(stars.select("v", "v")).union(loops.select("u", "u")) \
+        .groupBy("node").agg(F.min("component").alias("component"))
+
+
+def household_device_clusters(members: DataFrame, stats: dict | None = None) -> DataFrame:
     """``household_id, cluster_id, cluster_size``: cluster_id is the smallest household id of
     the connected component, cluster_size its number of distinct households.
 
-    ``hot`` names device ids shared by very many households; ``skew`` sets how labels shared by
-    very many households (one giant component) are found, so the joins on a label are split
-    the same way.
+    Households sharing a device are linked through the smallest household that lists it, which
+    needs one edge per listing however many households share the device.
     """
-    spark = members.sparkSession
-    checkpoint_dir(spark)
-    skew = skew or SkewSettings.from_session(spark)
-    edges = members.where(F.col("ifa").isNotNull() & F.col("household_id").isNotNull()) \
-        .select("household_id", "ifa").distinct().checkpoint()
-    labels = members.where(F.col("household_id").isNotNull()).select("household_id").distinct() \
-        .select("household_id", F.col("household_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        device_min = edges.join(labels, "household_id").groupBy("ifa").agg(F.min("label").alias("device_label"))
-        reached = salted_join(edges, device_min, "ifa", "inner", hot, buckets) \
-            .groupBy("household_id").agg(F.min("device_label").alias("reached"))
-        stepped = labels.join(reached, "household_id", "left").select(
-            "household_id", F.least("label", F.coalesce("reached", "label")).alias("label"))
-        parent = stepped.select(F.col("household_id").alias("label"), F.col("label").alias("parent_label"))
-        big_labels = hot_keys(stepped, "label", skew.min_rows, skew.max_keys, skew.sample)
-        jumped = salted_join(stepped, parent, "label", "left", big_labels, skew.buckets).select(
-            "household_id", F.least("label", F.coalesce("parent_label", "label")).alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "household_id") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise ClustersDidNotConverge(f"no fixed point after {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    big_labels = hot_keys(labels, "label", skew.min_rows, skew.max_keys, skew.sample)
-    return salted_join(labels, sizes, "label", "inner", big_labels, skew.buckets).select(
-        "household_id", F.col("label").alias("cluster_id"), "cluster_size")
+    checkpoint_dir(members.sparkSession)
+    known = members.where("household_id IS NOT NULL").select("household_id", "ifa").distinct().checkpoint()
+    first = known.where("ifa IS NOT NULL").groupBy("ifa").agg(
+        F.min("household_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").select("ifa", "first")
+    links = known.join(first, "ifa").select("household_id", "first")
+    components = connected_components(links, "household_id", "first", stats)
+    labels = known.select("household_id").distinct().join(
+        components.withColumnRenamed("node", "household_id"), "household_id", "left").select(
+        "household_id", F.coalesce("component", "household_id").alias("cluster_id"))
+    return labels.join(labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster_id").select(
+        "household_id", "cluster_id", "cluster_size")

@@ -388,7 +388,7 @@ def approx_device_age_quantiles(spark, data_dir):
 def household_device_clusters(spark, data_dir):
     """Households linked through shared devices, with cluster id and size."""
     a = Audience(spark, data_dir)
-    return gr.household_device_clusters(a.members, hot=a.hot, buckets=a.buckets)
+    return gr.household_device_clusters(a.members)
 
 
 def age_band_model(spark, data_dir):
