@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscope.llm import exact_dedup, license_scan, mixing, packing, simhash, toxicity
+from hearthscope.llm import exact_dedup, license_scan, mixing, packing, simhash, substring_dedup, suffix_dedup, toxicity
 from hearthscope.sources.tables import table_path
 
 
@@ -40,3 +40,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of every group with equal text."""
     return exact_dedup.exact_dedup_report(documents(spark, data_dir))
+
+
+def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that repeat an earlier string."""
+    return suffix_dedup.repeated_bytes_report(documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat a passage of an earlier document."""
+    return substring_dedup.repeated_words_report(documents(spark, data_dir))
