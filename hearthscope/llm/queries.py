@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscope.llm import exact_dedup, license_scan, mixing, packing, simhash, substring_dedup, suffix_dedup, toxicity
+from hearthscope.llm import exact_dedup, language_model, license_scan, mixing, packing, simhash, substring_dedup, suffix_dedup, toxicity
 from hearthscope.sources.tables import table_path
 
 
@@ -50,3 +50,8 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that repeat a passage of an earlier document."""
     return substring_dedup.repeated_words_report(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a model of nine tenths of them."""
+    return language_model.language_model_report(documents(spark, data_dir))

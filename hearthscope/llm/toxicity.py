@@ -38,7 +38,7 @@ SPAN = 6
 GAP_DECAY = 0.6
 FEATURE_BITS = 20
 LANDMARKS = 160
-MAX_TEXTS = 8000
+MAX_TEXTS = 4000
 FIT_WORDS = 8_000
 ROUNDS = 3
 # Chance of a clean word occurring in toxic texts alone, over all words, that counts as evidence.
@@ -47,6 +47,7 @@ THRESHOLD = 0.3
 # How fast the score rises with the margin.
 SLOPE = 4.0
 _KEPT_WORDS = 400_000
+_SCORED_WORDS = 10_000
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _PATTERNS = [((0, *rest), GAP_DECAY ** (rest[-1] - LETTERS + 1)) for rest in combinations(range(1, SPAN), LETTERS - 1)]
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -117,10 +118,13 @@ class ToxicityModel:
 
 
 def word_margins(words: list[bytes], table: np.ndarray, bias: float) -> np.ndarray:
-    if not words:
-        return np.zeros(0)
-    owner, feature, weight = subsequences(words)
-    return np.bincount(owner, table[feature] * weight, len(words)) + bias
+    """How far each word lies on the toxic side."""
+    margins = np.full(len(words), bias)
+    for at in range(0, len(words), _SCORED_WORDS):
+        part = words[at:at + _SCORED_WORDS]
+        owner, feature, weight = subsequences(part)
+        margins[at:at + len(part)] += np.bincount(owner, table[feature] * weight, len(part))
+    return margins
 
 
 def _fit_machine(good: list[bytes], bad: list[bytes], landmarks: list[bytes]) -> tuple[np.ndarray, np.ndarray, float]:
@@ -217,10 +221,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
                  label: str = "toxic", max_texts: int = MAX_TEXTS) -> ToxicityModel:
     """Learn from the texts that ``labels`` (an id and a 0/1 label) names."""
     chosen = labels.select(doc_id, label).dropna().dropDuplicates([doc_id]).orderBy(F.xxhash64(doc_id), doc_id).limit(max_texts)
-    rows = docs.join(F.broadcast(chosen), doc_id).select(doc_id, text, label).toArrow()
-    texts = sorted(zip(rows.column(0).to_pylist(), (words_of(t.as_py()) for t in rows.column(1)),
-                       rows.column(2).to_pylist(), strict=True), key=lambda r: r[0])
-    return fit_words([(words, int(toxic)) for _, words, toxic in texts])
+    rows = docs.join(F.broadcast(chosen), doc_id).select(doc_id, text, label).toArrow().sort_by(doc_id)
+    one: dict[bytes, bytes] = {}  # every distinct word is held once
+    texts = []
+    for value, toxic in zip(rows.column(1), rows.column(2).to_pylist(), strict=True):
+        texts.append(({one.setdefault(w, w) for w in words_of(value.as_py())}, int(toxic)))
+    return fit_words(texts)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
