@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthscope.llm.rows import ROW, numbered, settled
+from hearthscope.llm.rows import ROW, numbered, settled, whole_rows
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
@@ -125,5 +125,4 @@ def mix_report(docs: DataFrame) -> DataFrame:
 def mix_documents(docs: DataFrame) -> DataFrame:
     """``docs`` as the mix takes them: a document taken several times is repeated."""
     times = mix_plan(docs).where("times > 0").select(ROW, "times")
-    return numbered(docs).join(times, ROW).withColumn("_copy", F.expr("explode(sequence(1, times))")) \
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    return whole_rows(docs).join(times, ROW).select("doc", F.expr("explode(sequence(1, times))")).select("doc.*")

@@ -33,6 +33,12 @@ def shuffle_width(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as a struct ``doc``, out of the way of other names, and its number."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")) \
+        .withColumn(ROW, F.monotonically_increasing_id())
+
+
 def keep_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """Rows of ``docs`` whose number is in ``rows`` (column ``_row``), with their own columns."""
-    return numbered(docs).join(rows.select(ROW), ROW, "left_semi").drop(ROW)
+    return whole_rows(docs).join(rows.select(ROW), ROW, "left_semi").select("doc.*")

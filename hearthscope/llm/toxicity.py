@@ -221,7 +221,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
                  label: str = "toxic", max_texts: int = MAX_TEXTS) -> ToxicityModel:
     """Learn from the texts that ``labels`` (an id and a 0/1 label) names."""
     chosen = labels.select(doc_id, label).dropna().dropDuplicates([doc_id]).orderBy(F.xxhash64(doc_id), doc_id).limit(max_texts)
-    rows = docs.join(F.broadcast(chosen), doc_id).select(doc_id, text, label).toArrow().sort_by(doc_id)
+    rows = docs.select(doc_id, text).join(F.broadcast(chosen), doc_id).select(doc_id, text, label).toArrow().sort_by(doc_id)
     one: dict[bytes, bytes] = {}  # every distinct word is held once
     texts = []
     for value, toxic in zip(rows.column(1), rows.column(2).to_pylist(), strict=True):
@@ -229,10 +229,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     return fit_words(texts)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text") -> DataFrame:
-    """The columns ``keep`` of ``docs`` and ``score``, which replaces a column of that name."""
-    kept = [c for c in keep if c != "score"]
-    schema = T.StructType([*(T.StructField(c, docs.schema[c].dataType) for c in kept), T.StructField("score", T.DoubleType())])
+def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text: str = "text", score: str = "score") -> DataFrame:
+    """The columns ``keep`` of ``docs`` and the score, which replaces a column of its name."""
+    kept = [c for c in keep if c != score]
+    schema = T.StructType([*(T.StructField(c, docs.schema[c].dataType) for c in kept), T.StructField(score, T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, known = model.table(), {}
@@ -246,7 +246,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str], text:
                 known.update(zip(new, word_margins(new, table, model.bias).tolist(), strict=True))
                 worst += [max(map(known.__getitem__, words), default=-99.0) for words in texts]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(model.score(np.array(worst)), pa.float64())],
-                                             [*kept, "score"])
+                                             [*kept, score])
 
     return docs.select(F.col(text).alias("_text"), *kept).mapInArrow(run, schema)
 
@@ -267,4 +267,5 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be toxic."""
     model = fit_toxicity(docs, labels.where(~is_held_out("doc_id")))
-    return score_toxicity(docs, model, keep=docs.columns).where(F.col("score") < THRESHOLD).drop("score")
+    return score_toxicity(docs, model, keep=docs.columns, score="_toxicity").where(
+        F.col("_toxicity") < THRESHOLD).drop("_toxicity")
