@@ -133,6 +133,10 @@ class Lookup(dict):
         self[word] = number = len(self.codes) - 1
         return number
 
+    def class_of(self) -> dict[bytes, int]:
+        """Words' classes alone, for reading text that needs nothing else."""
+        return _Classes(self._frequent)
+
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
@@ -142,6 +146,17 @@ class Lookup(dict):
             self.classes, self.times, self.codes = [], [], []
 
 
+class _Classes(dict):
+    def __init__(self, frequent: dict[int, tuple[int, int]]):
+        super().__init__()
+        self._frequent = frequent
+
+    def __missing__(self, word: bytes) -> int:
+        known = self._frequent.get(_code(word))
+        self[word] = found = known[0] if known else _ending(word)
+        return found
+
+
 @dataclass
 class LogBilinear:
     """Vectors of classes as context and as prediction, the two places' weights, and biases."""
@@ -234,7 +249,7 @@ def _noise(vocabulary: Vocabulary) -> np.ndarray:
 
 def _contexts(classes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """The classes two and one before each token; a text starts as if after two ends."""
-    before = np.concatenate([[end, end], classes])
+    before = np.concatenate([np.full(2, end, classes.dtype), classes])
     return before[:-2], before[1:-1]
 
 
@@ -243,7 +258,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
     noise = _noise(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, trainer, seen = Lookup(vocabulary), Trainer(noise, 1), 0
+        class_of, trainer, seen = Lookup(vocabulary).class_of(), Trainer(noise, 1), 0
         held, size = [], 0
 
         def learn() -> None:
@@ -254,11 +269,12 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
 
         for batch in batches:
             for text in batch.column(0):
-                numbers = lookup.numbers(tokens_of(text.as_py()))
-                classes = np.fromiter(map(lookup.classes.__getitem__, numbers.tolist()), np.int16, len(numbers))
-                held.append(np.stack([*_contexts(classes, lookup.classes[numbers[-1]]), classes]).astype(np.int16))
-                size += len(numbers)
-                lookup.trim()
+                words = tokens_of(text.as_py())
+                classes = np.fromiter(map(class_of.__getitem__, words), np.int16, len(words))
+                held.append(np.stack([*_contexts(classes, classes[-1]), classes]))
+                size += len(words)
+                if len(class_of) > _KEPT_WORDS:
+                    class_of.clear()
                 if size >= 64 * BATCH:
                     seen += size
                     learn()

@@ -97,7 +97,7 @@ FORMS = (
     (0, r"spdx license identifier (?:{tag})"),
     (1, r"licensed (?:\w+ ){{0,3}}?under (?:the )?(?:terms of the )?(?:{name})(?: licen[cs]e)?(?: version \d+(?: \d+)?)?"),
     (1, r"(?:released|distributed|provided|published|available|covered) (?:\w+ ){{0,3}}?under (?:the )?(?:terms of the )?"
-        r"(?:{name}) licen[cs]e(?: version \d+(?: \d+)?)?"),
+        r"(?=(?:\w+ ){{1,8}}?licen[cs]e)(?:{name})(?: licen[cs]e)?(?: version \d+(?: \d+)?)?"),
     (1, r"(?:subject to|governed by|in accordance with|permitted by) (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[cs]e"),
     (2, r"licen[cs]e (?:is )?(?:the )?(?:{name})"),
     (2, r"(?:dual|also|jointly) licensed (?:\w+ ){{0,3}}?(?:{name})"),

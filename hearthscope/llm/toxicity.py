@@ -59,17 +59,18 @@ def words_of(text: str | None) -> set[bytes]:
 
 
 def _without_copies(texts: list[tuple[set[bytes], int]]) -> list[tuple[set[bytes], int]]:
-    """Leave out near copies, whose words would count as often as the copies: texts of which two
-    of four smallest hashes of long words were seen before.
+    """Leave out near copies, whose words would count as often as the copies: texts that share three
+    of four smallest hashes of long words with one text before.
     """
-    seen: set[tuple[int, int]] = set()
+    seen: set[tuple] = set()
     kept = []
     for words, label in texts:
         long_words = [w for w in words if len(w) > 7]
-        marks = {(k, min(zlib.crc32(w, k) for w in long_words)) for k in range(1, 5)} if long_words else set()
-        if len(marks & seen) < 2:
+        marks = [(k, min(zlib.crc32(w, k) for w in long_words)) for k in range(1, 5)] if long_words else []
+        shared = set(combinations(marks, 3))
+        if not shared & seen:
             kept.append((words, label))
-            seen |= marks
+        seen |= shared
     return kept
 
 
