@@ -90,16 +90,6 @@ def rollup_connections(connections: DataFrame) -> DataFrame:
     )
 
 
-def has_entries(telco: DataFrame) -> Column:
-    """True for telco rows with at least one connection entry."""
-    return F.coalesce(F.size("status_quintuples") > 0, F.lit(False))
-
-
-def entry_count() -> Column:
-    """Number of connection entries of a telco row (0 for null lists)."""
-    return F.when(F.col("status_quintuples").isNotNull(), F.size("status_quintuples")).otherwise(F.lit(0))
-
-
 def device_age(telco: DataFrame, as_of: dt.date | str | Column | None = None) -> DataFrame:
     """Age in months of each distinct (device, release text), as of ``as_of`` (default today)."""
     pairs = telco.select("ifa", "device_year_released").distinct()

@@ -10,6 +10,7 @@ from hearthscope.functions.columns import AGE_BANDS, delay_days, is_late
 from hearthscope.functions.columns import device_age as device_age_expr
 from hearthscope.operators.enrichment import WIFI, device_wifi_evidence
 from hearthscope.operators.segmentation import FAMILY_SEGMENTS, SEGMENT_COLUMNS, SEGMENTS
+from hearthscope.operators.skew import salted_join
 
 
 def snapshot_inventory(ages: DataFrame, telco: DataFrame, affluence: DataFrame, apps: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def tag_failures(df: DataFrame, source: str) -> DataFrame:
 
 
 def segment_table_checks(segments: DataFrame, dm_rows: DataFrame, wifi_rows: DataFrame,
-                         connections: DataFrame) -> DataFrame:
+                         connections: DataFrame, hot: DataFrame | None = None, buckets: int = 1) -> DataFrame:
     """Violations per law of the segment, Wi-Fi and decision-maker tables (0 when it holds)."""
     seg = segments.select(*SEGMENT_COLUMNS)
     duplicates = seg.groupBy(*SEGMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")) \
@@ -131,7 +132,8 @@ def segment_table_checks(segments: DataFrame, dm_rows: DataFrame, wifi_rows: Dat
     overlap = seg.join(family_ids, "household_id", "left_semi").agg(F.count(F.lit(1)).alias("v"))
     dm_count = dm_rows.groupBy("household_id").agg(F.sum("decision_maker").alias("k")) \
         .agg(F.count_if(F.col("k") != 1).alias("v"))
-    wifi_households = wifi_rows.join(device_wifi_evidence(connections).where(F.col("wifi_seen") == 1), "ifa", "left_semi") \
+    wifi_households = salted_join(wifi_rows, device_wifi_evidence(connections).where(F.col("wifi_seen") == 1), "ifa", "left_semi",
+                                  hot, buckets) \
         .select("household_id").distinct()
     contradiction = wifi_rows.where(F.col("has_wifi") == 0).join(wifi_households, "household_id", "left_semi") \
         .agg(F.count(F.lit(1)).alias("v"))

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -216,8 +215,3 @@ def segment_totals(members: DataFrame, segments: DataFrame) -> DataFrame:
         F.count_distinct(F.when(seg, F.struct("household_id"))).alias("households"),
         F.count_distinct(F.when(seg, F.struct("ifa"))).alias("devices"),
     )
-
-
-def union_segments(*frames: DataFrame) -> DataFrame:
-    """Union segment tables by column name and drop duplicate rows."""
-    return reduce(DataFrame.unionByName, frames).distinct()

@@ -73,13 +73,13 @@ def salted_join(big: DataFrame, other: DataFrame, key: str, how: str = "inner",
     ``how`` is a join type that keeps ``big`` on the left (inner, left, left_semi, left_anti).
     Rows of ``big`` with a hot key get a deterministic salt from a hash of the row (so a task
     retried after an executor loss sees the same split); ``other``'s rows of hot keys are
-    replicated once per salt. The result equals ``big.join(other, key, how)``.
+    replicated once per salt. Rows without a key match nothing and are spread the same way. The result equals ``big.join(other, key, how)``.
     """
     if hot is None:
         return big.join(other, key, how)
     flags = F.broadcast(hot.select(key).distinct().withColumn(_HOT, F.lit(True)))
     row = ", ".join(sql_name(c) for c in big.columns)
-    salt = F.expr(f"CAST(CASE WHEN {_HOT} THEN pmod(xxhash64({row}), {int(buckets)}) ELSE 0 END AS INT)")
+    salt = F.expr(f"CAST(CASE WHEN {_HOT} OR {sql_name(key)} IS NULL THEN pmod(xxhash64({row}), {int(buckets)}) ELSE 0 END AS INT)")
     salted_big = big.join(flags, key, "left").withColumn(SALT, salt).drop(_HOT)
     fan = F.expr(f"explode(CASE WHEN {_HOT} THEN sequence(0, {int(buckets) - 1}) ELSE array(0) END)")
     salted_other = other.join(flags, key, "left").withColumn(SALT, fan).drop(_HOT)

@@ -101,7 +101,11 @@ def to_long(name: str, report: DataFrame, dimension: str | None) -> DataFrame:
 
 def segment_deck(a: Audience) -> DataFrame:
     """All deck statistics as one long table (see :func:`to_long`)."""
-    frames = [to_long(name, df, dim) for name, (df, dim) in deck_reports(a).items()]
+    return _joined(deck_reports(a))
+
+
+def _joined(reports: dict[str, tuple[DataFrame, str | None]]) -> DataFrame:
+    frames = [to_long(name, df, dim) for name, (df, dim) in reports.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -112,9 +116,12 @@ def run_deck(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Materialize the enriched audience and write every report to ``output/<report>``, plus
     the long table to ``output/deck``; returns the long table as written."""
     a = materialize(Audience(spark, data_dir))
-    for name, (df, _) in deck_reports(a).items():
-        write_table(df, f"{output.rstrip('/')}/{name}")
-    write_table(segment_deck(a), f"{output.rstrip('/')}/deck")
+    written = {}
+    for name, (df, dimension) in deck_reports(a).items():
+        path = f"{output.rstrip('/')}/{name}"
+        write_table(df, path)
+        written[name] = spark.read.schema(df.schema).parquet(path), dimension
+    write_table(_joined(written), f"{output.rstrip('/')}/deck")
     return spark.read.parquet(f"{output.rstrip('/')}/deck")
 
 
@@ -142,7 +149,7 @@ def export_audience(spark: SparkSession, data_dir: str, output: str,
                     segments=pf.AUDIENCE_SEGMENTS) -> DataFrame:
     """Write the decision-maker audience of ``segments`` with one folder per segment."""
     a = Audience(spark, data_dir)
-    write_partitioned(pf.segment_audience_export(a.decision_makers, segments), output, ["segment"])
+    write_partitioned(pf.segment_audience_export(a.roles, segments), output, ["segment"])
     return spark.read.parquet(output)
 
 
@@ -150,7 +157,7 @@ def check_segment_tables(spark: SparkSession, data_dir: str, segments_path: str)
     """Check a written segment table and the stages built on it; raise on any violation."""
     written = spark.read.parquet(segments_path)
     a = Audience(spark, data_dir, segments=written)
-    checks = qa.segment_table_checks(written, a.decision_makers, a.wifi_with_roles, a.connections)
+    checks = qa.segment_table_checks(written, a.decision_makers, a.wifi_with_roles, a.connections, a.hot, a.buckets)
     return qa.assert_checks_pass(checks)
 
 

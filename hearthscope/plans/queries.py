@@ -351,7 +351,7 @@ def input_quality_report(spark, data_dir):
 def segment_table_checks(spark, data_dir):
     """Violations of the laws the reports rely on (all 0 for a correct build)."""
     a = Audience(spark, data_dir)
-    return qa.segment_table_checks(a.segments, a.decision_makers, a.wifi_with_roles, a.connections)
+    return qa.segment_table_checks(a.segments, a.decision_makers, a.wifi_with_roles, a.connections, a.hot, a.buckets)
 
 
 # ------------------------------------------------------------ approximate sizing

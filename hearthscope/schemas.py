@@ -107,15 +107,16 @@ TABLES: dict[str, T.StructType] = {
     "segment_rules": SEGMENT_RULES,
 }
 
-# Columns a job cannot run without; the others of a declared schema are filled with nulls
-# when a source lacks them.
+# Columns that some query reads: a source without one stops the run instead of counting nulls.
+# The others of a declared schema are filled with nulls when a source lacks them.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "households": ("household_id", "household_size", "home_state", "household_members"),
     "ages": ("ifa", "label"),
-    "telco": ("ifa", "month", "status_quintuples"),
+    "telco": ("ifa", "month", "received_at", "device_year_released", "platform", "device_vendor", "device_category",
+              "cel_connections_count", "wifi_connections_count", "status_quintuples"),
     "affluence": ("ifa", "month", "final_score", "final_affluence", "state_only"),
-    "app_usage": ("ifa", "month", "app_l1_name", "brq_count"),
-    "segment_rules": ("rule_id", "segment", "scope", "min_size", "max_size", "bands", "enabled"),
+    "app_usage": ("ifa", "month", "app_l1_name", "brq_count", "received_at"),
+    "segment_rules": ("rule_id", "segment", "scope", "min_size", "max_size", "bands", "precedence", "enabled"),
 }
 
 

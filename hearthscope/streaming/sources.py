@@ -21,6 +21,8 @@ def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger
     ``max_files_per_trigger`` bounds each micro-batch, which bounds the rows any one key can
     bring into a batch.
     """
+    # the declared schema would hide a column that the stored files lack
+    conform(spark.read.parquet(path), TABLES[name], REQUIRED.get(name, ()), name)
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
