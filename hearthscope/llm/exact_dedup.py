@@ -3,8 +3,10 @@
 Every text is cut into blocks of a fixed number of characters. Equal blocks get the same
 integer name, found by grouping the blocks themselves, so two names are equal only if the text
 is. Then adjacent names are paired and the pairs are named in turn, halving their number each
-time, until one name stands for the whole text. A name is the smallest row number among the
-rows that have the block or pair at the same level, which makes it the same on every run.
+time, until one name stands for the whole text. A block's name is the smallest number among its
+occurrences, counted through all places of all rows, so two blocks of one text never share it. A
+pair's name is the smallest row number among the rows that have the pair in the same place. Both
+are the same on every run.
 
 Text crosses the network once, after each task has merged its own equal blocks, so a text with
 very many copies is never gathered in one place. Names travel back by a 64-bit hash of the
@@ -27,23 +29,23 @@ BLOCK_CHARS = 4096
 _RUNS = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
 
-def _named(parts: DataFrame, *key: str) -> DataFrame:
-    """Replace ``key`` by ``name``, the smallest row number that has it."""
-    names = settled(parts.groupBy(*key).agg(F.min(ROW).alias("name")))
+def _named(parts: DataFrame, number: str, *key: str) -> DataFrame:
+    """Replace ``key`` by ``name``, the smallest ``number`` that has it."""
+    names = settled(parts.groupBy(*key).agg(F.min(number).alias("name")))
     return parts.join(names, list(key)).drop(*[k for k in key if k not in ("blocks", "place")])
 
 
 def _block_names(blocks: DataFrame) -> DataFrame:
-    """``_row, place, blocks, name`` for rows with a ``block`` of text."""
-    names = settled(blocks.groupBy("block").agg(F.min(ROW).alias("name"))
+    """``_row, place, blocks, name`` for rows with a ``block`` of text and its ``number``."""
+    names = settled(blocks.groupBy("block").agg(F.min("number").alias("name"))
                     .select(F.xxhash64("block").alias("code"), "name"))
     shared = names.groupBy("code").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("code")
     coded = blocks.withColumn("code", F.xxhash64("block"))
-    plain = coded.drop("block").join(names, "code")
+    plain = coded.drop("block", "number").join(names, "code")
     if shared.isEmpty():
         return plain.drop("code")
     return plain.join(shared, "code", "left_anti").drop("code").unionByName(
-        _named(coded.join(shared, "code", "left_semi").drop("code"), "block"))
+        _named(coded.join(shared, "code", "left_semi").drop("code"), "number", "block").drop("number"))
 
 
 def exact_groups(docs: DataFrame, text: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -52,7 +54,8 @@ def exact_groups(docs: DataFrame, text: str = "text", block_chars: int = BLOCK_C
     cut = F.when(F.length("_text") <= block_chars, F.array("_text")).otherwise(
         F.regexp_extract_all("_text", F.lit(f"(?s).{{1,{block_chars}}}"), F.lit(0)))
     blocks = plain.select(ROW, cut.alias("_cut")).select(ROW, F.size("_cut").alias("blocks"),
-                                                        F.posexplode("_cut").alias("place", "block"))
+                                                        F.posexplode("_cut").alias("place", "block")) \
+        .withColumn("number", F.monotonically_increasing_id())
     names = settled(_block_names(blocks))
     done = names.where("blocks = 1").select(ROW, "blocks", "name")
     longest = names.agg(F.max("blocks")).first()[0] or 0
@@ -61,7 +64,7 @@ def exact_groups(docs: DataFrame, text: str = "text", block_chars: int = BLOCK_C
         pairs = level.groupBy(ROW, "blocks", F.expr("place div 2").alias("place")).agg(
             F.max(F.expr("IF(place % 2 = 0, name, NULL)")).alias("left"),
             F.coalesce(F.max(F.expr("IF(place % 2 = 1, name, NULL)")), F.lit(-1)).alias("right"))
-        level, width = settled(_named(pairs, "blocks", "place", "left", "right")), (width + 1) // 2
+        level, width = settled(_named(pairs, ROW, "blocks", "place", "left", "right")), (width + 1) // 2
     return done.unionByName(level.select(ROW, "blocks", "name"))
 
 

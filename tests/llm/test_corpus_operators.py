@@ -87,6 +87,21 @@ def test_small_blocks_name_long_texts(spark):
     assert {i for i in names if list(names.values()).count(names[i]) > 1} == {0, 3, 5, 6}
 
 
+@pytest.mark.parametrize("same_hash", [False, True])
+def test_texts_made_of_the_same_blocks_differ(spark, monkeypatch, same_hash):
+    if same_hash:
+        monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda _: exact_dedup.F.lit(0).cast("long"))
+    texts = ["abcdef", "ab", "cd", "ef", "cdabef", "efcdab", "abcd", "cdab", "ababcd", "cdab", "cd"]
+    names = {r._row: (r.blocks, r.name) for r in exact_dedup.exact_groups(table(spark, texts), block_chars=2).collect()}
+    assert {(i, j) for i in names for j in names if i < j and names[i] == names[j]} == {(2, 10), (7, 9)}
+
+
+def test_a_long_text_and_its_blocks_all_stay(spark):
+    first, second = "b" * exact_dedup.BLOCK_CHARS, "c" * exact_dedup.BLOCK_CHARS
+    docs = table(spark, [first + second, first, second, second + first, second])
+    assert sorted(r.doc_id for r in exact_dedup.drop_exact_duplicates(docs).collect()) == [0, 1, 2, 3]
+
+
 def test_dropping_copies_keeps_columns_and_one_null_id(spark):
     rows = [(None, "same", "s", "r1", "x", "y"), (None, "same", "s", "r2", "x", "y"), (7, "other", None, "r3", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA).coalesce(1)
