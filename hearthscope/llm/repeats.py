@@ -72,6 +72,15 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
+def close_repeats(runs: np.ndarray, keys: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of equal runs less than a window apart that are the smallest of a window, in pairs."""
+    edge = np.full(reach - 1, ~np.uint64(0))
+    # the largest key among the windows around a run is its own hash if it is the smallest of any
+    smallest = np.flatnonzero(~sliding_min(np.concatenate((edge, ~keys, edge)), reach) == runs)
+    same = (runs[smallest[1:]] == runs[smallest[:-1]]) & (np.diff(smallest) < reach)
+    return smallest[:-1][same], smallest[1:][same]
+
+
 @dataclass(frozen=True)
 class Windows:
     """What a window is: ``length`` consecutive units. ``units`` gives the hashes of every run of
@@ -107,7 +116,11 @@ class Windows:
         inside = start < end[owner]
         start, windows, owner = start[inside], windows[inside], owner[inside]
         state = np.where(windows > self.reach, PATTERN, OPEN)
-        if state.any():  # longer than one run of units can make it: cut it
+        if self.within:  # equal windows of one segment hold its key's run in two places
+            one, other = close_repeats(runs, keys, self.reach)
+            twice = np.searchsorted(other, start + windows + self.reach - 1) > np.searchsorted(one, start)
+            state[twice & (windows > 1)] = PATTERN
+        if (windows > self.reach).any():  # longer than one run of units can make it: cut it
             pieces = -(-windows // self.reach)
             inner = (np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * self.reach
             windows = np.minimum(np.repeat(windows, pieces) - inner, self.reach)

@@ -70,6 +70,17 @@ def test_bytes_match_brute_force(spark, seed):
     assert sum(v[1] for v in got.values()) > 0
 
 
+def test_short_patterns_match_brute_force(spark):
+    r = random.Random(3)
+    prose = lambda: "".join(r.choice("abcdefgh ") for _ in range(r.randint(0, 150)))
+    units = ["a", "-", "=", "ab", "*-", "xyz", "0123456789", "".join(r.choice("jklm") for _ in range(50))]
+    lines = [(unit * 168)[:n] for n in (101, 102, 120, 150, 168) for unit in units]
+    rows = list(enumerate(["a" * 150, *(prose() + line + prose() for line in lines)]))
+    for sample in (rows[:1], rows[1:9], rows[9:17], rows):
+        got = {x[0]: tuple(x[1:]) for x in repeated_bytes_report(frame(spark, sample)).collect()}
+        assert got == brute_bytes(sample)
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_words_match_brute_force(spark, seed):
     rows = list(enumerate(texts(seed)))
