@@ -38,6 +38,8 @@ SPAN = 6
 GAP_DECAY = 0.6
 FEATURE_BITS = 20
 LANDMARKS = 160
+# Toxic words among the landmarks at most, where many different ones are known.
+TOXIC_LANDMARKS = 400
 MAX_TEXTS = 4000
 FIT_WORDS = 8_000
 ROUNDS = 3
@@ -48,6 +50,7 @@ THRESHOLD = 0.3
 SLOPE = 4.0
 _KEPT_WORDS = 400_000
 _SCORED_WORDS = 10_000
+_FITTED_WORDS = 200
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
 _PATTERNS = [((0, *rest), GAP_DECAY ** (rest[-1] - LETTERS + 1)) for rest in combinations(range(1, SPAN), LETTERS - 1)]
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
@@ -141,8 +144,8 @@ def _fit_machine(good: list[bytes], bad: list[bytes], landmarks: list[bytes]) ->
     where[used] = np.arange(len(used))
     points = []
     words = bad + good
-    for at in range(0, len(words), 2000):
-        part = words[at:at + 2000]
+    for at in range(0, len(words), _FITTED_WORDS):
+        part = words[at:at + _FITTED_WORDS]
         owner, feature, weight = subsequences(part)
         known = where[feature] >= 0
         kernel = np.zeros((len(part), len(landmarks)), np.float32)
@@ -193,13 +196,17 @@ def fit_words(texts: list[tuple[set[bytes], int]], seed: int = 5) -> ToxicityMod
             surprise[w] = n * np.log(rate / share) + in_clean[w] * np.log(max(1 - rate, 1e-9) / (1 - share))
     evident = {w for w, s in surprise.items() if s > -np.log(CHANCE)}
     ordinary = sorted(w for w in in_clean if w not in surprise)
+    if not evident:  # many different words, each in few texts: the most telling one of every text
+        evident = {max(known, key=lambda w: (surprise[w], w)) for words in toxic if (known := words & surprise.keys())}
+    ordinary = ordinary or sorted(in_clean)
     if not evident or not ordinary:
         return _constant(False)
     unexplained = [[w for w in words if w in surprise] for words in toxic if not words & evident]
     drawn = [ordinary[i] for i in rng.permutation(len(ordinary))[:FIT_WORDS]]
     bad, good = sorted(evident, key=lambda w: (-surprise[w], w)), drawn
+    known_toxic = max(LANDMARKS // 2, min(len(evident), TOXIC_LANDMARKS))
     for _ in range(ROUNDS):
-        used, weights, bias = _fit_machine(good, bad, bad[:LANDMARKS // 2] + good[-(LANDMARKS // 2):])
+        used, weights, bias = _fit_machine(good, bad, bad[:known_toxic] + good[-(LANDMARKS // 2):])
         table = np.zeros(1 << FEATURE_BITS, np.float32)
         table[used] = weights
         rare = sorted({w for bag in unexplained for w in bag})

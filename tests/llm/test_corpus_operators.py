@@ -278,6 +278,29 @@ def test_insults_with_inserted_characters_are_found(spark):
     assert [rows[i].predicted for i in range(600, 605)] == [1, 1, 0, 0, 0]
 
 
+def made_up_lessons(insults, toxic, clean, seed=7):
+    """Texts of made-up words, of which the toxic ones hold one of ``insults`` in turn."""
+    r = random.Random(seed)
+    word = lambda: "".join(r.choice(("the", "an", "or", "is", "ti", "on", "er", "ed")) for _ in range(r.randint(1, 4)))
+    plain = [word() for _ in range(900)]
+    lessons = [({w.encode() for w in r.sample(plain, 30)} | {insults[i % len(insults)].encode()}, 1) for i in range(toxic)]
+    return lessons + [({w.encode() for w in r.sample(plain, 30)}, 0) for _ in range(clean)], " ".join(plain[:30])
+
+
+def predicted(model, text):
+    words = list(toxicity.words_of(text))
+    return bool(model.score(toxicity.word_margins(words, model.table(), model.bias)).max() >= toxicity.THRESHOLD)
+
+
+def test_many_rare_insults_are_learnt():
+    r = random.Random(3)
+    insults = ["".join(r.choice("bcfgjkmpquvwxyz") for _ in range(8)) for _ in range(60)]  # stand-ins for insults
+    lessons, plain = made_up_lessons(insults, 480, 480)
+    model = toxicity.fit_words(lessons)
+    assert sum(predicted(model, f"{plain} {w}") for w in insults) >= 0.95 * len(insults)
+    assert not predicted(model, plain)
+
+
 def test_toxicity_without_lessons(spark):
     docs = table(spark, ["some text", None])
     none = spark.createDataFrame([], "doc_id long, toxic int")
