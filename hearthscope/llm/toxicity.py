@@ -1,9 +1,11 @@
 """Toxicity: a string-kernel support vector machine over words.
 
 Labels mark whole documents, yet a few words make a document toxic. The kernel compares two
-words by the four-letter subsequences they share, allowing gaps, with less weight the wider the
-gaps. An insult with inserted characters, another ending or a swapped letter therefore stays
-close to the insults seen in training.
+words by the subsequences of four signs they share, allowing gaps, with less weight the wider the
+gaps. The ends of a word count as signs, so words of two and three letters have subsequences too.
+An insult with inserted characters, another ending or a swapped letter therefore stays close to
+the insults seen in training. Letters spelt one by one are joined first, and invisible characters
+and one character put between all letters are taken out.
 
 Training alternates between choosing, in every toxic text, the word that best explains its
 label, and fitting a linear support vector machine that separates those words from the words
@@ -21,6 +23,7 @@ ignored; repeated rows score alike; if the labels have only one class, every sco
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -34,7 +37,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LETTERS = 4
-SPAN = 6
+# Room for two characters between every two letters.
+SPAN = 10
+# Fewer letters make no subsequence, even with the ends of the word.
+SHORTEST = 2
 GAP_DECAY = 0.6
 FEATURE_BITS = 20
 LANDMARKS = 160
@@ -49,16 +55,32 @@ THRESHOLD = 0.3
 # How fast the score rises with the margin.
 SLOPE = 4.0
 _KEPT_WORDS = 400_000
-_SCORED_WORDS = 10_000
+_SCORED_WORDS = 1000
 _FITTED_WORDS = 200
 _PUNCTUATION = bytes(c for c in range(33, 127) if not chr(c).isalnum())
-_PATTERNS = [((0, *rest), GAP_DECAY ** (rest[-1] - LETTERS + 1)) for rest in combinations(range(1, SPAN), LETTERS - 1)]
+# Soft hyphens, combining marks, dots and everything in general punctuation that is no space.
+_HIDDEN = re.compile("[\u00AD\u00B7\u0300-\u036F\u180E\u200B-\u2027\u202A-\u202E\u2030-\u205E\u2060-\u206F\uFE00-\uFE0F\uFEFF]+")
+_LETTER = rb"(?:[^\s\x80-\xFF]|[\xC2-\xF4][\x80-\xBF]+)"
+_SPELT = re.compile(rb"(?<!\S)" + _LETTER + rb"(?:\s+" + _LETTER + rb"(?!\S)){2,}")
 _MIX = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D, 0x27D4EB2F], np.uint32)
 
 
 def words_of(text: str | None) -> set[bytes]:
-    """The distinct words of a text, lower-cased and without punctuation inside or around them."""
-    return set((text or "").lower().encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION).split())
+    """The distinct words of a text, lower-cased and without punctuation inside or around them.
+    Three or more single letters in a row are one word.
+    """
+    text = (text or "").lower()
+    if not text.isascii():
+        text = _HIDDEN.sub("", text)
+    plain = text.encode("utf-8", "surrogatepass").translate(None, _PUNCTUATION)
+    return set(_SPELT.sub(lambda run: b"".join(run[0].split()), plain).split())
+
+
+def _signs(word: bytes) -> bytes:
+    """A word between marks for its ends, without a character that stands between all its letters."""
+    if len(word) > 4 and len(word) % 2 and word[1::2] == word[1:2] * (len(word) // 2):
+        word = word[::2]
+    return b"\x02" + word + b"\x03"
 
 
 def _without_copies(texts: list[tuple[set[bytes], int]]) -> list[tuple[set[bytes], int]]:
@@ -77,25 +99,41 @@ def _without_copies(texts: list[tuple[set[bytes], int]]) -> list[tuple[set[bytes
     return kept
 
 
+def _each_pattern(words: list[bytes]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray, float]]]:
+    """The word number of every sign, and for each pattern of gaps the signs where it begins, their
+    features and its weight.
+    """
+    words = [_signs(w) for w in words]
+    sizes = np.fromiter(map(len, words), np.int64, len(words))
+    letters = np.frombuffer(b"".join(words), np.uint8).astype(np.uint32) + np.uint32(1)
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
+
+    def mixed(code: np.ndarray | np.uint32, letter: np.ndarray, place: int) -> np.ndarray:
+        code = (code ^ letter) * _MIX[place]
+        code ^= code >> np.uint32(15)
+        return code
+
+    def patterns() -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        for last in range(LETTERS - 1, SPAN):
+            at = np.flatnonzero(left > last)
+            near = [letters[at + k] for k in range(last + 1)]
+            one = mixed(np.uint32(0), near[0], 0)
+            for second in range(1, last - 1):
+                two = mixed(one, near[second], 1)
+                for third in range(second + 1, last):
+                    code = mixed(mixed(two, near[third], 2), near[last], 3)
+                    yield at, code >> np.uint32(32 - FEATURE_BITS), GAP_DECAY ** (last - LETTERS + 1)
+
+    return np.repeat(np.arange(len(words)), sizes), patterns()
+
+
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For all words together: word number, feature and weight of every subsequence. The weights
     of one word have length 1 if none of its subsequences repeats.
     """
-    sizes = np.fromiter(map(len, words), np.int64, len(words))
-    letters = np.frombuffer(b"".join(words), np.uint8).astype(np.uint32)
-    owner = np.repeat(np.arange(len(words)), sizes)
-    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(letters))
-    owners, features, weights = [], [], []
-    for places, weight in _PATTERNS:
-        at = np.flatnonzero(left > places[-1])
-        code = np.zeros(len(at), np.uint32)
-        for place, mix in zip(places, _MIX, strict=True):
-            code = (code ^ (letters[at + place] + np.uint32(1))) * mix
-            code ^= code >> np.uint32(15)
-        owners.append(owner[at])
-        features.append(code >> np.uint32(32 - FEATURE_BITS))
-        weights.append(np.full(len(at), weight, np.float32))
-    owner, feature, weight = map(np.concatenate, (owners, features, weights))
+    owner, patterns = _each_pattern(words)
+    parts = [(owner[at], feature, np.full(len(at), weight, np.float32)) for at, feature, weight in patterns]
+    owner, feature, weight = map(np.concatenate, zip(*parts, strict=True))
     norm = np.sqrt(np.bincount(owner, weight * weight, len(words)))
     return owner, feature.astype(np.int64), weight / np.maximum(norm, 1e-9)[owner]
 
@@ -126,8 +164,13 @@ def word_margins(words: list[bytes], table: np.ndarray, bias: float) -> np.ndarr
     margins = np.full(len(words), bias)
     for at in range(0, len(words), _SCORED_WORDS):
         part = words[at:at + _SCORED_WORDS]
-        owner, feature, weight = subsequences(part)
-        margins[at:at + len(part)] += np.bincount(owner, table[feature] * weight, len(part))
+        owner, patterns = _each_pattern(part)
+        total, square = np.zeros((2, len(owner)))
+        for begin, feature, weight in patterns:
+            total[begin] += table[feature] * weight
+            square[begin] += weight * weight
+        norm = np.sqrt(np.bincount(owner, square, len(part)))
+        margins[at:at + len(part)] += np.bincount(owner, total, len(part)) / np.maximum(norm, 1e-9)
     return margins
 
 
@@ -185,8 +228,8 @@ def fit_words(texts: list[tuple[set[bytes], int]], seed: int = 5) -> ToxicityMod
     if not toxic or not clean:
         return _constant(bool(toxic))
     rng = np.random.default_rng(seed)
-    in_clean = Counter(w for words in clean for w in words if len(w) >= LETTERS)
-    in_toxic = Counter(w for words in toxic for w in words if len(w) >= LETTERS)
+    in_clean = Counter(w for words in clean for w in words if len(w) >= SHORTEST)
+    in_toxic = Counter(w for words in toxic for w in words if len(w) >= SHORTEST)
     share = len(toxic) / len(distinct)
     # A word is evidence if most texts with it are toxic, which chance alone would not explain.
     surprise = {}

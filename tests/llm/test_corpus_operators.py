@@ -301,6 +301,16 @@ def test_many_rare_insults_are_learnt():
     assert not predicted(model, plain)
 
 
+@pytest.mark.parametrize("hidden", [
+    "g r u m b o l t", "G. r. u. m. b. o. l. t.", "gxrxuxmxbxoxlxt", "gru\u200bmb\u200bolt", "g\u2022r\u2022u\u2022m\u2022b\u2022o\u2022l\u2022t",
+    "zuq", "z u q", "z\u200bu\u200bq"])
+def test_hidden_and_short_insults_are_found(hidden):
+    lessons, plain = made_up_lessons(["grumbolt", "zuq"], 120, 480)  # stand-ins for insults
+    model = toxicity.fit_words(lessons)
+    assert predicted(model, f"{plain} {hidden}")
+    assert not predicted(model, plain)
+
+
 def test_toxicity_without_lessons(spark):
     docs = table(spark, ["some text", None])
     none = spark.createDataFrame([], "doc_id long, toxic int")
