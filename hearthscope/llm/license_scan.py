@@ -1,13 +1,14 @@
 """License scan: ordered signature rules over the words of every text.
 
 A text is reduced to its words (ASCII letters lower-cased, everything but letters, digits and
-non-ASCII characters taken as a break). Texts without any licensing word stop there. On the
+non-ASCII characters taken as a break). Texts without the words that some rule needs stop there. On the
 others, each rule whose keyword occurs runs its regular expression, and every match becomes an
 interval of words. Where intervals overlap, one that lies inside an interval of the same or a
 higher priority is suppressed, so "apache license version 2" is not also reported as a bare
 mention of apache. Pinned rules are always reported.
 
-Rules are the product of hand-written license names and hand-written ways to invoke a license.
+Rules are the product of hand-written license names and hand-written ways to invoke a license,
+and characteristic sentences of the common license texts, which often do not name themselves.
 Everything is built from SQL functions and runs in one pass without a shuffle.
 
 Defined results: a null or empty text has no words and no detections; repeated rows are
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 # License label, keyword that any mention contains, its name, and its identifier in SPDX tags
 # (both are regular expressions over space-separated words). Specific names come first.
 LICENSES = (
-    ("mit", "mit", r"(?:mit|expat)", r"mit"),
+    ("mit", "mit", r"mit", r"mit"),
+    ("mit", "expat", r"expat", None),
     ("apache-2", "apache", r"apache(?: software)?(?: license)?(?: version)? 2(?: 0)?", r"apache 2 0"),
     ("apache-1.1", "apache", r"apache(?: software)?(?: license)?(?: version)? 1 1", r"apache 1 1"),
     ("apache", "apache", r"apache(?: software)?", r"apache"),
@@ -105,8 +107,31 @@ FORMS = (
 )
 # Phrases that a scan always reports, wherever their words stand in a row.
 PINNED_PHRASES = (("under the mit license", "mit"), ("apache license version 2", "apache-2"), ("cc by nc", "cc-by-nc"))
-# Every form and pinned phrase contains one of these; a text without them has no license notice.
-GATE = ("licen", "cc by nc")
+# Every form contains this.
+FORM_GATE = "licen"
+# Sentences that tell a license by its own text: label, keyword that the sentence contains, pattern.
+SENTENCES = (
+    ("mit", "obtaining a copy of this software", r"permission is hereby granted free of charge to any person obtaining a copy of this software"
+        r"(?: and associated documentation(?: files)?)?"),
+    ("boost", "person or organization obtaining", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("ofl", "copy of the font software", r"permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "with or without fee is hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose "
+        r"with or without fee is hereby granted provided that"),
+    ("bsd", "with or without fee is hereby granted", r"permission to use copy modify and(?: or)? distribute this software for any purpose "
+        r"with or without fee is hereby granted(?! provided)"),
+    ("postgresql", "without a written agreement", r"for any purpose without fee and without a written agreement is hereby granted"),
+    ("bsd", "source and binary forms", r"redistributions? and use in source and binary forms(?: with or without modification)?(?: are permitted)?"),
+    ("bsd-3-clause", "endorse or promote products", r"neither the names? of (?:\S+ ){1,20}?may be used to endorse or promote products"),
+    ("bsd-4-clause", "all advertising materials", r"all advertising materials mentioning features or use of this software must display"),
+    ("apache-2", "conditions for use reproduction", r"terms and conditions for use reproduction and distribution"),
+    ("zlib", "altered source versions", r"altered source versions must be plainly marked as such"),
+    ("artistic", "a package may be copied", r"state the conditions under which a package may be copied"),
+    ("wtfpl", "do what the fuck you want", r"you just do what the fuck you want to"),
+    ("unlicense", "free and unencumbered", r"free and unencumbered software released into the public domain"),
+    ("cc0", "associated a work with this deed", r"associated a work with this deed has dedicated the work to the public domain"),
+    ("public-domain", "the public domain", r"(?:released|dedicated|placed|put|donated|contributed|committed) (?:\S+ ){0,4}?(?:in|into|to) the public domain"),
+    ("public-domain", "the public domain", r"this (?:\S+ ){1,3}?is (?:\S+ )?in the public domain"),
+)
 # Confidence of a detection by priority.
 CONFIDENCE = (1.0, 0.9, 0.7, 0.5)
 
@@ -116,20 +141,26 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 @dataclass(frozen=True)
 class Rule:
-    """A signature: ``pattern`` runs only where ``keyword`` occurs; a lower ``priority`` wins."""
+    """A signature: ``pattern`` runs only where ``keyword`` occurs; a lower ``priority`` wins.
+
+    ``gate`` is a string that every match needs too, shared by many rules; the keyword by default.
+    """
 
     label: str
     keyword: str
     pattern: str
     priority: int
     pinned: bool = False
+    gate: str | None = None
 
 
 def default_rules() -> list[Rule]:
-    """Every license name in every form, and the pinned phrases."""
+    """Every license name in every form, the pinned phrases and the sentences of license texts."""
     pinned = [Rule(label, phrase, phrase, 0, True) for phrase, label in PINNED_PHRASES]
-    return pinned + [Rule(label, " spdx" if "{tag}" in form else f" {keyword}", form.format(name=name, tag=tag), priority)
-                     for priority, form in FORMS for label, keyword, name, tag in LICENSES if tag or "{tag}" not in form]
+    sentences = [Rule(label, keyword, pattern, 1) for label, keyword, pattern in SENTENCES]
+    return pinned + sentences + [
+        Rule(label, " spdx" if "{tag}" in form else f" {keyword}", form.format(name=name, tag=tag), priority, gate=FORM_GATE)
+        for priority, form in FORMS for label, keyword, name, tag in LICENSES if tag or "{tag}" not in form]
 
 
 def _text(value: str) -> str:
@@ -143,6 +174,13 @@ def _rules_sql(rules: list[Rule]) -> str:
     return f"array({', '.join(rows)})"
 
 
+def _gate_sql(rules: list[Rule]) -> str:
+    """Whether any rule can match; a gate that contains another one is not needed."""
+    gates = {r.gate or r.keyword for r in rules}
+    needed = sorted(g for g in gates if not any(o != g and o in g for o in gates))
+    return " OR ".join(f"contains(_words, {_text(g)})" for g in needed) or "false"
+
+
 def _spaces(text: str) -> str:
     return f"(length({text}) - length(replace({text}, ' ', '')))"
 
@@ -180,9 +218,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     rules = default_rules() if rules is None else rules
     cleaned = F.translate(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BREAKS, " "), _UPPER, _LOWER)
     words = docs.withColumn("_words", F.concat(F.lit(" "), F.trim(cleaned), F.lit(" ")))
-    gate = " OR ".join(f"_words RLIKE {_text(k)}" for k in GATE)
     none = f"cast(array() as array<{_SPAN}>)"
-    found = words.withColumn("_found", F.expr(f"CASE WHEN {gate} THEN {_MATCHES.format(rules=_rules_sql(rules))} ELSE {none} END"))
+    found = words.withColumn("_found", F.expr(f"CASE WHEN {_gate_sql(rules)} THEN {_MATCHES.format(rules=_rules_sql(rules))} ELSE {none} END"))
     return found.withColumns({
         "n_words": F.expr(f"CAST(IF(_words = '  ', 0, {_spaces('_words')} - 1) AS BIGINT)"),
         "detections": F.expr(f"IF(size(_found) = 0, {none}, {_UNCOVERED})"),

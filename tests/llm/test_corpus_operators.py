@@ -60,6 +60,15 @@ def test_license_phrases_match_brute_force(spark):
     ("Released under the Apache License, Version 2.0", "apache-2"),
     ("licensed under CC BY-NC-SA 4.0", "cc-by-nc,cc-by-nc-sa"),
     ("you need a driving license", ""),
+    ("Covered under the Expat license.", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("Neither the name of the author nor the names of its contributors may be used to endorse or promote products", "bsd-3-clause"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated files", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+     "granted, provided that the above copyright notice appears", "isc"),
+    ("This code is released into the public domain.", "public-domain"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("a library of source code in the public square", ""),
 ])
 def test_covered_mentions_are_suppressed(spark, text, labels):
     assert license_scan.license_report(table(spark, [text])).first().labels == labels
