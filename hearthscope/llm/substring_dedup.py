@@ -1,8 +1,8 @@
-"""Repeated passages of words, found by seeding on winnowed anchors and extending.
+"""Repeated passages of words, found by comparing windows that share a winnowed anchor.
 
 The anchor of a window of words is the smallest hash among its short runs of words. Documents
-meet where they share an anchor; from there a match is extended both ways to whole windows, and
-neighbouring matched windows join into maximal repeats, none shorter than a window. A word is
+meet where they share an anchor; there the windows are compared by hashes of all their words, and
+neighbouring repeated windows join into maximal repeats, none shorter than a window. A word is
 removed if it lies in a repeat that also starts in a document with a smaller id.
 
 Defined results: a null text has no words; repeats inside one document stay; of rows with equal
