@@ -19,7 +19,8 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from collections.abc import Iterable, Iterator
+import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 SEQUENCE_TOKENS = 1024
 STRETCH_TOKENS = 1 << 22
@@ -34,6 +36,13 @@ STRETCH_TOKENS = 1 << 22
 QUADRATIC = 1 / 1024
 CLOSING_ID = 0
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# The same vocabulary with its special tokens, for the texts that the ranks can't take.
+TOKENIZER_FILE = "byte_bpe_50k.json"
+# Its one special token, which counts as such where a text holds it.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
+# The split pattern looks back over a run of white space, for which longer ones leave no room.
+LONGEST_BLANK = 100_000
+_BLANKS = re.compile(r"\s{64,}")
 # How this vocabulary's tokeniser splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -47,7 +56,25 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     """A byte-pair encoding from a file of tokens in base 64 and their ranks, which are the ids."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
+
+
+def token_encoder(ranks: str) -> Callable[[str], np.ndarray]:
+    """Token ids of a text, as the tokenizers library gives them for this vocabulary.
+
+    The ranks do it several times as fast; texts with a very long run of white space go to the
+    tokenizers library itself, whose file lies beside the ranks.
+    """
+    encoding, whole = load_encoding(ranks), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal whole
+        if len(text) >= LONGEST_BLANK and any(m.end() - m.start() >= LONGEST_BLANK for m in _BLANKS.finditer(text)):
+            whole = whole or Tokenizer.from_file(os.path.join(os.path.dirname(ranks), TOKENIZER_FILE))
+            return np.array(whole.encode(text, add_special_tokens=False).ids, np.uint32)
+        return encoding.encode_to_numpy(text, allowed_special="all")
+
+    return encode
 
 
 def pack(lengths: list[int], capacity: int = SEQUENCE_TOKENS, quadratic: float = QUADRATIC) -> Iterator[tuple[int, int, int, int, int]]:
@@ -69,12 +96,12 @@ def padded_length(tokens: int, capacity: int = SEQUENCE_TOKENS) -> int:
     return tokens if tokens & (tokens - 1) == 0 else capacity
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], encoding: tiktoken.Encoding, most: int) -> Iterator[tuple[list, list]]:
+def _stretches(batches: Iterable[pa.RecordBatch], encode: Callable[[str], np.ndarray], most: int) -> Iterator[tuple[list, list]]:
     """Document ids and their token ids, for about ``most`` tokens at a time."""
     ids, docs, held = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-            tokens = np.append(encoding.encode_to_numpy(text.as_py() or ""), np.uint32(CLOSING_ID)).astype("<u4", copy=False)
+            tokens = np.append(encode(text.as_py() or ""), np.uint32(CLOSING_ID)).astype("<u4", copy=False)
             ids.append(doc_id)
             docs.append(tokens)
             held += len(tokens)
@@ -97,8 +124,8 @@ def pack_documents(docs: DataFrame, ranks: str | None = None, doc_id: str = "doc
                            *(T.StructField(n, T.LongType()) for n in names[1:-1]), T.StructField("ids", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, first = load_encoding(path), TaskContext.get().partitionId() << 33
-        for ids, tokens in _stretches(batches, encoding, stretch_tokens):
+        encode, first = token_encoder(path), TaskContext.get().partitionId() << 33
+        for ids, tokens in _stretches(batches, encode, stretch_tokens):
             lengths = [len(t) for t in tokens]
             pieces = np.array(list(pack(lengths, capacity)), np.int64).reshape(-1, 5)
             doc, start, size, sequence, offset = pieces.T

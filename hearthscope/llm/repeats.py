@@ -135,8 +135,10 @@ class Windows:
 def settle(rows: np.ndarray, windows: Windows) -> np.ndarray:
     """Decide what is known among segments that met: sets their state and returns them in order.
 
-    ``rows`` has the columns of a segment.
+    ``rows`` has the columns of a segment; texts too short for a window give none.
     """
+    if not len(rows):
+        return rows
     order = np.lexsort((rows[:, 4], rows[:, 3], rows[:, 2], rows[:, 1], rows[:, 0]))
     rows = rows[order]
     new_key = np.concatenate(([True], rows[1:, 0] != rows[:-1, 0]))

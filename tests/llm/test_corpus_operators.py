@@ -209,8 +209,7 @@ def test_pieces_rebuild_the_tokens(spark):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    texts = [*odd_texts(), "a  b\n\n c  ", "<|endoftext|> don't 12½", "　wide space  "]
+    texts = [*odd_texts(), "a  b\n\n c  ", "a<|endoftext|>b don't 12½", "　wide space  ", " " * 1_000_000 + "a", "b" + "\n" * 1_000_000 + "c"]
     expected = {i: [*reference.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     pieces = packing.pack_documents(table(spark, texts), stretch_tokens=4000).collect()
     tokens, fill = defaultdict(list), defaultdict(list)

@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from hearthscope.llm import repeats
 from hearthscope.llm.substring_dedup import drop_repeated_words, repeated_words_report
 from hearthscope.llm.suffix_dedup import repeated_bytes_report, suffix_order
 
@@ -102,6 +103,21 @@ def test_empty_table(spark):
     assert repeated_bytes_report(df).collect() == []
 
 
+def test_texts_shorter_than_a_window(spark):
+    short = [(i, t) for i, t in enumerate(["few words", "", None, "few words"])]
+    assert {r[0]: tuple(r[1:]) for r in repeated_bytes_report(frame(spark, short)).collect()} == brute_bytes(short)
+    assert {r[0]: tuple(r[1:]) for r in repeated_words_report(frame(spark, short)).collect()} == brute_words(short)
+
+
+def test_short_text_after_a_full_portion(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_SETTLED_BYTES", 1)  # a portion is a single hashed lot
+    monkeypatch.setattr(repeats, "_HASHED_BYTES", 1)
+    rows = [(0, " ".join(f"w{i}" for i in range(90))), (1, "short"), (2, " ".join(f"w{i}" for i in range(90))), (3, "short")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert {r[0]: tuple(r[1:]) for r in repeated_bytes_report(df).collect()} == brute_bytes(rows)
+    assert {r[0]: tuple(r[1:]) for r in repeated_words_report(df).collect()} == brute_words(rows)
+
+
 def test_suffix_order_is_sorted():
     r = np.random.default_rng(0)
     text = r.integers(97, 100, 3000).astype(np.uint8)
