@@ -1,8 +1,10 @@
 """Cross-segment analyses: overlap between segments, shared devices, state and release-year
-breakdowns, monthly carrier reach, app affinity and a one-row-per-segment scorecard."""
+breakdowns, monthly carrier reach, app affinity, a one-row-per-segment scorecard, and how segments
+depend on the age column, on the spelling of device ids and on missing home states."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,8 +22,18 @@ from hearthscope.operators.reports import (
     segment_list,
     top_per_segment,
 )
-from hearthscope.operators.skew import salted_join
-from hearthscope.operators.segmentation import SEGMENTS
+from hearthscope.operators.segmentation import (
+    DEFAULT_RULES,
+    LABEL,
+    PREDICTION,
+    SEGMENTS,
+    SegmentRule,
+    age_band,
+    bands_of,
+    validate_rules,
+    with_segment_names,
+)
+from hearthscope.operators.skew import SkewSettings, hot_keys, salted_join
 
 
 def _segment_bit(segment: Column) -> Column:
@@ -155,20 +167,6 @@ def segment_scorecard(wifi_rows: DataFrame, dm_rows: DataFrame, dual_sim: DataFr
                       "no_wifi_households", "dual_sim_households", "decision_maker_households")
 
 
-__all__ = [
-    "carrier_reach_by_month",
-    "device_release_cohorts",
-    "home_isp_households",
-    "segment_app_trend",
-    "per_segment",
-    "segment_app_affinity",
-    "segment_overlap",
-    "segment_scorecard",
-    "shared_devices",
-    "state_segment_counts",
-]
-
-
 def home_isp_households(segments: DataFrame, connections: DataFrame, k: int = 20, hot: DataFrame | None = None,
                         buckets: int = 1) -> DataFrame:
     """Distinct households per segment and home internet provider (the carrier of a ``WIFI``
@@ -185,3 +183,93 @@ def segment_app_trend(segments: DataFrame, apps: DataFrame) -> DataFrame:
     per_device = apps.groupBy("ifa", "month", "app_l1_name").agg(F.sum("brq_count").alias("brq"))
     joined = segment_device_rows(segments).join(per_device, "ifa")
     return joined.groupBy("segment", "month", "app_l1_name").agg(F.sum(F.col("n") * F.col("brq")).alias("sum_brq"))
+
+
+def age_column_impact(members: DataFrame, ages: DataFrame, rules: Iterable[SegmentRule] = DEFAULT_RULES,
+                      skew: SkewSettings | None = None) -> DataFrame:
+    """Households and devices of each segment when bands are read from the label column, when they
+    are read from the prediction column, and those that are in the segment either way.
+
+    Both segmentations are made in one pass: a device's bands under either column reach its member
+    rows in one join, and both sets of household rules share one window.
+    """
+    rules = validate_rules(rules)
+    wanted = bands_of(rules)
+    bands = ages.where(F.col("ifa").isNotNull()).groupBy("ifa").agg(*[
+        F.collect_set(F.when(age_band(c).isin(wanted), age_band(c))).alias(f"{c}_bands") for c in (LABEL, PREDICTION)])
+    hot = hot_keys(members, "ifa", skew.min_rows, skew.max_keys, skew.sample) if skew else None
+    rows = salted_join(members.select("household_id", "household_size", "ifa"), bands, "ifa", "left", hot,
+                       skew.buckets if skew else 1)
+    for c in (LABEL, PREDICTION):
+        rows = with_segment_names(rows, rules, f"{c}_bands", f"{c}_segments")
+    # a household may owe its segment to one device under one column and to another under the other,
+    # so both flags are gathered per household (and per device) before they are compared
+    member_of = F.expr("explode(array_union(label_segments, prediction_segments))")
+    tagged = rows.select("household_id", "ifa", "label_segments", "prediction_segments", member_of.alias("segment"))
+    keyed = tagged.select("segment", *[F.array_contains(f"{c}_segments", F.col("segment")).alias(c) for c in (LABEL, PREDICTION)],
+                          F.expr("inline(array(named_struct('kind', 'households', 'id', household_id), "
+                                 "named_struct('kind', 'devices', 'id', ifa)))"))
+    per_key = keyed.where(F.col("id").isNotNull()).groupBy("segment", "kind", "id").agg(
+        F.bool_or(LABEL).alias(LABEL), F.bool_or(PREDICTION).alias(PREDICTION))
+    ways = {LABEL: F.col(LABEL), PREDICTION: F.col(PREDICTION), "common": F.col(LABEL) & F.col(PREDICTION)}
+    counts = per_key.groupBy("segment").agg(*[
+        F.count_if((F.col("kind") == kind) & way).alias(f"{name}_{kind}") for kind in ("households", "devices")
+        for name, way in ways.items()])
+    return per_segment(members, counts, dict.fromkeys(counts.columns[1:], 0))
+
+
+def feed_coverage(segments: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Per segment and feed: its devices, those whose id occurs in the feed as it is written, and
+    those that occur once surrounding spaces and letter case are ignored on both sides.
+
+    Every id becomes one row with bits for its segments and for the feeds that hold it, so feeds
+    are reduced before they meet; spellings of one id then share the feed bits in a window.
+    """
+    ids = segments.select("ifa", _segment_bit(F.col("segment")).alias("segments"), F.lit(0).alias("feeds"))
+    for i, feed in enumerate(feeds.values()):
+        ids = ids.unionByName(feed.select("ifa", F.lit(0).alias("segments"), F.lit(1 << i).alias("feeds")))
+    per_id = ids.where(F.col("ifa").isNotNull()).groupBy("ifa").agg(
+        F.bit_or("segments").alias("segments"), F.bit_or("feeds").alias("found"))
+    spellings = Window.partitionBy(F.lower(F.trim("ifa")))
+    masks = per_id.withColumn("folded", F.bit_or("found").over(spellings)).where(F.col("segments") != 0) \
+        .groupBy("segments", "found", "folded").agg(F.count(F.lit(1)).alias("n"))
+
+    def share(mask: str, entry: Column) -> Column:
+        return F.sum(F.when(F.col(mask).bitwiseAND(entry) != 0, F.col("n")).otherwise(0))
+
+    every = segments.sparkSession.createDataFrame(
+        [(s, f, 1 << i, 1 << j) for i, s in enumerate(SEGMENTS) for j, f in enumerate(feeds)],
+        "segment string, feed string, segment_bit int, feed_bit int")
+    # one row per combination of masks, at most 2^7 x 2^4 x 2^4 of them, each with its feeds spelt out
+    pairs = masks.withColumn("feed_bit", F.explode(F.array(*[F.lit(1 << j) for j in range(len(feeds))]))) \
+        .withColumn("segment_bit", F.explode(F.array(*[F.lit(1 << i) for i in range(len(SEGMENTS))]))) \
+        .where(F.col("segments").bitwiseAND(F.col("segment_bit")) != 0)
+    counts = pairs.groupBy("segment_bit", "feed_bit").agg(
+        F.sum("n").alias("devices"), share("found", F.col("feed_bit")).alias("found_devices"),
+        share("folded", F.col("feed_bit")).alias("folded_devices"))
+    out = every.join(F.broadcast(counts), ["segment_bit", "feed_bit"], "left").fillna(0)
+    return out.select("segment", "feed", "devices", "found_devices", "folded_devices")
+
+
+def inferred_home_states(households: DataFrame, latest: DataFrame, hot: DataFrame | None = None,
+                         buckets: int = 1) -> DataFrame:
+    """The state that most members' newest affluence records name, for households of eligible size
+    that state none themselves in any version.
+
+    Each distinct device has one vote; ties go to the first state by name. Households whose
+    members have no known state get a null state and no votes.
+    """
+    eligible = households.where(F.col("household_id").isNotNull() & F.col("household_size").between(1, 9)
+                                & (F.size("household_members") > 0))
+    stated = F.max(fold_state("home_state").isNotNull()).over(Window.partitionBy("household_id"))
+    unknown = eligible.withColumn("_stated", stated).where(~F.col("_stated"))
+    members = unknown.select("household_id", F.explode("household_members").alias("ifa")).distinct()
+    states = latest.select("ifa", fold_state("state_only").alias("state")).where(F.col("state").isNotNull())
+    votes = salted_join(members, states, "ifa", "left", hot, buckets) \
+        .groupBy("household_id", "state").agg(F.count(F.lit(1)).alias("votes"))
+    known = F.col("state").isNotNull()
+    first = F.min(F.when(known, F.struct((-F.col("votes")).alias("order"), "state", "votes")))
+    return votes.groupBy("household_id").agg(
+        first.alias("first"), F.coalesce(F.sum(F.when(known, F.col("votes"))), F.lit(0)).alias("voters")
+    ).select("household_id", F.col("first.state").alias("inferred_state"),
+             F.coalesce("first.votes", F.lit(0)).alias("votes"), "voters")

@@ -18,10 +18,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthscope.functions.columns import sql_string
+from hearthscope.functions.columns import AGE_BANDS, sql_string
 from hearthscope.operators.skew import SkewSettings, hot_keys, salted_join
 
 SEGMENT_COLUMNS = ("home_state", "household_id", "household_members", "household_size", "ifa", "segment")
@@ -70,6 +70,9 @@ DEFAULT_RULES = (
     SegmentRule(7, "singles", MEMBER_SCOPE, 1, 1, ("18-24",)),
 )
 
+# Columns of the age feed that hold a band: its label, or the class index that its model predicted.
+LABEL, PREDICTION = "label", "prediction"
+
 # A rules table is configuration; more rows than this is treated as a mistake.
 MAX_RULES = 1_000
 
@@ -121,15 +124,30 @@ def eligible_members(households: DataFrame, min_size: int = 1, max_size: int = 9
     )
 
 
-def device_bands(ages: DataFrame, bands: Sequence[str]) -> DataFrame:
+def age_band(column: str = LABEL) -> Column:
+    """The age band that a row of the age feed states in ``column``.
+
+    ``label`` holds the band itself; ``prediction`` the place of the band among
+    :data:`~hearthscope.functions.columns.AGE_BANDS`, where any other number gives no band.
+    """
+    if column == LABEL:
+        return F.col(LABEL)
+    if column == PREDICTION:
+        classes = " ".join(f"WHEN {i} THEN {sql_string(band)}" for i, band in enumerate(AGE_BANDS))
+        return F.expr(f"CASE {PREDICTION} {classes} END")
+    raise ValueError(f"no age bands in column {column!r}")
+
+
+def device_bands(ages: DataFrame, bands: Sequence[str], column: str = LABEL) -> DataFrame:
     """The set of qualifying band labels of each device (exact text), one row per ``ifa``.
 
     Only labels in ``bands`` are kept, so each set holds at most ``len(bands)`` values.
     """
     return (
-        ages.where(F.col("ifa").isNotNull() & F.col("label").isin(list(bands)))
+        ages.select("ifa", age_band(column).alias("band"))
+        .where(F.col("ifa").isNotNull() & F.col("band").isin(list(bands)))
         .groupBy("ifa")
-        .agg(F.collect_set("label").alias("bands"))
+        .agg(F.collect_set("band").alias("bands"))
     )
 
 
@@ -137,27 +155,15 @@ def _household_priority(r: SegmentRule) -> tuple:
     return (r.precedence is None, r.precedence if r.precedence is not None else 0, r.rule_id)
 
 
-def segment_members(members: DataFrame, ages: DataFrame, rules: Iterable[SegmentRule] = DEFAULT_RULES,
-                    skew: SkewSettings | None = None) -> DataFrame:
-    """Assign eligible member rows to segments; returns the six segment-table columns.
-
-    One row per distinct (member row, segment). A row may carry several segments; null
-    ``household_id`` never gets a household rule.
-    """
-    rules = validate_rules(rules)
-    cols = [F.col(c) for c in MEMBER_COLUMNS]
-    if not rules:
-        return members.select(*cols, F.lit(None).cast("string").alias("segment")).where(F.lit(False)) \
-            .select(*SEGMENT_COLUMNS)
-    wanted = sorted({b for r in rules for b in r.bands})
-    bands = device_bands(ages, wanted)
-    hot = hot_keys(members, "ifa", skew.min_rows, skew.max_keys, skew.sample) if skew else None
-    rows = salted_join(members.select(*cols), bands, "ifa", "left", hot, skew.buckets if skew else 1)
+def with_segment_names(rows: DataFrame, rules: Sequence[SegmentRule], bands: str = "bands",
+                       names: str = "segments") -> DataFrame:
+    """Add to member rows, of which column ``bands`` holds each device's age bands, an array of the
+    segments each row belongs to. A null ``household_id`` never gets a household rule."""
 
     def matches(r: SegmentRule) -> str:
-        bands = ", ".join(sql_string(b) for b in r.bands)
+        wanted = ", ".join(sql_string(b) for b in r.bands)
         return (f"coalesce(household_size BETWEEN {int(r.min_size)} AND {int(r.max_size)} "
-                f"AND arrays_overlap(bands, array({bands})), false)")
+                f"AND arrays_overlap({bands}, array({wanted})), false)")
 
     # Each rule is one SQL expression, so the whole assignment is a handful of expressions.
     household_rules = sorted((r for r in rules if r.scope == HOUSEHOLD_SCOPE), key=_household_priority)
@@ -170,15 +176,37 @@ def segment_members(members: DataFrame, ages: DataFrame, rules: Iterable[Segment
         )
         rows = rows.withColumn("_family", F.expr(f"CASE WHEN household_id IS NULL THEN NULL {branches} END"))
         candidates.insert(0, "_family")
-    names = F.expr(f"array_distinct(array_compact(array({', '.join(candidates)})))")
-    tagged = rows.select(*MEMBER_COLUMNS, F.explode(names).alias("segment"))
+    return rows.withColumn(names, F.expr(f"array_distinct(array_compact(array({', '.join(candidates)})))"))
+
+
+def segment_members(members: DataFrame, ages: DataFrame, rules: Iterable[SegmentRule] = DEFAULT_RULES,
+                    skew: SkewSettings | None = None, age_column: str = LABEL) -> DataFrame:
+    """Assign eligible member rows to segments; returns the six segment-table columns.
+
+    One row per distinct (member row, segment). A row may carry several segments.
+    ``age_column`` names the column of ``ages`` that age bands are read from.
+    """
+    rules = validate_rules(rules)
+    cols = [F.col(c) for c in MEMBER_COLUMNS]
+    if not rules:
+        return members.select(*cols, F.lit(None).cast("string").alias("segment")).where(F.lit(False)) \
+            .select(*SEGMENT_COLUMNS)
+    bands = device_bands(ages, bands_of(rules), age_column)
+    hot = hot_keys(members, "ifa", skew.min_rows, skew.max_keys, skew.sample) if skew else None
+    rows = salted_join(members.select(*cols), bands, "ifa", "left", hot, skew.buckets if skew else 1)
+    tagged = with_segment_names(rows, rules).select(*MEMBER_COLUMNS, F.explode("segments").alias("segment"))
     return tagged.select(*SEGMENT_COLUMNS).distinct()
 
 
+def bands_of(rules: Iterable[SegmentRule]) -> list[str]:
+    """The age bands that some rule asks for."""
+    return sorted({b for r in rules for b in r.bands})
+
+
 def segment_households(households: DataFrame, ages: DataFrame, rules: Iterable[SegmentRule] = DEFAULT_RULES,
-                       skew: SkewSettings | None = None) -> DataFrame:
+                       skew: SkewSettings | None = None, age_column: str = LABEL) -> DataFrame:
     """The segment table: households of size 1-9 flattened to members and segmented."""
-    return segment_members(eligible_members(households), ages, rules, skew)
+    return segment_members(eligible_members(households), ages, rules, skew, age_column)
 
 
 def rule_driven_segmentation(households: DataFrame, ages: DataFrame, rules_df: DataFrame,

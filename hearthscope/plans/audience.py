@@ -9,6 +9,7 @@ logical plan; nothing runs until a report is acted on.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,24 +17,34 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthscope.operators import enrichment as en
 from hearthscope.operators import segmentation as sg
 from hearthscope.operators.skew import SkewSettings, hot_keys
-from hearthscope.sources.tables import read_table
+from hearthscope.sources.tables import read_months, read_table
 
 # Reference date for device age in the standard reports.
 REPORT_AS_OF = dt.date(2024, 10, 1)
 
 
 class Audience:
-    """Lazily built stages of the segmentation and enrichment pipeline over ``data_dir``."""
+    """Lazily built stages of the segmentation and enrichment pipeline over ``data_dir``.
+
+    ``months`` names the months to read of a feed, which then lies in ``data_dir`` as one folder per
+    month; other tables are single Parquet tables. ``segments`` takes the place of a segmentation,
+    for instance the stored segment table. ``age_column`` is the column of ``ages`` with the bands.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, as_of: dt.date | None = REPORT_AS_OF,
-                 skew: SkewSettings | None = None, segments: DataFrame | None = None):
+                 skew: SkewSettings | None = None, segments: DataFrame | None = None,
+                 months: Mapping[str, Sequence[str]] | None = None, age_column: str = sg.LABEL):
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
         self.skew = skew or SkewSettings.from_session(spark)
+        self.months = months or {}
+        self.age_column = age_column
         self._segments = segments
 
     def table(self, name: str) -> DataFrame:
+        if name in self.months:
+            return read_months(self.spark, self.data_dir, name, self.months[name])
         return read_table(self.spark, self.data_dir, name)
 
     @cached_property
@@ -64,10 +75,15 @@ class Audience:
     def members(self) -> DataFrame:
         return sg.eligible_members(self.households)
 
+    @property
+    def has_stored_segments(self) -> bool:
+        return self._segments is not None
+
     @cached_property
     def hot(self) -> DataFrame:
         """Device ids listed in so many household rows that joins on them must be split."""
-        return hot_keys(self.members, "ifa", self.skew.min_rows, self.skew.max_keys, self.skew.sample)
+        rows = self.members if self._segments is None else self._segments
+        return hot_keys(rows, "ifa", self.skew.min_rows, self.skew.max_keys, self.skew.sample)
 
     @property
     def buckets(self) -> int:
@@ -77,7 +93,7 @@ class Audience:
     def segments(self) -> DataFrame:
         if self._segments is not None:
             return self._segments
-        return sg.segment_members(self.members, self.ages, sg.DEFAULT_RULES, self.skew)
+        return sg.segment_members(self.members, self.ages, sg.DEFAULT_RULES, self.skew, self.age_column)
 
     @cached_property
     def connections(self) -> DataFrame:

@@ -2,7 +2,8 @@
 
 * :func:`run_segmentation` writes the segment table and reports its four totals.
 * :func:`run_deck` materializes the enriched audience once and produces every per-segment
-  statistic of the audience deck, one folder per report plus one long table.
+  statistic of the audience deck, one folder per report plus one long table;
+  :func:`run_monthly_deck` does so from the stored segment table and chosen months of each feed.
 * :func:`run_input_quality` counts failing rows per check and quarantines them.
 * :func:`write_targeting_profile`, :func:`export_audience` write the targeting outputs.
 * :func:`check_segment_tables` checks written tables and fails the run on any violation.
@@ -14,6 +15,9 @@ reports do not re-run the segmentation.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,14 +27,16 @@ from hearthscope.operators import quality as qa
 from hearthscope.operators import reports as rp
 from hearthscope.operators import segmentation as sg
 from hearthscope.plans.audience import Audience
+from hearthscope.schemas import SEGMENTS_TABLE
 from hearthscope.session import checkpoint_dir
 from hearthscope.sources.sinks import write_partitioned, write_table
 
 
-def run_segmentation(spark: SparkSession, data_dir: str, output: str) -> dict[str, int]:
+def run_segmentation(spark: SparkSession, data_dir: str, output: str, age_column: str = sg.LABEL) -> dict[str, int]:
     """Segment the households of ``data_dir``, write the table to ``output`` (replacing earlier
-    output) and return the four totals, computed from the written table."""
-    a = Audience(spark, data_dir)
+    output) and return the four totals, computed from the written table. ``age_column`` chooses the
+    column of the age feed that bands are read from."""
+    a = Audience(spark, data_dir, age_column=age_column)
     write_table(a.segments, output)
     written = spark.read.parquet(output)
     totals = sg.segment_totals(a.members, written).first()
@@ -40,8 +46,8 @@ def run_segmentation(spark: SparkSession, data_dir: str, output: str) -> dict[st
 def materialize(a: Audience) -> Audience:
     """Checkpoint the stages the reports share and return an audience built on them."""
     checkpoint_dir(a.spark)
-    segments = a.segments.checkpoint()
-    m = Audience(a.spark, a.data_dir, a.as_of, a.skew, segments=segments)
+    segments = a.segments if a.has_stored_segments else a.segments.checkpoint()
+    m = Audience(a.spark, a.data_dir, a.as_of, a.skew, segments=segments, months=a.months)
     m.__dict__["connections"] = en.rollup_connections(m.connections).checkpoint()
     enriched = m.enriched.checkpoint()
     m.__dict__["enriched"] = enriched
@@ -112,19 +118,60 @@ def _joined(reports: dict[str, tuple[DataFrame, str | None]]) -> DataFrame:
     return out
 
 
+def to_measures(name: str, report: DataFrame, dimension: str | None) -> DataFrame:
+    """Flatten one report into ``report, segment, item, measure, total, mean`` rows.
+
+    Counts and sums keep every digit in ``total``; averages stand in ``mean``. A report without a
+    measure gives its rows with a null one.
+    """
+    kinds = {c: kind for c, kind in report.dtypes if c not in ("segment", dimension)}
+    entries = [F.struct(
+        F.lit(c).cast("string").alias("measure"),
+        (F.lit(None) if kind == "double" else F.col(c)).cast("decimal(38,0)").alias("total"),
+        (F.col(c) if kind == "double" else F.lit(None)).cast("double").alias("mean"),
+    ) for c, kind in kinds.items()]
+    nothing = F.struct(F.lit(None).cast("string").alias("measure"), F.lit(None).cast("decimal(38,0)").alias("total"),
+                       F.lit(None).cast("double").alias("mean"))
+    item = F.col(dimension) if dimension else F.lit(None)
+    return report.select(F.lit(name).alias("report"), "segment", item.cast("string").alias("item"),
+                         F.inline(F.array(*(entries or [nothing]))))
+
+
+def _write_reports(a: Audience, output: str, left_out: tuple[str, ...] = ()) -> dict[str, tuple[DataFrame, str | None]]:
+    """Write every report but those left out to ``output/<report>`` and return them as written."""
+    written = {}
+    for name, (df, dimension) in deck_reports(a).items():
+        if name not in left_out:
+            path = write_table(df, f"{output.rstrip('/')}/{name}")
+            written[name] = a.spark.read.schema(df.schema).parquet(path), dimension
+    return written
+
+
 def run_deck(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     """Materialize the enriched audience and write every report to ``output/<report>``, plus
     the long table to ``output/deck``; returns the long table as written."""
-    a = materialize(Audience(spark, data_dir))
-    written = {}
-    for name, (df, dimension) in deck_reports(a).items():
-        path = f"{output.rstrip('/')}/{name}"
-        write_table(df, path)
-        written[name] = spark.read.schema(df.schema).parquet(path), dimension
+    written = _write_reports(materialize(Audience(spark, data_dir)), output)
     write_table(_joined(written), f"{output.rstrip('/')}/deck")
     return spark.read.parquet(f"{output.rstrip('/')}/deck")
 
 
+def run_monthly_deck(spark: SparkSession, feeds: str, segments: str, months: Mapping[str, Sequence[str]],
+                     output: str) -> DataFrame:
+    """Every report on the stored segment table ``segments`` and the chosen months of each feed.
+
+    ``feeds`` holds a folder per feed with a folder per month (see
+    :func:`~hearthscope.sources.sinks.write_months`); only the months named in ``months`` are
+    opened. Reports go to ``output/<report>`` and, as one long table (see :func:`to_measures`), to
+    ``output/deck``, which is returned.
+    """
+    stored = spark.read.schema(SEGMENTS_TABLE).parquet(segments)
+    a = materialize(Audience(spark, feeds, segments=stored, months=months))
+    written = _write_reports(a, output, left_out=("segment_sizes",))
+    rows = [to_measures(name, df, dimension) for name, (df, dimension) in written.items()]
+    write_table(reduce(DataFrame.unionByName, rows), f"{output.rstrip('/')}/deck")
+    return spark.read.parquet(f"{output.rstrip('/')}/deck")
+
+
 def run_input_quality(spark: SparkSession, data_dir: str, quarantine: str) -> DataFrame:
     """Count failing rows per (source, check) and write each check's failing rows, unchanged,
     to ``quarantine/<source>/check=<check>`` (one scan per source). A missing required input
@@ -168,8 +215,10 @@ __all__ = [
     "materialize",
     "run_deck",
     "run_input_quality",
+    "run_monthly_deck",
     "run_segmentation",
     "segment_deck",
     "to_long",
+    "to_measures",
     "write_targeting_profile",
 ]

@@ -14,23 +14,42 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hearthscope.operators import age_model as am
 from hearthscope.operators import approx as ap
+from hearthscope.operators import carriers as ca
 from hearthscope.operators import enrichment as en
 from hearthscope.operators import graph as gr
+from hearthscope.operators import history as hs
 from hearthscope.operators import insights as ins
+from hearthscope.operators import lookalikes as lk
 from hearthscope.operators import profiles as pf
 from hearthscope.operators import quality as qa
 from hearthscope.operators import reports as rp
 from hearthscope.operators import segmentation as sg
-from hearthscope.plans import jobs
+from hearthscope.plans import history, jobs
 from hearthscope.plans.audience import Audience
 from hearthscope.session import checkpoint_dir
+from hearthscope.sources.sinks import write_months, write_table
 from hearthscope.sources.tables import table_path
 from hearthscope import streaming as st
 from hearthscope.streaming.sources import read_stream
 
+# Months that the monthly deck reads of each feed, and those that are delivered.
+DECK_MONTHS = {
+    "telco": ("202404", "202405"),
+    "affluence": ("202404", "202405", "202406"),
+    "app_usage": ("202404", "202405", "202406"),
+}
+DELIVERED_MONTHS = ("202404", "202405", "202406")
+
+
+def _work_folder(spark: SparkSession, name: str) -> str:
+    """A fresh folder for the tables of one run, inside the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex}"
+
+
 # ------------------------------------------------------------ segmentation
 
 
@@ -306,9 +325,59 @@ def segment_scorecard(spark, data_dir):
     return ins.segment_scorecard(a.wifi_with_roles, a.decision_makers, a.dual_sim, a.hot, a.buckets)
 
 
+def age_column_impact(spark, data_dir):
+    """Segment sizes by the label column of the age feed, by its prediction column, and by both."""
+    a = Audience(spark, data_dir)
+    return ins.age_column_impact(a.members, a.ages, skew=a.skew)
+
+
+def feed_coverage(spark, data_dir):
+    """Devices per segment and feed, those the feed knows, and those it knows by another spelling."""
+    a = Audience(spark, data_dir)
+    return ins.feed_coverage(a.segments, {"ages": a.ages, "telco": a.telco, "affluence": a.affluence, "app_usage": a.apps})
+
+
+def carrier_switching(spark, data_dir):
+    """Segment devices per month and move between main mobile carriers, stayers included."""
+    a = Audience(spark, data_dir)
+    return ca.carrier_switching(a.segments, a.telco)
+
+
+def inferred_home_states(spark, data_dir):
+    """Home states voted by members' affluence records, for households that state none."""
+    a = Audience(spark, data_dir)
+    return ins.inferred_home_states(a.households, a.latest, a.hot, a.buckets)
+
+
+# ------------------------------------------------------------ snapshots over time
+
+
+def segment_migration(spark, data_dir, before="202404", after="202406"):
+    """Households whose segments differ between two snapshots, with both lists of segments."""
+    a = Audience(spark, data_dir)
+    return hs.segment_migration(a.table("household_snapshots"), a.ages, before, after, a.skew)
+
+
+def segment_history(spark, data_dir):
+    """Households' segments with the periods they held, kept in a stored table to which the
+    snapshots are added one by one."""
+    a = Audience(spark, data_dir)
+    snapshots, table = a.table("household_snapshots"), _work_folder(spark, "segment-history")
+    for row in snapshots.select("snapshot").distinct().orderBy("snapshot").collect():
+        history.load_snapshot(spark, table, row.snapshot, snapshots.where(F.col("snapshot") == row.snapshot), a.ages, a.skew)
+    return history.read_history(spark, table)
+
+
 # ------------------------------------------------------------ targeting outputs
 
 
+def empty_nester_lookalikes(spark, data_dir):
+    """Devices outside every segment, scored by likeness to empty nesters."""
+    a = Audience(spark, data_dir)
+    checkpoint_dir(spark)
+    return lk.lookalikes(a.segments, a.telco, a.affluence, a.apps, "empty_nesters")
+
+
 def household_targeting_profile(spark, data_dir):
     """One targeting row per segmented household."""
     a = Audience(spark, data_dir)
@@ -400,14 +469,9 @@ def age_band_model(spark, data_dir):
 # ------------------------------------------------------------ streaming
 
 
-def _stream_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one streaming run, inside the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"
-
-
 def streaming_latest_affluence(spark, data_dir):
     """Latest affluence per device, maintained by a streaming upsert job over the affluence feed."""
-    root = _stream_folder(spark, "latest-affluence")
+    root = _work_folder(spark, "latest-affluence")
     feed = read_stream(spark, table_path(data_dir, "affluence"), "affluence")
     st.run_latest_affluence(feed, f"{root}/table", f"{root}/checkpoint")
     return st.read_latest_table(spark, f"{root}/table")
@@ -415,7 +479,7 @@ def streaming_latest_affluence(spark, data_dir):
 
 def streaming_connection_type_totals(spark, data_dir):
     """Running connection activity per month and type from the device feed, late rows set apart."""
-    root = _stream_folder(spark, "connection-type-totals")
+    root = _work_folder(spark, "connection-type-totals")
     feed = read_stream(spark, table_path(data_dir, "telco"), "telco")
     st.run_totals(st.connection_type_totals(feed), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
@@ -423,7 +487,7 @@ def streaming_connection_type_totals(spark, data_dir):
 
 def streaming_app_usage_totals(spark, data_dir):
     """Running app activity per month and category from the app feed, late rows set apart."""
-    root = _stream_folder(spark, "app-usage-totals")
+    root = _work_folder(spark, "app-usage-totals")
     feed = read_stream(spark, table_path(data_dir, "app_usage"), "app_usage")
     st.run_totals(st.app_usage_totals(feed), f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
@@ -431,7 +495,7 @@ def streaming_app_usage_totals(spark, data_dir):
 
 def streaming_dual_sim_devices(spark, data_dir):
     """Dual-SIM devices detected as connection records stream in."""
-    root = _stream_folder(spark, "dual-sim")
+    root = _work_folder(spark, "dual-sim")
     feed = read_stream(spark, table_path(data_dir, "telco"), "telco")
     st.run_dual_sim(feed, f"{root}/table", f"{root}/checkpoint")
     return st.read_dual_sim_table(spark, f"{root}/table")
@@ -446,6 +510,17 @@ def segment_deck(spark, data_dir):
     return jobs.segment_deck(jobs.materialize(Audience(spark, data_dir)))
 
 
+def monthly_deck(spark, data_dir):
+    """Every report of the audience deck from the stored segment table and chosen monthly folders
+    of each feed, as one long table."""
+    folder = _work_folder(spark, "monthly-deck")
+    a = Audience(spark, data_dir)
+    write_table(a.segments, f"{folder}/segments")
+    for feed in DECK_MONTHS:
+        write_months(a.table(feed), f"{folder}/feeds/{feed}", DELIVERED_MONTHS)
+    return jobs.run_monthly_deck(spark, f"{folder}/feeds", f"{folder}/segments", DECK_MONTHS, f"{folder}/deck")
+
+
 def home_isp_households(spark, data_dir):
     """Households per segment and home internet provider, largest first."""
     a = Audience(spark, data_dir)

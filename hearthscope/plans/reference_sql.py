@@ -611,3 +611,114 @@ SEGMENT_APP_TREND_SQL = f"""WITH {_SEGMENT_CTES}
 SELECT s.segment, a.month, a.app_l1_name, CAST(sum(a.brq_count) AS BIGINT) AS sum_brq
 FROM segments s JOIN app_usage a ON s.ifa = a.ifa GROUP BY s.segment, a.month, a.app_l1_name
 """
+
+# Segment table read from ages.prediction: the same rules over ages whose label is the class's band.
+_PREDICTED_AGES = """ages AS (
+    SELECT ifa, CASE WHEN prediction = 0 THEN '18-24' WHEN prediction = 1 THEN '25-34'
+                     WHEN prediction = 2 THEN '35-49' WHEN prediction = 3 THEN '50+' END AS label
+    FROM main.ages
+)"""
+
+AGE_COLUMN_IMPACT_SQL = f"""
+WITH by_label AS (WITH {_SEGMENT_CTES} SELECT * FROM segments),
+by_prediction AS (WITH {_PREDICTED_AGES}, {_SEGMENT_CTES} SELECT * FROM segments),
+names AS (
+    SELECT * FROM (VALUES ('starting_family'), ('nuclear_family'), ('extended_family'), ('singles'),
+                          ('couples'), ('empty_nesters'), ('housemates')) v(segment)
+)
+SELECT segment,
+    (SELECT count(DISTINCT household_id) FROM by_label l WHERE l.segment = n.segment) AS label_households,
+    (SELECT count(DISTINCT household_id) FROM by_prediction p WHERE p.segment = n.segment) AS prediction_households,
+    (SELECT count(DISTINCT l.household_id) FROM by_label l WHERE l.segment = n.segment AND EXISTS (
+        SELECT 1 FROM by_prediction p WHERE p.segment = l.segment AND p.household_id = l.household_id)) AS common_households,
+    (SELECT count(DISTINCT ifa) FROM by_label l WHERE l.segment = n.segment) AS label_devices,
+    (SELECT count(DISTINCT ifa) FROM by_prediction p WHERE p.segment = n.segment) AS prediction_devices,
+    (SELECT count(DISTINCT l.ifa) FROM by_label l WHERE l.segment = n.segment AND EXISTS (
+        SELECT 1 FROM by_prediction p WHERE p.segment = l.segment AND p.ifa = l.ifa)) AS common_devices
+FROM names n
+"""
+
+
+def _coverage(feed: str) -> str:
+    return f"""
+    SELECT n.segment, '{feed}' AS feed, count(d.ifa) AS devices,
+        count(CASE WHEN d.ifa IN (SELECT ifa FROM {feed} WHERE ifa IS NOT NULL) THEN 1 END) AS found_devices,
+        count(CASE WHEN lower(trim(d.ifa)) IN (SELECT lower(trim(ifa)) FROM {feed} WHERE ifa IS NOT NULL) THEN 1 END)
+            AS folded_devices
+    FROM seglist n LEFT JOIN (SELECT DISTINCT segment, ifa FROM segments WHERE ifa IS NOT NULL) d USING (segment)
+    GROUP BY n.segment"""
+
+
+FEED_COVERAGE_SQL = f"{_ALL} {' UNION ALL '.join(map(_coverage, ('ages', 'telco', 'affluence', 'app_usage')))}"
+
+CARRIER_SWITCHING_SQL = f"""{_ALL},
+sums AS (
+    SELECT ifa, month, lower(trim(carrier)) AS carrier, round(sum(coalesce(connection_brq, 0)), 2) AS brq
+    FROM entries WHERE carrier_con_type = 'CELLULAR' AND trim(carrier) <> '' GROUP BY ALL
+),
+main_carrier AS (
+    SELECT * FROM sums s WHERE NOT EXISTS (
+        SELECT 1 FROM sums o WHERE o.ifa = s.ifa AND o.month = s.month
+        AND (o.brq > s.brq OR o.brq = s.brq AND o.carrier < s.carrier))
+)
+SELECT g.segment, t.month, f.carrier AS from_carrier, t.carrier AS to_carrier, count(DISTINCT g.ifa) AS devices
+FROM main_carrier t JOIN main_carrier f ON f.ifa = t.ifa
+    AND f.month = (SELECT max(month) FROM main_carrier b WHERE b.ifa = t.ifa AND b.month < t.month)
+JOIN segments g ON g.ifa = t.ifa
+GROUP BY ALL
+"""
+
+_KNOWN_STATE = "nullif(nullif(lower(regexp_replace({}, '^\\s+|\\s+$', '', 'g')), ''), 'none')"
+
+INFERRED_HOME_STATES_SQL = f"""{_ALL},
+homeless AS (
+    SELECT household_id FROM eligible GROUP BY household_id HAVING count({_KNOWN_STATE.format('home_state')}) = 0
+),
+ballots AS (
+    SELECT DISTINCT e.household_id, e.ifa, {_KNOWN_STATE.format('l.state_only')} AS state
+    FROM eligible e JOIN homeless USING (household_id) JOIN latest l ON l.ifa = e.ifa
+),
+counts AS (SELECT household_id, state, count(*) AS votes FROM ballots WHERE state IS NOT NULL GROUP BY ALL)
+SELECT h.household_id,
+    (SELECT c.state FROM counts c WHERE c.household_id = h.household_id ORDER BY votes DESC, state LIMIT 1) AS inferred_state,
+    coalesce((SELECT max(votes) FROM counts c WHERE c.household_id = h.household_id), 0) AS votes,
+    CAST(coalesce((SELECT sum(votes) FROM counts c WHERE c.household_id = h.household_id), 0) AS BIGINT) AS voters
+FROM homeless h
+"""
+
+# The segment table of every snapshot at once: an id stands for a household in one snapshot.
+_SNAPSHOT_CTES = f"""
+households AS (
+    SELECT snapshot || household_id AS household_id, household_size, home_state, household_members
+    FROM household_snapshots
+), {_SEGMENT_CTES},
+stays AS (SELECT DISTINCT substr(household_id, 1, 6) AS snapshot, substr(household_id, 7) AS household_id, segment FROM segments)
+"""
+
+SEGMENT_MIGRATION_SQL = f"""WITH {_SNAPSHOT_CTES},
+present AS (
+    SELECT household_id FROM household_snapshots WHERE snapshot = '202404'
+    INTERSECT SELECT household_id FROM household_snapshots WHERE snapshot = '202406'
+),
+sides AS (
+    SELECT household_id,
+        list_sort(coalesce((SELECT list(segment) FROM stays s WHERE s.household_id = p.household_id AND snapshot = '202404'), []))
+            AS from_segments,
+        list_sort(coalesce((SELECT list(segment) FROM stays s WHERE s.household_id = p.household_id AND snapshot = '202406'), []))
+            AS to_segments
+    FROM present p
+)
+SELECT * FROM sides WHERE from_segments <> to_segments
+"""
+
+SEGMENT_HISTORY_SQL = f"""WITH {_SNAPSHOT_CTES},
+timeline AS (SELECT snapshot, row_number() OVER (ORDER BY snapshot) AS place FROM (SELECT DISTINCT snapshot FROM household_snapshots)),
+placed AS (
+    SELECT household_id, segment, snapshot, place,
+        place - row_number() OVER (PARTITION BY household_id, segment ORDER BY place) AS run
+    FROM stays JOIN timeline USING (snapshot)
+)
+SELECT household_id, segment, min(snapshot) AS valid_from, max(snapshot) AS valid_to, count(*) AS snapshots,
+    max(place) = (SELECT max(place) FROM timeline) AS is_current
+FROM placed GROUP BY household_id, segment, run
+"""

@@ -29,6 +29,8 @@ HOUSEHOLDS = T.StructType(
     ]
 )
 
+HOUSEHOLD_SNAPSHOTS = T.StructType([T.StructField("snapshot", T.StringType()), *HOUSEHOLDS.fields])
+
 AGES = T.StructType(
     [
         T.StructField("ifa", T.StringType()),
@@ -100,6 +102,7 @@ SEGMENTS_TABLE = T.StructType(
 
 TABLES: dict[str, T.StructType] = {
     "households": HOUSEHOLDS,
+    "household_snapshots": HOUSEHOLD_SNAPSHOTS,
     "ages": AGES,
     "telco": TELCO,
     "affluence": AFFLUENCE,
@@ -111,6 +114,7 @@ TABLES: dict[str, T.StructType] = {
 # The others of a declared schema are filled with nulls when a source lacks them.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "households": ("household_id", "household_size", "home_state", "household_members"),
+    "household_snapshots": ("household_id", "snapshot", "household_size", "home_state", "household_members"),
     "ages": ("ifa", "label"),
     "telco": ("ifa", "month", "received_at", "device_year_released", "platform", "device_vendor", "device_category",
               "cel_connections_count", "wifi_connections_count", "status_quintuples"),

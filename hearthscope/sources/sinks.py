@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str) -> str:
@@ -21,3 +22,11 @@ def write_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> str:
     """Write ``df`` as Parquet with one folder per value of ``by``, replacing earlier output."""
     df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return path
+
+
+def write_months(df: DataFrame, folder: str, months: Sequence[str]) -> str:
+    """File the rows of a monthly feed as one folder per month, ``<folder>/<yyyyMM>/``, replacing
+    earlier deliveries of those months. The month is told by the folder alone."""
+    for month in months:
+        write_table(df.where(F.col("month") == F.lit(month)).drop("month"), f"{folder.rstrip('/')}/{month}")
+    return folder

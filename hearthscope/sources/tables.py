@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,6 +48,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return conform(df, TABLES[name], REQUIRED.get(name, ()), name)
 
 
+def read_written(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table that a job of this library writes; empty as long as nothing is there."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_months(spark: SparkSession, data_dir: str, name: str, months: Iterable[str]) -> DataFrame:
+    """Read the chosen months of feed ``name``, delivered as ``<data_dir>/<name>/<yyyyMM>/``.
+
+    A month that was not delivered stops the run.
+    """
+    return conform(scan_months(spark, data_dir, name, months), TABLES[name], REQUIRED.get(name, ()), name)
+
+
 def scan_parquet(spark: SparkSession, path: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """Read Parquet from one path or glob (or several) and keep the named columns."""
     paths = [path] if isinstance(path, str) else list(path)
@@ -55,7 +74,7 @@ def scan_parquet(spark: SparkSession, path: str | Sequence[str], columns: Sequen
 
 
 def month_paths(root: str, country: str, months: Iterable[str]) -> list[str]:
-    """Snapshot folders of one country; each month may be a Hadoop glob such as ``2024-09*``."""
+    """Snapshot folders of one country (or feed); each month may be a Hadoop glob such as ``2024-09*``."""
     return [f"{root.rstrip('/')}/{country}/{m}" for m in months]
 
 

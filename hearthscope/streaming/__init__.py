@@ -1,7 +1,7 @@
 """Structured Streaming versions of the incremental jobs.
 
 Monthly feeds land as Parquet files; each job reads them with the file source, keeps its state
-in Spark's checkpointed state store or in an append-only result log, and resumes after a stop
+in Spark's checkpointed state store or in a result table, and resumes after a stop
 from its checkpoint without losing or repeating rows.
 """
 
@@ -14,7 +14,6 @@ from hearthscope.streaming.jobs import (
     run_dual_sim,
     run_latest_affluence,
     run_totals,
-    snapshot_latest_table,
 )
 from hearthscope.streaming.sources import file_glob, read_stream
 
@@ -29,5 +28,4 @@ __all__ = [
     "run_dual_sim",
     "run_latest_affluence",
     "run_totals",
-    "snapshot_latest_table",
 ]

@@ -2,11 +2,7 @@
 dual-SIM detection.
 
 * Totals are streaming aggregations whose full (small) result is rewritten after each batch.
-* Latest affluence keeps each device's best record in the state store: rows are first reduced
-  per partition and device (a combiner), then merged with the stored record; only records that
-  improve are emitted and appended, under their batch id, to a log whose best row per device is
-  the device-keyed table. A retried batch rewrites its own folder from the same state, so reruns
-  neither lose nor repeat rows.
+* Latest affluence is a table of one row per device, into which each batch is merged.
 * Dual-SIM detection removes repeated (device, carrier) pairs in the state store and counts
   carriers per device in update mode, so a device is emitted the batch it first reaches two.
 """
@@ -17,13 +13,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from hearthscope.functions.columns import is_late
 from hearthscope.operators.enrichment import AFFLUENCE_COLUMNS, CELLULAR, affluence_order, latest_per_key
+from hearthscope.sources.sinks import write_table
+from hearthscope.sources.tables import read_written
 
 LATE_AFTER_DAYS = 30
 _BATCH = "batch_id"
+# Folders of the two versions of a table that is rewritten after each batch.
+_SLOTS = ("a", "b")
+_AFFLUENCE_SCHEMA = "ifa string, month string, final_score double, final_affluence string, state_only string"
 
 
 def app_usage_totals(apps: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
@@ -70,86 +70,46 @@ def run_totals(totals: DataFrame, output: str, checkpoint: str, available_now: b
     return _run(totals, "complete", sink, checkpoint, available_now)
 
 
-def read_latest_table(spark: SparkSession, log: str) -> DataFrame:
-    """The device-keyed latest affluence table: each device's best record over the log."""
-    return latest_per_key(spark.read.parquet(log).select(*AFFLUENCE_COLUMNS), "ifa", affluence_order())
-
+def _versions(spark: SparkSession, table: str) -> list[tuple[int, str]]:
+    """Batch and folder of the table's versions, the newest last. There are two at most."""
+    found = []
+    for slot in _SLOTS:
+        folder = f"{table.rstrip('/')}/{slot}"
+        first = read_written(spark, folder, f"{_BATCH} bigint").first()
+        if first:
+            found.append((first[_BATCH], folder))
+    return sorted(found)
 
-def snapshot_latest_table(spark: SparkSession, log: str, output: str) -> DataFrame:
-    """Write the current device-keyed latest affluence table as plain Parquet at ``output``
-    (replacing earlier output), for readers that should not scan the log."""
-    read_latest_table(spark, log).write.mode("overwrite").parquet(output)
-    return spark.read.parquet(output)
 
+def read_latest_table(spark: SparkSession, table: str) -> DataFrame:
+    """The device-keyed latest affluence table as the last batch left it: one row per device."""
+    newest = _versions(spark, table)[-1:]
+    return read_written(spark, newest[0][1] if newest else table, _AFFLUENCE_SCHEMA).where(F.col("ifa").isNotNull())
 
-_AFFLUENCE_SCHEMA = "ifa string, month string, final_score double, final_affluence string, state_only string"
-_STATE_SCHEMA = "month string, final_score double, final_affluence string, state_only string"
-_SORT_KEYS = ["month", "final_score", "final_affluence", "state_only"]
-_SORT_ASCENDING = [False, False, True, True]
-
-
-def _best_per_device(frame):
-    """Best record per device of a pandas frame: newest month, highest score, then class and
-    state ascending, nulls last (string order is code-point order, as in Spark)."""
-    ordered = frame.sort_values(_SORT_KEYS, ascending=_SORT_ASCENDING, na_position="last", kind="mergesort")
-    return ordered.drop_duplicates("ifa", keep="first")
-
-
-def _partition_best(batches):
-    """Per input partition, keep only each device's best record so far (a map-side combiner:
-    a device with very many rows sends one row per partition to the stateful step)."""
-    import pandas as pd
-
-    best = None
-    for chunk in batches:
-        best = _best_per_device(chunk if best is None else pd.concat([best, chunk], ignore_index=True))
-    if best is not None:
-        yield best
-
-
-def _merge_with_state(key, batches, state):
-    """Fold a device's candidates into its stored best record; emit the record if it changed."""
-    import pandas as pd
-
-    columns = AFFLUENCE_COLUMNS
-    stored = None
-    if state.exists:
-        stored = pd.DataFrame([(key[0], *state.get)], columns=columns)
-    best = stored
-    for chunk in batches:
-        best = _best_per_device(chunk[list(columns)] if best is None else pd.concat([best, chunk[list(columns)]],
-                                                                                    ignore_index=True))
-    if best is None:
-        return
-    row = tuple(best.iloc[0])
-    if stored is None or row != tuple(stored.iloc[0]):
-        state.update(tuple(None if pd.isna(v) else v for v in row[1:]))
-        yield best.head(1)
-
-
-def latest_affluence_stream(affluence: DataFrame) -> DataFrame:
-    """Streaming best affluence record per device: emits a device's record whenever it improves.
-
-    State (one record per device) lives in Spark's checkpointed state store.
-    """
-    rows = affluence.where(F.col("ifa").isNotNull()).select(*AFFLUENCE_COLUMNS)
-    reduced = rows.mapInPandas(_partition_best, _AFFLUENCE_SCHEMA)
-    return reduced.groupBy("ifa").applyInPandasWithState(
-        _merge_with_state, _AFFLUENCE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
-
-def run_latest_affluence(affluence: DataFrame, log: str, checkpoint: str, available_now: bool = True):
+def run_latest_affluence(affluence: DataFrame, table: str, checkpoint: str, available_now: bool = True):
     """Keep each device's newest affluence record current as records stream in.
 
-    Improvements of each batch are appended to ``log/batch_id=<id>`` (rewritten as a whole if
-    the batch is retried); :func:`read_latest_table` reads the device-keyed table from the log.
-    An older month arriving late never wins.
+    Each batch merges into the table of one row per device. The result goes to the older of two
+    folders below ``table``, so the last complete version stays readable and a reader never sees
+    more than one row per device, however long the stream has run. A batch that is tried again
+    starts from the version before it. An older month arriving late never wins.
     """
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log.rstrip('/')}/{_BATCH}={batch_id}")
-
-    return _run(latest_affluence_stream(affluence), "update", sink, checkpoint, available_now)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        before = [v for v in _versions(spark, table) if v[0] < batch_id][-1:]
+        rows = batch.where(F.col("ifa").isNotNull()).select(*AFFLUENCE_COLUMNS)
+        if before:
+            stored = read_written(spark, before[0][1], _AFFLUENCE_SCHEMA).where(F.col("ifa").isNotNull())
+            rows = rows.unionByName(stored)
+        # a row without a device tells the version of a table that is still empty
+        version = spark.createDataFrame([(None,) * len(AFFLUENCE_COLUMNS)], _AFFLUENCE_SCHEMA)
+        merged = latest_per_key(rows, "ifa", affluence_order()).unionByName(version).withColumn(_BATCH, F.lit(batch_id).cast("long"))
+        free = next(f for f in (f"{table.rstrip('/')}/{slot}" for slot in _SLOTS) if not before or f != before[0][1])
+        write_table(merged, free)
+
+    return _run(affluence, "append", upsert, checkpoint, available_now)
 
 
 def dual_sim_stream(telco: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-INPUT_TABLES = ("households", "ages", "telco", "affluence", "app_usage", "segment_rules")
+INPUT_TABLES = ("households", "ages", "telco", "affluence", "app_usage", "segment_rules", "household_snapshots")
 
 
 def data_root() -> str:

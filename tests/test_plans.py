@@ -10,7 +10,7 @@ BATCH_QUERIES = sorted(
     n for n in dir(q)
     if not n.startswith("_") and callable(getattr(q, n))
     and getattr(getattr(q, n), "__module__", "") == q.__name__
-    and not n.startswith("streaming_") and n not in ("segment_deck", "household_device_clusters")
+    and not n.startswith("streaming_") and n not in ("segment_deck", "household_device_clusters", "monthly_deck", "segment_history")
 )
 
 

@@ -40,15 +40,33 @@ def test_latest_affluence_resumes_after_stop(spark, odd):
     for name in parts[:3]:
         shutil.copy(os.path.join(source, name), landing)
     st.run_latest_affluence(st.read_stream(spark, landing, "affluence", max_files_per_trigger=2), table, ckpt)
-    first_batches = spark.read.parquet(table).select("batch_id").distinct().count()
+    seen = spark.read.parquet(*(os.path.join(landing, name) for name in parts[:3]))
+    assert normalized(st.read_latest_table(spark, table).collect()) == normalized(en.latest_affluence(seen).collect())
     for name in parts[3:]:
         shutil.copy(os.path.join(source, name), landing)
     st.run_latest_affluence(st.read_stream(spark, landing, "affluence", max_files_per_trigger=2), table, ckpt)
     expected = en.latest_affluence(read_table(spark, odd, "affluence"))
     assert normalized(st.read_latest_table(spark, table).collect()) == normalized(expected.collect())
-    assert spark.read.parquet(table).select("batch_id").distinct().count() > first_batches >= 2
-    snapshot = st.snapshot_latest_table(spark, table, f"{work}/snapshot")
-    assert normalized(snapshot.collect()) == normalized(expected.collect())
+    # two versions of one row per device are all that is stored, after four batches and on every later run
+    devices = expected.count()
+    assert spark.read.parquet(f"{table}/a", f"{table}/b").where("ifa IS NOT NULL").count() <= 2 * devices
+    st.run_latest_affluence(st.read_stream(spark, landing, "affluence"), table, ckpt)
+    assert st.read_latest_table(spark, table).count() == devices
+
+
+def test_retried_batch_of_latest_affluence(spark, odd):
+    """A batch that runs again after its result was written leaves the same table."""
+    source, work = _landing(spark, odd, "affluence", 4)
+    table, ckpt = f"{work}/table", f"{work}/ckpt"
+    feed = lambda: st.read_stream(spark, source, "affluence", max_files_per_trigger=1)
+    st.run_latest_affluence(feed(), table, ckpt)
+    expected = normalized(st.read_latest_table(spark, table).collect())
+    last = max(os.listdir(f"{ckpt}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(f"{ckpt}/commits/{name}"):
+            os.remove(f"{ckpt}/commits/{name}")
+    st.run_latest_affluence(feed(), table, ckpt)
+    assert normalized(st.read_latest_table(spark, table).collect()) == expected
 
 
 def test_totals_and_dual_sim_with_many_batches(spark, odd):
