@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscope.llm import exact_dedup, language_model, license_scan, mixing, packing, simhash, substring_dedup, suffix_dedup, toxicity
+from hearthscope.llm import exact_dedup, html_text, language_model, license_scan, mixing, packing, simhash, substring_dedup, suffix_dedup, toxicity
 from hearthscope.sources.tables import table_path
 
 
@@ -52,6 +52,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.repeated_words_report(documents(spark, data_dir))
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_text.main_text_report(spark.read.parquet(table_path(data_dir, "pages")))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document under a model of nine tenths of them."""
     return language_model.language_model_report(documents(spark, data_dir))
