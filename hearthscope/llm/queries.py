@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthscope.llm import exact_dedup, html_text, language_model, license_scan, mixing, packing, simhash, substring_dedup, suffix_dedup, toxicity
+from hearthscope.llm import (
+    collocations,
+    conversation_trie,
+    exact_dedup,
+    html_text,
+    language_model,
+    license_scan,
+    mixing,
+    packing,
+    simhash,
+    substring_dedup,
+    suffix_dedup,
+    toxicity,
+)
 from hearthscope.sources.tables import table_path
 
 
@@ -52,6 +65,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return substring_dedup.repeated_words_report(documents(spark, data_dir))
 
 
+def phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.collocations(documents(spark, data_dir))
+
+
+def shared_beginnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What conversations share of their beginnings, as a trie."""
+    return conversation_trie.shared_beginnings_report(spark.read.parquet(table_path(data_dir, "conversations")))
+
+
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.main_text_report(spark.read.parquet(table_path(data_dir, "pages")))
