@@ -35,7 +35,9 @@ FEW_TERMS = 3
 # One term in so many belongs to a subset, and how many subsets have that size.
 SUBSET_SIZES = (4, 16, 64, 256, 1024)
 SUBSETS = 24
+# Terms that a task counts before it passes them on, and whose hashes it holds.
 _KEPT_TERMS = 400_000
+_HELD_TERMS = 200_000
 
 
 def terms_of(text: str | None) -> set[bytes]:
@@ -75,22 +77,29 @@ def build_lexicon(docs: DataFrame, text: str = "text", lowest: float = LOWEST_SH
     return np.sort(kept.select("term").toArrow().column(0).to_numpy())
 
 
-class _Terms(dict):
-    """The hash of each term seen; terms outside the lexicon have theirs negated, less one."""
+class Fingerprinter:
+    """Fingerprints of texts under a lexicon. Holds the hashes of the terms it has met, up to a limit."""
 
     def __init__(self, lexicon: np.ndarray):
-        super().__init__()
-        self._lexicon = set(lexicon.tolist())
-
-    def __missing__(self, term: bytes) -> int:
-        code = _code(term)
-        self[term] = value = code if code in self._lexicon else -code - 1
-        return value
-
-    def sorted_codes(self, terms: set[bytes]) -> np.ndarray:
-        codes = np.fromiter(map(self.__getitem__, terms), np.int64, len(terms))
-        known = codes[codes >= 0]
-        return np.sort(known if len(known) >= FEW_TERMS else np.where(codes < 0, -codes - 1, codes))
+        self._lexicon = lexicon
+        self._codes: dict[bytes, int] = {}
+
+    def codes(self, text: str | None) -> np.ndarray:
+        """Sorted hashes of the terms that stand for a text."""
+        terms, codes = terms_of(text), self._codes
+        if len(codes) > _HELD_TERMS:
+            codes.clear()
+        for term in terms:
+            if term not in codes:
+                codes[term] = _code(term)
+        found = np.sort(np.fromiter(map(codes.__getitem__, terms), np.int64, len(terms)))
+        at = np.searchsorted(self._lexicon, found)
+        known = found[np.append(self._lexicon, -1)[at] == found]
+        return known if len(known) >= FEW_TERMS else found
+
+    def of(self, text: str | None) -> str:
+        """The fingerprint of a text."""
+        return fingerprint(self.codes(text))
 
 
 _SEEDS = np.random.default_rng(23).integers(1, 1 << 62, SUBSETS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -119,17 +128,9 @@ def fingerprint_texts(docs: DataFrame, lexicon: np.ndarray, texts: dict[str, str
     schema = T.StructType([*(docs.schema[c] for c in kept), *(T.StructField(name, T.StringType()) for name in texts.values())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = _Terms(lexicon)
+        prints = Fingerprinter(lexicon)
         for batch in batches:
-            columns, known = [], {}  # one text may stand in several columns
-            for i in range(len(texts)):
-                values = batch.column(i).to_pylist()
-                for text in values:
-                    if text not in known:
-                        known[text] = fingerprint(terms.sorted_codes(terms_of(text)))
-                columns.append(pa.array([known[text] for text in values], pa.string()))
-            if len(terms) > _KEPT_TERMS:
-                terms.clear()
+            columns = [pa.array([prints.of(text.as_py()) for text in batch.column(i)], pa.string()) for i in range(len(texts))]
             yield pa.RecordBatch.from_arrays([*batch.columns[len(texts):], *columns], schema.names)
 
     return docs.select(*texts, *kept).mapInArrow(run, schema)

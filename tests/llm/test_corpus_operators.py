@@ -350,3 +350,24 @@ def test_fingerprints_survive_edits(spark):
     mixing.mix_report, mixing.mix_documents, packing.packing_report, language_model.language_model_report])
 def test_empty_table(spark, report):
     assert report(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_fingerprints_match_plain_reading():
+    r = random.Random(8)
+    words = [f"t{i}" for i in range(400)]
+    lexicon = np.sort(np.array([xxhash.xxh64_intdigest(w.encode()) >> 1 for w in words[:300]], np.int64))
+    prints, seeds, whole = fingerprints.Fingerprinter(lexicon), [int(s) for s in fingerprints._SEEDS], (1 << 64) - 1
+    for size in (0, 1, 2, 5, 80, 400):
+        text = " ".join(r.choices([w.upper() for w in words], k=size))
+        codes = {xxhash.xxh64_intdigest(w.lower().encode()) >> 1 for w in text.split()}
+        known = codes & set(lexicon.tolist())
+        codes = known if len(known) >= fingerprints.FEW_TERMS else codes
+        expected = ""
+        for part in fingerprints.SUBSET_SIZES:
+            for seed in seeds:
+                drawn = [c for c in codes if ((c * seed & whole) >> 40) % part == 0]
+                expected += f"{sum((c * seeds[0] & whole) ^ (c >> 31) for c in drawn) % (1 << 64) % 65535 + 1:04x}" if drawn else "0000"
+        # sparser subsets are left empty from the first size on that no term belongs to
+        groups = [expected[i:i + 4 * len(seeds)] for i in range(0, len(expected), 4 * len(seeds))]
+        first = next((i for i, g in enumerate(groups) if not g.strip("0")), len(groups))
+        assert prints.of(text) == "".join(groups[:first]) + "0" * 4 * len(seeds) * (len(groups) - first)
