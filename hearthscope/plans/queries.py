@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from hearthscope.operators import age_model as am
 from hearthscope.operators import approx as ap
+from hearthscope.operators import campaigns as cp
 from hearthscope.operators import carriers as ca
 from hearthscope.operators import enrichment as en
 from hearthscope.operators import graph as gr
@@ -371,6 +372,34 @@ def segment_history(spark, data_dir):
 # ------------------------------------------------------------ targeting outputs
 
 
+def audience_cube(spark, data_dir):
+    """Audience sizes for every combination of segment, state, affluence and home Wi-Fi."""
+    return cp.audience_cube(Audience(spark, data_dir).enriched)
+
+
+def campaign_test_groups(spark, data_dir):
+    """Segmented households split into a campaign and a control group that share no device."""
+    return cp.campaign_test_groups(Audience(spark, data_dir).segments)
+
+
+def app_media_plan(spark, data_dir):
+    """App categories per segment in the order in which each adds most new devices."""
+    checkpoint_dir(spark)
+    a = Audience(spark, data_dir)
+    return cp.app_media_plan(a.segments, a.apps)
+
+
+def family_plan_leads(spark, data_dir):
+    """Households split between mobile carriers, with the devices each carrier could win over."""
+    a = Audience(spark, data_dir)
+    return ca.family_plan_leads(a.members, a.telco)
+
+
+def carrier_churn_scores(spark, data_dir, as_of="202405"):
+    """How likely each device is to change its main mobile carrier in the month after ``as_of``."""
+    return ca.carrier_churn_scores(Audience(spark, data_dir).telco, as_of)
+
+
 def empty_nester_lookalikes(spark, data_dir):
     """Devices outside every segment, scored by likeness to empty nesters."""
     a = Audience(spark, data_dir)

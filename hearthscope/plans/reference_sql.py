@@ -722,3 +722,35 @@ SELECT household_id, segment, min(snapshot) AS valid_from, max(snapshot) AS vali
     max(place) = (SELECT max(place) FROM timeline) AS is_current
 FROM placed GROUP BY household_id, segment, run
 """
+
+_NAMED_SUBSET = " || ".join(
+    f"CASE WHEN grouping({d}) = 0 THEN ['{d}'] ELSE [] END" for d in ("segment", "state", "final_affluence", "has_wifi"))
+
+AUDIENCE_CUBE_SQL = f"""{_ALL},
+base AS (
+    SELECT w.household_id, w.ifa, w.segment, {_KNOWN_STATE.format('w.home_state')} AS state, l.final_affluence, w.has_wifi
+    FROM wifi w LEFT JOIN latest l ON w.ifa = l.ifa
+)
+SELECT {_NAMED_SUBSET} AS grouped_by, segment, state, final_affluence, has_wifi,
+    count(DISTINCT household_id) AS households, count(DISTINCT ifa) AS devices
+FROM base GROUP BY CUBE (segment, state, final_affluence, has_wifi)
+HAVING count(*) > 0
+"""
+
+FAMILY_PLAN_LEADS_SQL = f"""{_ALL},
+sums AS (
+    SELECT ifa, month, lower(trim(carrier)) AS carrier, round(sum(coalesce(connection_brq, 0)), 2) AS brq
+    FROM entries WHERE carrier_con_type = 'CELLULAR' AND trim(carrier) <> '' GROUP BY ALL
+),
+newest AS (
+    SELECT ifa, carrier FROM (
+        SELECT *, row_number() OVER (PARTITION BY ifa ORDER BY month DESC, brq DESC, carrier) AS rn FROM sums) t WHERE rn = 1
+),
+devices AS (
+    SELECT DISTINCT household_id, ifa, carrier FROM eligible JOIN newest USING (ifa)
+    WHERE ifa <> '00000000-0000-0000-0000-000000000000'
+)
+SELECT d.household_id, d.carrier, count(DISTINCT d.ifa) AS customers, list_sort(list(DISTINCT o.ifa)) AS prospects
+FROM devices d JOIN devices o ON o.household_id = d.household_id AND o.carrier <> d.carrier
+GROUP BY d.household_id, d.carrier
+"""
