@@ -97,7 +97,7 @@ LICENSES = (
 # {name} and {tag} stand for a license's name and SPDX identifier.
 FORMS = (
     (0, r"spdx license identifier (?:{tag})"),
-    (1, r"licensed (?:\w+ ){{0,3}}?under (?:the )?(?:terms of the )?(?:{name})(?: licen[cs]e)?(?: version \d+(?: \d+)?)?"),
+    (1, r"licensed (?:\w+ ){{0,3}}?under (?:the |an? )?(?:terms of the )?(?:{name})(?: licen[cs]e)?(?: version \d+(?: \d+)?)?"),
     (1, r"(?:released|distributed|provided|published|available|covered) (?:\w+ ){{0,3}}?under (?:the )?(?:terms of the )?"
         r"(?=(?:\w+ ){{1,8}}?licen[cs]e)(?:{name})(?: licen[cs]e)?(?: version \d+(?: \d+)?)?"),
     (1, r"(?:subject to|governed by|in accordance with|permitted by) (?:the )?(?:terms of )?(?:the )?(?:{name}) licen[cs]e"),
@@ -132,6 +132,29 @@ SENTENCES = (
     ("public-domain", "the public domain", r"(?:released|dedicated|placed|put|donated|contributed|committed) (?:\S+ ){0,4}?(?:in|into|to) the public domain"),
     ("public-domain", "the public domain", r"this (?:\S+ ){1,3}?is (?:\S+ )?in the public domain"),
 )
+# The notices that these licenses ask for, and their headings, name the version well after the license.
+GNU_LICENSES = (
+    ("gpl-1", "general public license", r"1", r"february 1989"),
+    ("gpl-2", "general public license", r"2", r"june 1991"),
+    ("gpl-3", "general public license", r"3", r"29 june 2007"),
+    ("lgpl-2", "library general public license", r"2", r"june 1991"),
+    ("lgpl-2.1", "lesser general public license", r"2 1", r"february 1999"),
+    ("lgpl-3", "lesser general public license", r"3", r"29 june 2007"),
+    ("agpl-3", "affero general public license", r"3", r"19 november 2007"),
+)
+GNU_NOTICE = (r"(?:redistribute it and or modify it )?under the terms of the (?:gnu )?{name} as published by the free software foundation "
+              r"(?:either )?version {version}(?: 0)? of the license(?: or at your option any later version)?")
+GNU_HEADING = r"gnu {name} version {version} {date}"
+NOTICES = (
+    ("mpl-2", "mozilla public license", r"subject to the terms of the mozilla public license v(?:ersion)? 2 0"),
+    ("mpl-2", "mozilla public license", r"mozilla public license version 2 0 1 definitions"),
+    ("mpl-1.1", "mozilla public license", r"subject to the mozilla public license version 1 1"),
+    ("epl", "eclipse public license", r"under the terms of the eclipse public license v?(?:ersion )?[12] 0"),
+    ("cddl", "common development and distribution", r"subject to the terms of the common development and distribution license"),
+    ("apache-2", "apache license", r"apache license version 2 0 january 2004"),
+    ("bsd", "a bsd style license", r"governed by a bsd style license(?: that can be found in the license file)?"),
+    ("mit", "an mit style license", r"governed by an mit style license(?: that can be found in the license file)?"),
+)
 # Confidence of a detection by priority.
 CONFIDENCE = (1.0, 0.9, 0.7, 0.5)
 
@@ -155,9 +178,12 @@ class Rule:
 
 
 def default_rules() -> list[Rule]:
-    """Every license name in every form, the pinned phrases and the sentences of license texts."""
+    """Every license name in every form, the pinned phrases, and the sentences and notices of licenses."""
     pinned = [Rule(label, phrase, phrase, 0, True) for phrase, label in PINNED_PHRASES]
     sentences = [Rule(label, keyword, pattern, 1) for label, keyword, pattern in SENTENCES]
+    sentences += [Rule(label, keyword, pattern, 1, gate=FORM_GATE) for label, keyword, pattern in NOTICES]
+    sentences += [Rule(label, name, text.format(name=name, version=version, date=date), 1, gate=FORM_GATE)
+                  for label, name, version, date in GNU_LICENSES for text in (GNU_NOTICE, GNU_HEADING)]
     return pinned + sentences + [
         Rule(label, " spdx" if "{tag}" in form else f" {keyword}", form.format(name=name, tag=tag), priority, gate=FORM_GATE)
         for priority, form in FORMS for label, keyword, name, tag in LICENSES if tag or "{tag}" not in form]
@@ -217,13 +243,15 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     """
     rules = default_rules() if rules is None else rules
     cleaned = F.translate(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), BREAKS, " "), _UPPER, _LOWER)
-    words = docs.withColumn("_words", F.concat(F.lit(" "), F.trim(cleaned), F.lit(" ")))
+    # the row travels as a struct, out of the way of the names used here
+    words = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_doc"),
+                        F.concat(F.lit(" "), F.trim(cleaned), F.lit(" ")).alias("_words"))
     none = f"cast(array() as array<{_SPAN}>)"
     found = words.withColumn("_found", F.expr(f"CASE WHEN {_gate_sql(rules)} THEN {_MATCHES.format(rules=_rules_sql(rules))} ELSE {none} END"))
-    return found.withColumns({
-        "n_words": F.expr(f"CAST(IF(_words = '  ', 0, {_spaces('_words')} - 1) AS BIGINT)"),
-        "detections": F.expr(f"IF(size(_found) = 0, {none}, {_UNCOVERED})"),
-    }).drop("_words", "_found")
+    return found.select(
+        *[F.col(f"_doc.`{c}`") for c in docs.columns if c not in ("n_words", "detections")],
+        F.expr(f"CAST(IF(_words = '  ', 0, {_spaces('_words')} - 1) AS BIGINT)").alias("n_words"),
+        F.expr(f"IF(size(_found) = 0, {none}, {_UNCOVERED})").alias("detections"))
 
 
 def license_report(docs: DataFrame, text: str = "text") -> DataFrame:

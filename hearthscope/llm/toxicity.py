@@ -318,5 +318,7 @@ def toxicity_report(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents predicted to be toxic."""
     model = fit_toxicity(docs, labels.where(~is_held_out("doc_id")))
-    return score_toxicity(docs, model, keep=docs.columns, score="_toxicity").where(
-        F.col("_toxicity") < THRESHOLD).drop("_toxicity")
+    score = "_toxicity"
+    while score in docs.columns:
+        score = f"_{score}"
+    return score_toxicity(docs, model, keep=docs.columns, score=score).where(F.col(score) < THRESHOLD).drop(score)

@@ -69,6 +69,15 @@ def test_license_phrases_match_brute_force(spark):
     ("This code is released into the public domain.", "public-domain"),
     ("This is free and unencumbered software released into the public domain.", "unlicense"),
     ("a library of source code in the public square", ""),
+    ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+     "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "gpl-3"),
+    ("GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", "gpl-3"),
+    ("modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either "
+     "version 2.1 of the License", "lgpl-2.1"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed "
+     "with this file, You can obtain one.", "mpl-2"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "cc-by-sa"),
+    ("Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.", "bsd"),
 ])
 def test_covered_mentions_are_suppressed(spark, text, labels):
     assert license_scan.license_report(table(spark, [text])).first().labels == labels
@@ -371,3 +380,14 @@ def test_fingerprints_match_plain_reading():
         groups = [expected[i:i + 4 * len(seeds)] for i in range(0, len(expected), 4 * len(seeds))]
         first = next((i for i, g in enumerate(groups) if not g.strip("0")), len(groups))
         assert prints.of(text) == "".join(groups[:first]) + "0" * 4 * len(seeds) * (len(groups) - first)
+
+
+def test_columns_named_like_working_columns_stay(spark):
+    docs = spark.createDataFrame([(i, f"fine words {i}", "a", "b", "c") for i in range(4)],
+                                 "doc_id long, text string, _words string, _found string, _toxicity string")
+    scanned = license_scan.scan_licenses(docs)
+    assert scanned.columns == [*docs.columns, "n_words", "detections"]
+    assert {(r["_words"], r["_found"], r.n_words) for r in scanned.collect()} == {("a", "b", 3)}
+    labels = spark.createDataFrame([(0, 0), (1, 0)], "doc_id long, toxic int")
+    kept = toxicity.drop_toxic(docs, labels)
+    assert kept.columns == docs.columns and {r["_toxicity"] for r in kept.collect()} == {"c"}
