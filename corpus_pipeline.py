@@ -3,6 +3,12 @@
 Each stage takes the documents that the stage before it kept, is written as a table in the
 shared checkpoint folder and read again by the next, so a lost executor repeats at most one
 stage. All stages but the last return the columns of documents.
+
+Defined results: a null text is an empty one; it is never toxic, and of all empty texts one stays. Of
+equal or nearly equal texts the one with the smallest id stays, a null id last, and of rows with one id
+the first in the input. Documents without words have no part in the mix. Without labels nothing is
+toxic. An empty table gives no sequences. Columns
+beside ``doc_id``, ``text`` and ``source`` go along unchanged until texts are packed.
 """
 
 from __future__ import annotations
