@@ -1,18 +1,22 @@
 """Scoring text with a log-bilinear language model trained by noise-contrastive estimation.
 
-The model predicts a token's class from the two tokens before it. The most frequent tokens are
-classes of their own; the others share classes by their last letters, and within a class a token
-is as likely as its smoothed count says. A context's classes have vectors that are weighted and
-added; the product with a class's own vector, plus a bias, is that class's score.
+The model predicts a token in two steps from the two tokens before it: its class, then the token
+within the class. The most frequent tokens are classes of their own; the others share classes by
+their last letters. A context's classes have vectors that are weighted and added; the product with
+the vector of a class, or of a frequent token among those of its class, plus a bias, is the score.
+Rare tokens have no vector: within its class such a token is as likely as its smoothed count says.
+
+Vectors and classes grow with the corpus. A token is frequent from a count that rises more slowly
+than the corpus does, and there are about three times the square root of their number of classes.
 
 Training compares each token with noise drawn from the classes' frequencies, so no step needs
 the sum over all classes. Every task trains on its share of the text from the same start, and
 the parameters are averaged by the number of tokens behind them. For scoring, batched matrix
 products give every context's exact normaliser, so the probabilities sum to one.
 
-Token counts are exact and cover all training text. Frequent tokens are few by definition (a
-token with a fixed share of all tokens) and travel to every task; the rest are looked up by a
-join, one row per document and rare token.
+Token counts are exact and cover all training text. Frequent tokens travel to every task: N tokens
+of text have at most 3400 times the fourth root of N of them. The rest are looked up by a join, one
+row per document and rare token.
 
 Defined results: a null or empty text is its end token alone; null ids count as training text;
 repeated rows are scored, and learnt from, once per row.
@@ -20,6 +24,7 @@ repeated rows are scored, and learnt from, once per row.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,18 +37,17 @@ from pyspark.sql import functions as F
 
 from hearthscope.llm.rows import ROW, numbered, settled
 
-OWN_CLASSES = 256
-ENDING_CLASSES = 128
-CLASSES = OWN_CLASSES + ENDING_CLASSES
 VECTOR = 24
 NOISE = 24
+TOKEN_NOISE = 2
 BATCH = 2048
+TOKEN_BATCH = 8 * BATCH
 RATE = 0.08
 SMOOTHING = 0.1
-# A token with at least this share of all tokens is frequent: there are at most 1 / share.
-FREQUENT_SHARE = 5e-6
+FREQUENT = 3400
 END = b"\n"
 _KEPT_WORDS = 300_000
+_SCORES = 1 << 21
 _LN10 = np.log(10)
 
 
@@ -58,7 +62,12 @@ def _code(word: bytes) -> int:
 
 
 def _ending(word: bytes) -> int:
-    return OWN_CLASSES + xxhash.xxh32_intdigest(word[-2:]) % ENDING_CLASSES
+    return xxhash.xxh32_intdigest(word[-2:]) >> 1
+
+
+def frequent_times(total: int) -> float:
+    """How often a token must occur among ``total`` to be frequent."""
+    return max(2.0, total ** 0.75 / FREQUENT)
 
 
 def count_tokens(texts: DataFrame) -> DataFrame:
@@ -87,101 +96,124 @@ def count_tokens(texts: DataFrame) -> DataFrame:
 
 @dataclass
 class Vocabulary:
-    """What every task knows of the counts: totals, frequent tokens and their classes."""
+    """What every task knows of the counts.
+
+    Units are the frequent tokens in the order of their classes, then the endings that stand for
+    rare tokens. The first ``own`` tokens are the classes of the same numbers.
+    """
 
     total: int
     distinct: int
     codes: np.ndarray
-    times: np.ndarray
-    classes: np.ndarray
+    own: int
+    unit_class: np.ndarray
+    unit_times: np.ndarray
     class_times: np.ndarray
     class_distinct: np.ndarray
 
+    @property
+    def classes(self) -> int:
+        return len(self.class_times)
+
+    def shared(self) -> tuple[np.ndarray, np.ndarray]:
+        """Smoothed counts of the frequent tokens that share classes, and where each class's begin."""
+        tokens = slice(self.own, len(self.codes))
+        return self.unit_times[tokens] + SMOOTHING, np.searchsorted(self.unit_class[tokens], np.arange(self.classes + 1))
+
 
 def read_vocabulary(counts: DataFrame) -> Vocabulary:
-    """Totals and frequent tokens from a table of counts."""
+    """Totals, frequent tokens and classes from a table of counts."""
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where(F.col("times") >= max(2.0, total * FREQUENT_SHARE)).toArrow()
-    codes, endings, times = (frequent.column(c).to_numpy() for c in ("token", "ending", "times"))
+    frequent = counts.where(F.col("times") >= frequent_times(total)).toArrow()
+    codes, ending, times = (frequent.column(c).to_numpy() for c in ("token", "ending", "times"))
+    endings = max(1, math.isqrt(len(codes)))
+    own = min(2 * endings, len(codes))
     order = np.lexsort((codes, -times))
-    codes, classes, times = codes[order], endings[order].astype(np.int64), times[order]
-    own = min(OWN_CLASSES, len(codes))
-    class_times, class_distinct = np.zeros(CLASSES), np.zeros(CLASSES)
-    for ending, t, n in counts.groupBy("ending").agg(F.sum("times"), F.count(F.lit(1))).collect():
-        class_times[ending], class_distinct[ending] = t, n
-    np.subtract.at(class_times, classes[:own], times[:own])
-    np.subtract.at(class_distinct, classes[:own], 1)
-    classes[:own] = np.arange(own)
-    class_times[:own], class_distinct[:own] = times[:own], 1
-    return Vocabulary(total, distinct, codes, times, classes, class_times, class_distinct)
+    classes = np.concatenate([np.arange(own), own + ending[order[own:]] % endings])
+    by_class = np.argsort(classes, kind="stable")
+    order, classes = order[by_class], classes[by_class]
+    class_times, class_distinct = np.zeros(own + endings), np.zeros(own + endings)
+    for number, t, n in counts.groupBy(F.col("ending") % endings).agg(F.sum("times"), F.count(F.lit(1))).collect():
+        class_times[own + number], class_distinct[own + number] = t, n
+    np.subtract.at(class_times, own + ending[order[:own]] % endings, times[order[:own]])
+    np.subtract.at(class_distinct, own + ending[order[:own]] % endings, 1)
+    class_times[:own], class_distinct[:own] = times[order[:own]], 1
+    return Vocabulary(total, distinct, codes[order], own, np.concatenate([classes, own + np.arange(endings)]),
+                      np.concatenate([times[order], np.zeros(endings, np.int64)]), class_times, class_distinct)
+
+
+class Units(dict):
+    """The unit of each word."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
+        self._frequent = {code: unit for unit, code in enumerate(vocabulary.codes.tolist())}
+        self._endings = len(vocabulary.unit_class) - len(vocabulary.codes)
+
+    def unit(self, word: bytes, code: int) -> int:
+        known = self._frequent.get(code)
+        return len(self._frequent) + _ending(word) % self._endings if known is None else known
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = unit = self.unit(word, _code(word))
+        return unit
 
 
-class Lookup(dict):
-    """Numbers words as they come; arrays hold each number's class, count and hash."""
+class Lookup(Units):
+    """Numbers words as they come; lists hold each number's unit and hash."""
 
     def __init__(self, vocabulary: Vocabulary):
-        super().__init__()
-        self._frequent = dict(zip(vocabulary.codes.tolist(), zip(vocabulary.classes.tolist(), vocabulary.times.tolist(), strict=True), strict=True))
-        self.classes, self.times, self.codes = [], [], []
+        super().__init__(vocabulary)
+        self.units, self.codes = [], []
 
     def __missing__(self, word: bytes) -> int:
         code = _code(word)
-        known = self._frequent.get(code)
-        self.classes.append(known[0] if known else _ending(word))
-        self.times.append(known[1] if known else 0)
+        self.units.append(self.unit(word, code))
         self.codes.append(code)
         self[word] = number = len(self.codes) - 1
         return number
 
-    def class_of(self) -> dict[bytes, int]:
-        """Words' classes alone, for reading text that needs nothing else."""
-        return _Classes(self._frequent)
-
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
 
     def trim(self) -> None:
         if len(self) > _KEPT_WORDS:
             self.clear()
-            self.classes, self.times, self.codes = [], [], []
-
-
-class _Classes(dict):
-    def __init__(self, frequent: dict[int, tuple[int, int]]):
-        super().__init__()
-        self._frequent = frequent
-
-    def __missing__(self, word: bytes) -> int:
-        known = self._frequent.get(_code(word))
-        self[word] = found = known[0] if known else _ending(word)
-        return found
+            self.units, self.codes = [], []
 
 
 @dataclass
 class LogBilinear:
-    """Vectors of classes as context and as prediction, the two places' weights, and biases."""
+    """Vectors of classes as context and as prediction, the two places' weights, biases, and the
+    vectors of frequent tokens in shared classes, each with its bias at the end.
+    """
 
     context: np.ndarray
     places: np.ndarray
     target: np.ndarray
     bias: np.ndarray
+    tokens: np.ndarray
 
     @classmethod
-    def start(cls, noise: np.ndarray, seed: int = 11) -> LogBilinear:
-        r = np.random.default_rng(seed)
-        return cls(r.normal(0, 0.3, (CLASSES, VECTOR)), np.ones((2, VECTOR)), r.normal(0, 0.1, (CLASSES, VECTOR)), np.log(noise))
+    def start(cls, vocabulary: Vocabulary, seed: int = 11) -> LogBilinear:
+        """Before training every token is as likely as its count says."""
+        r, size = np.random.default_rng(seed), (vocabulary.classes, VECTOR)
+        times = vocabulary.shared()[0]
+        tokens = np.column_stack([np.zeros((len(times), VECTOR)), np.log(times)])
+        return cls(r.normal(0, 0.3, size), np.ones((2, VECTOR)), r.normal(0, 0.1, size), np.log(_noise(vocabulary)), tokens)
 
     def parts(self) -> list[np.ndarray]:
-        return [self.context, self.places, self.target, self.bias]
+        return [self.context, self.places, self.target, self.bias, self.tokens]
 
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts()])
+    def rows(self) -> np.ndarray:
+        """All parameters as rows of one width."""
+        plain = np.concatenate([self.context, self.places])
+        return np.concatenate([np.column_stack([plain, np.zeros(len(plain))]), np.column_stack([self.target, self.bias]), self.tokens])
 
     @classmethod
-    def from_flat(cls, values: np.ndarray) -> LogBilinear:
-        sizes = [(CLASSES, VECTOR), (2, VECTOR), (CLASSES, VECTOR), (CLASSES,)]
-        cuts = np.cumsum([int(np.prod(s)) for s in sizes])[:-1]
-        return cls(*(p.reshape(s) for p, s in zip(np.split(values, cuts), sizes, strict=True)))
+    def from_rows(cls, rows: np.ndarray, classes: int) -> LogBilinear:
+        context, places, target, tokens = np.split(rows, np.cumsum([classes, 2, classes]))
+        return cls(context[:, :-1], places[:, :-1], target[:, :-1], target[:, -1], tokens)
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Score of a class after another one place before, and two, and the log of each
@@ -189,13 +221,32 @@ class LogBilinear:
         """
         near = (self.context * self.places[0]) @ self.target.T + self.bias
         far = (self.context * self.places[1]) @ self.target.T
-        normaliser = np.empty((CLASSES, CLASSES))
+        normaliser = np.empty_like(near)
         grown = np.exp(far - far.max(axis=1, keepdims=True))
-        for i in range(CLASSES):
+        for i in range(len(near)):
             top = near[i].max()
             normaliser[i] = np.log(grown @ np.exp(near[i] - top)) + top + far.max(axis=1)
         return near, far, normaliser
 
+    def within_classes(self, near: np.ndarray, far: np.ndarray, token: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        """Log probability of each frequent token among those of its class, after two classes."""
+        one, two = self.context * self.places[0], self.context * self.places[1]
+        out = np.empty(len(token))
+        order = np.argsort(token)
+        ends = np.searchsorted(token[order], begins)
+        for number in np.flatnonzero(np.diff(ends)):
+            low, high = begins[number:number + 2]
+            vectors, bias = self.tokens[low:high, :-1].T, self.tokens[low:high, -1]
+            step = max(1, _SCORES // (high - low))
+            for at in range(ends[number], ends[number + 1], step):
+                rows = order[at:min(at + step, ends[number + 1])]
+                scores = (one[near[rows]] + two[far[rows]]) @ vectors + bias
+                top = scores.max(axis=1)
+                right = scores[np.arange(len(rows)), token[rows] - low] - top
+                scores -= top[:, None]
+                out[rows] = right - np.log(np.exp(scores, out=scores).sum(axis=1))
+        return out
+
 
 def _summed(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
     """Rows of ``values`` added up by owner."""
@@ -210,30 +261,67 @@ def _summed(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
 class Trainer:
     """Noise-contrastive steps with a step size per parameter."""
 
-    def __init__(self, noise: np.ndarray, seed: int):
-        self.model = LogBilinear.start(noise)
-        self._parts = [p.astype(np.float32) for p in self.model.parts()]
-        self._squares = [np.full_like(p, 1e-2) for p in self._parts]
-        self._noise, self._log_noise = noise, np.log(NOISE * noise).astype(np.float32)
+    def __init__(self, vocabulary: Vocabulary, seed: int):
+        self._parts = [p.astype(np.float32) for p in LogBilinear.start(vocabulary).parts()]
+        self._squares = [np.full_like(p, 1e-2) for p in self._parts[:-1]]
+        self._noise = _noise(vocabulary)
+        self._log_noise = np.log(NOISE * self._noise).astype(np.float32)
         self._random = np.random.default_rng(seed)
+        times, begins = vocabulary.shared()
+        sizes = np.diff(begins)
+        self._summed_times = np.concatenate([[0], np.cumsum(times)])
+        self._low, self._high = np.repeat(begins[:-1], sizes), np.repeat(begins[1:], sizes)
+        whole = self._summed_times[self._high] - self._summed_times[self._low]
+        self._log_token_noise = np.log(TOKEN_NOISE * times / whole).astype(np.float32)
+        self._token_squares = np.ones_like(self._parts[-1])
+        self._parts[-1][:, -1] -= np.log(whole)  # noise-contrastive scores are log probabilities
+        self.seen = np.zeros(len(times))
 
     def step(self, far: np.ndarray, near: np.ndarray, token: np.ndarray) -> None:
-        context, places, target, bias = self._parts
-        drawn = self._random.choice(CLASSES, NOISE, p=self._noise)
+        """Learn to tell classes from noise."""
+        context, places, target, bias, _ = self._parts
+        size = len(context)
+        drawn = self._random.choice(size, NOISE, p=self._noise)
         a, b = context[near], context[far]
         guess = a * places[0] + b * places[1]
         right = 1 - _sigmoid(np.einsum("ij,ij->i", guess, target[token]) + bias[token] - self._log_noise[token])
         wrong = -_sigmoid(guess @ target[drawn].T + bias[drawn] - self._log_noise[drawn])
         back = right[:, None] * target[token] + wrong @ target[drawn]
-        pull = _summed(np.column_stack([right[:, None] * guess, right]), token, CLASSES)
+        pull = _summed(np.column_stack([right[:, None] * guess, right]), token, size)
         np.add.at(pull, drawn, np.column_stack([wrong.T @ guess, wrong.sum(axis=0)]))
-        moves = [_summed(back * places[0], near, CLASSES) + _summed(back * places[1], far, CLASSES),
+        moves = [_summed(back * places[0], near, size) + _summed(back * places[1], far, size),
                  np.stack([(back * a).sum(axis=0), (back * b).sum(axis=0)]), pull[:, :-1], pull[:, -1]]
-        for part, square, move in zip(self._parts, self._squares, moves, strict=True):
+        for part, square, move in zip(self._parts, self._squares, moves, strict=False):
             move = move / len(token)
             square += move * move
             part += RATE * move / np.sqrt(square)
 
+    def step_within(self, far: np.ndarray, near: np.ndarray, token: np.ndarray) -> None:
+        """Learn to tell frequent tokens from noise of their own class."""
+        context, places, _, _, tokens = self._parts
+        guess = np.ones((len(token), VECTOR + 1), np.float32)
+        guess[:, :-1] = context[near] * places[0] + context[far] * places[1]
+        low, high = self._low[token], self._high[token]
+        begin, end = self._summed_times[low], self._summed_times[high]
+        owners, pulls = [token], [1 - self._likely(guess, token)]
+        for _ in range(TOKEN_NOISE):
+            at = begin + self._random.random(len(token)) * (end - begin)
+            drawn = np.clip(np.searchsorted(self._summed_times, at, "right") - 1, low, high - 1)
+            owners.append(drawn)
+            pulls.append(-self._likely(guess, drawn))
+        owner = np.concatenate(owners)
+        order = np.argsort(owner)
+        owner = owner[order]
+        starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+        move = np.add.reduceat(guess[order % len(token)] * np.concatenate(pulls)[order, None], starts, axis=0)
+        moved = owner[starts]
+        self._token_squares[moved] += move * move
+        tokens[moved] += RATE * move / np.sqrt(self._token_squares[moved])
+        self.seen += np.bincount(token, minlength=len(tokens))
+
+    def _likely(self, guess: np.ndarray, token: np.ndarray) -> np.ndarray:
+        return _sigmoid(np.einsum("ij,ij->i", guess, self._parts[-1][token]) - self._log_token_noise[token])
+
     def result(self) -> LogBilinear:
         return LogBilinear(*(p.astype(np.float64) for p in self._parts))
 
@@ -254,27 +342,36 @@ def _contexts(classes: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """Fit the model to column ``text``; every task's parameters count by its tokens."""
-    noise = _noise(vocabulary)
+    """Fit the model to column ``text``. A task's parameters count by its tokens, the vector of a
+    token by how often the task has seen it.
+    """
+    columns = [f"v{i}" for i in range(VECTOR + 1)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        class_of, trainer, seen = Lookup(vocabulary).class_of(), Trainer(noise, 1), 0
+        units, trainer, seen = Units(vocabulary), Trainer(vocabulary, 1), 0
+        own, frequent = vocabulary.own, len(vocabulary.codes)
         held, size = [], 0
 
         def learn() -> None:
             rows = np.concatenate(held, axis=1)
             rows = rows[:, np.random.default_rng(seen).permutation(rows.shape[1])]
+            token = vocabulary.unit_class[rows[2]]
             for at in range(0, rows.shape[1], BATCH):
-                trainer.step(*rows[:, at:at + BATCH])
+                trainer.step(rows[0, at:at + BATCH], rows[1, at:at + BATCH], token[at:at + BATCH])
+            rows = rows[:, (rows[2] >= own) & (rows[2] < frequent)]
+            for at in range(0, rows.shape[1], TOKEN_BATCH):
+                part = rows[:, at:at + TOKEN_BATCH]
+                trainer.step_within(part[0], part[1], part[2] - own)
 
         for batch in batches:
             for text in batch.column(0):
                 words = tokens_of(text.as_py())
-                classes = np.fromiter(map(class_of.__getitem__, words), np.int16, len(words))
-                held.append(np.stack([*_contexts(classes, classes[-1]), classes]))
+                found = np.fromiter(map(units.__getitem__, words), np.int32, len(words))
+                classes = vocabulary.unit_class[found]
+                held.append(np.stack([*_contexts(classes, classes[-1]), found]).astype(np.int32))
                 size += len(words)
-                if len(class_of) > _KEPT_WORDS:
-                    class_of.clear()
+                if len(units) > _KEPT_WORDS:
+                    units.clear()
                 if size >= 64 * BATCH:
                     seen += size
                     learn()
@@ -283,17 +380,17 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
             seen += size
             learn()
         if seen:
-            values = trainer.result().flat()
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values), pa.array(np.full(len(values), float(seen)))],
-                                             ["place", "value", "tokens"])
+            rows = trainer.result().rows()
+            weight = np.concatenate([np.full(len(rows) - len(trainer.seen), float(seen)), trainer.seen])
+            place = np.flatnonzero(weight)
+            yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(weight[place]), *map(pa.array, rows[place].T)],
+                                             ["place", "tokens", *columns])
 
-    parts = texts.select("text").mapInArrow(run, "place long, value double, tokens double")
-    mean = parts.groupBy("place").agg((F.sum(F.col("value") * F.col("tokens")) / F.sum("tokens")).alias("value")).toArrow()
-    if not mean.num_rows:
-        return LogBilinear.start(noise)
-    values = np.empty(mean.num_rows)
-    values[mean.column("place").to_numpy()] = mean.column("value").to_numpy()
-    return LogBilinear.from_flat(values)
+    parts = texts.select("text").mapInArrow(run, "place long, tokens double, " + ", ".join(f"{c} double" for c in columns))
+    mean = parts.groupBy("place").agg(*((F.sum(F.col(c) * F.col("tokens")) / F.sum("tokens")).alias(c) for c in columns)).toArrow()
+    rows = LogBilinear.start(vocabulary).rows()
+    rows[mean.column("place").to_numpy()] = np.column_stack([mean.column(c).to_numpy() for c in columns])
+    return LogBilinear.from_rows(rows, vocabulary.classes)
 
 
 _SCORED = f"{ROW} long, token long, times int, text struct<tokens:long,known:long,counts:double,model:double>"
@@ -301,33 +398,45 @@ _SCORED = f"{ROW} long, token long, times int, text struct<tokens:long,known:lon
 
 def _scored(docs: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> DataFrame:
     """For each text one row with what frequent tokens give, and one per rare token in it."""
+    own, frequent = vocabulary.own, len(vocabulary.codes)
+    times, begins = vocabulary.shared()
+    # log10 of what a unit adds to its class: frequent tokens share the class's part for them
     spread = np.log10(vocabulary.class_times + SMOOTHING * (vocabulary.class_distinct + 1))
-    spread[:min(OWN_CLASSES, len(vocabulary.codes))] = 0
+    together = np.diff(np.concatenate([[0], np.cumsum(times)])[begins])
+    part = -spread[vocabulary.unit_class]
+    part[:own] = 0
+    part[own:frequent] += np.log10(together[vocabulary.unit_class[own:frequent]])
+    log_times = np.log10(vocabulary.unit_times + SMOOTHING)
+    log_times[frequent:] = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lookup, (near, far, normaliser) = Lookup(vocabulary), model.tables()
-        own = spread == 0
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                numbers = [lookup.numbers(tokens_of(t.as_py())) for t in part.column(0)]
-                classes, times, codes = (np.array(x, np.int64) for x in (lookup.classes, lookup.times, lookup.codes))
-                row_ids = part.column(1).to_numpy()
-                rows, tokens, counts, texts = [], [], [], []
-                for row, ids in zip(row_ids.tolist(), numbers, strict=True):
-                    c, n = classes[ids], times[ids]
+                docs = batch.slice(at, 512)
+                numbers = [lookup.numbers(tokens_of(t.as_py())) for t in docs.column(0)]
+                units, codes = np.array(lookup.units, np.int64), np.array(lookup.codes, np.int64)
+                row_ids = docs.column(1).to_numpy()
+                rows, tokens, counts, texts, shared = [], [], [], [], []
+                for place, (row, ids) in enumerate(zip(row_ids.tolist(), numbers, strict=True)):
+                    unit = units[ids]
+                    c = vocabulary.unit_class[unit]
                     back2, back1 = _contexts(c, c[-1])
-                    frequent = n > 0
-                    log_counts = np.log10(n[frequent] + SMOOTHING)
-                    score = (near[back1, c] + far[back2, c] - normaliser[back1, back2]).sum() / _LN10
-                    score += log_counts[~own[c[frequent]]].sum() - spread[c].sum()
-                    texts.append((len(ids), int(frequent.sum()), float(log_counts.sum()), float(score)))
-                    rare, often = np.unique(ids[~frequent], return_counts=True)
+                    score = (near[back1, c] + far[back2, c] - normaliser[back1, back2]).sum() / _LN10 + part[unit].sum()
+                    known = unit < frequent
+                    inner = np.flatnonzero(known & (unit >= own))
+                    shared.append(np.stack([back1[inner], back2[inner], unit[inner] - own, np.full(len(inner), place)]))
+                    texts.append((len(ids), int(known.sum()), float(log_times[unit].sum()), float(score)))
+                    rare, often = np.unique(ids[~known], return_counts=True)
                     rows.append(np.full(len(rare), row))
                     tokens.append(codes[rare])
                     counts.append(often)
                 lookup.trim()
-                whole = pa.StructArray.from_arrays([pa.array(x) for x in zip(*texts, strict=True)], ["tokens", "known", "counts", "model"])
+                back1, back2, token, place = np.concatenate(shared, axis=1)
+                inside = np.bincount(place, model.within_classes(back1, back2, token, begins), len(texts)) / _LN10
+                n_tokens, n_known, base, score = map(np.array, zip(*texts, strict=True))
+                whole = pa.StructArray.from_arrays([pa.array(x) for x in (n_tokens, n_known, base, score + inside)],
+                                                   ["tokens", "known", "counts", "model"])
                 yield _rows(row_ids, row_ids, np.zeros(len(row_ids)), whole)
                 rare = np.concatenate(rows)
                 yield _rows(rare, np.concatenate(tokens), np.concatenate(counts), pa.nulls(len(rare), whole.type))
@@ -351,7 +460,7 @@ def score_texts(docs: DataFrame, learnt: F.Column, doc_id: str = "doc_id", text:
     model = train(texts, vocabulary)
     rows = numbered(docs, text, doc_id)
     scored = _scored(rows.select(text, ROW), vocabulary, model)
-    seen = counts.select("token", F.col("times").alias("seen")).where(F.col("seen") < max(2.0, vocabulary.total * FREQUENT_SHARE))
+    seen = counts.select("token", F.col("times").alias("seen")).where(F.col("seen") < frequent_times(vocabulary.total))
     rare = F.col("times") * F.log10(F.coalesce("seen", F.lit(0)) + SMOOTHING)
     sums = scored.join(seen, "token", "left").groupBy(ROW).agg(
         F.sum("text.tokens").alias("n_tokens"),

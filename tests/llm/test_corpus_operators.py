@@ -13,6 +13,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from hearthscope.llm import exact_dedup, fingerprints, language_model, license_scan, mixing, packing, simhash, toxicity
 
@@ -261,9 +262,45 @@ def test_base_score_is_exact_and_the_model_normalised(spark):
         assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (len(ws), sum(seen[w] > 0 for w in ws), total)
         assert rows[i].base_score == pytest.approx(base)
         assert rows[i].score < 0
-    noise = np.full(language_model.CLASSES, 1 / language_model.CLASSES)
-    near, far, normaliser = language_model.LogBilinear.start(noise).tables()
-    assert np.exp(near[3] + far[7] - normaliser[3, 7]).sum() == pytest.approx(1)
+
+
+def test_model_scores_match_plain_reading(spark):
+    r = random.Random(3)
+    texts = [" ".join(r.choice("abcdefgh") * r.randint(1, 4) for _ in range(30)) + f" only{i}" for i in range(60)] + ["", "new words here"]
+    docs = table(spark, texts)
+    learnt = docs.where("doc_id < 60")
+    counts = language_model.count_tokens(learnt)
+    vocabulary = language_model.read_vocabulary(counts)
+    model = language_model.train(learnt, vocabulary)
+    times = Counter(w for t in texts[:60] for w in language_model.tokens_of(t))
+    assert len(vocabulary.codes) == sum(n > 1 for n in times.values())  # a token seen once is rare
+    units = language_model.Units(vocabulary)
+    class_of = {w: vocabulary.unit_class[units[w]] for t in texts for w in language_model.tokens_of(t)}
+    begins = vocabulary.shared()[1]
+
+    def chance(far, near, word):
+        guess = model.context[near] * model.places[0] + model.context[far] * model.places[1]
+        shares = np.exp(model.target @ guess + model.bias)
+        c = class_of[word]
+        class_chance = shares[c] / shares.sum()
+        if c < vocabulary.own:
+            return class_chance
+        mates = [w for w in times if class_of[w] == c]
+        whole = sum(times[w] + 0.1 for w in mates) + 0.1
+        if times[word] < 2:
+            return class_chance * (times[word] + 0.1) / whole
+        together = sum(times[w] + 0.1 for w in mates if times[w] > 1)
+        scores = np.exp(model.tokens[begins[c]:begins[c + 1]] @ [*guess, 1])
+        return class_chance * together / whole * scores[units[word] - vocabulary.own - begins[c]] / scores.sum()
+
+    rows = {x.doc_id: x.score for x in language_model.score_texts(docs, F.col("doc_id") < 60).collect()}
+    for i, text in enumerate(texts):
+        words = language_model.tokens_of(text)
+        c = [class_of[w] for w in (b"\n", b"\n", *words)]
+        assert rows[i] == pytest.approx(sum(math.log10(chance(*c[k:k + 2], w)) for k, w in enumerate(words)))
+    for far, near in ((0, 1), (3, vocabulary.classes - 1)):
+        # what is missing from one is left for words never seen
+        assert 0.99 < sum(chance(far, near, w) for w in times) < 1
 
 
 def test_model_learns_order(spark):
