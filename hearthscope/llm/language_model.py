@@ -1,13 +1,13 @@
 """Scoring text with a log-bilinear language model trained by noise-contrastive estimation.
 
-The model predicts a token in two steps from the two tokens before it: its class, then the token
-within the class. The most frequent tokens are classes of their own; the others share classes by
+The model predicts a token in two steps: its class from the two tokens before it, then the token
+within the class from the token just before. The most frequent tokens are classes of their own; the others share classes by
 their last letters. A context's classes have vectors that are weighted and added; the product with
 the vector of a class, or of a frequent token among those of its class, plus a bias, is the score.
 Rare tokens have no vector: within its class such a token is as likely as its smoothed count says.
 
 Vectors and classes grow with the corpus. A token is frequent from a count that rises more slowly
-than the corpus does, and there are about three times the square root of their number of classes.
+than the corpus does, and there are about four times the square root of their number of classes.
 
 Training compares each token with noise drawn from the classes' frequencies, so no step needs
 the sum over all classes. Every task trains on its share of the text from the same start, and
@@ -39,10 +39,10 @@ from hearthscope.llm.rows import ROW, numbered, settled
 
 VECTOR = 24
 NOISE = 24
-TOKEN_NOISE = 2
-BATCH = 2048
-TOKEN_BATCH = 8 * BATCH
-RATE = 0.08
+TOKEN_NOISE = 1
+BATCH = 4096
+TOKEN_BATCH = 4 * BATCH
+RATE = 0.15
 SMOOTHING = 0.1
 FREQUENT = 3400
 END = b"\n"
@@ -126,8 +126,8 @@ def read_vocabulary(counts: DataFrame) -> Vocabulary:
     total, distinct = counts.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count(F.lit(1))).first()
     frequent = counts.where(F.col("times") >= frequent_times(total)).toArrow()
     codes, ending, times = (frequent.column(c).to_numpy() for c in ("token", "ending", "times"))
-    endings = max(1, math.isqrt(len(codes)))
-    own = min(2 * endings, len(codes))
+    endings = max(1, 2 * math.isqrt(len(codes)))
+    own = min(endings, len(codes))
     order = np.lexsort((codes, -times))
     classes = np.concatenate([np.arange(own), own + ending[order[own:]] % endings])
     by_class = np.argsort(classes, kind="stable")
@@ -147,15 +147,14 @@ class Units(dict):
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._frequent = {code: unit for unit, code in enumerate(vocabulary.codes.tolist())}
-        self._endings = len(vocabulary.unit_class) - len(vocabulary.codes)
-
-    def unit(self, word: bytes, code: int) -> int:
-        known = self._frequent.get(code)
-        return len(self._frequent) + _ending(word) % self._endings if known is None else known
+        self.frequent = {code: unit for unit, code in enumerate(vocabulary.codes.view(np.uint64).tolist())}
+        self.endings = len(vocabulary.unit_class) - len(vocabulary.codes)
 
     def __missing__(self, word: bytes) -> int:
-        self[word] = unit = self.unit(word, _code(word))
+        unit = self.frequent.get(xxhash.xxh64_intdigest(word))
+        if unit is None:
+            unit = len(self.frequent) + _ending(word) % self.endings
+        self[word] = unit
         return unit
 
 
@@ -167,8 +166,9 @@ class Lookup(Units):
         self.units, self.codes = [], []
 
     def __missing__(self, word: bytes) -> int:
-        code = _code(word)
-        self.units.append(self.unit(word, code))
+        code = xxhash.xxh64_intdigest(word)
+        unit = self.frequent.get(code)
+        self.units.append(len(self.frequent) + _ending(word) % self.endings if unit is None else unit)
         self.codes.append(code)
         self[word] = number = len(self.codes) - 1
         return number
@@ -228,24 +228,18 @@ class LogBilinear:
             normaliser[i] = np.log(grown @ np.exp(near[i] - top)) + top + far.max(axis=1)
         return near, far, normaliser
 
-    def within_classes(self, near: np.ndarray, far: np.ndarray, token: np.ndarray, begins: np.ndarray) -> np.ndarray:
-        """Log probability of each frequent token among those of its class, after two classes."""
-        one, two = self.context * self.places[0], self.context * self.places[1]
-        out = np.empty(len(token))
-        order = np.argsort(token)
-        ends = np.searchsorted(token[order], begins)
-        for number in np.flatnonzero(np.diff(ends)):
-            low, high = begins[number:number + 2]
-            vectors, bias = self.tokens[low:high, :-1].T, self.tokens[low:high, -1]
-            step = max(1, _SCORES // (high - low))
-            for at in range(ends[number], ends[number + 1], step):
-                rows = order[at:min(at + step, ends[number + 1])]
-                scores = (one[near[rows]] + two[far[rows]]) @ vectors + bias
-                top = scores.max(axis=1)
-                right = scores[np.arange(len(rows)), token[rows] - low] - top
-                scores -= top[:, None]
-                out[rows] = right - np.log(np.exp(scores, out=scores).sum(axis=1))
-        return out
+    def within_classes(self, begins: np.ndarray) -> np.ndarray:
+        """After each class, the log of each class's sum over the frequent tokens that share it."""
+        guess, tokens = (self.context * self.places[0]).astype(np.float32), self.tokens.astype(np.float32)
+        sums = np.zeros((len(guess), len(guess)))
+        for number in np.flatnonzero(np.diff(begins)):
+            vectors = tokens[begins[number]:begins[number + 1]]
+            step = max(1, _SCORES // len(vectors))
+            for at in range(0, len(guess), step):
+                scores = guess[at:at + step] @ vectors[:, :-1].T + vectors[:, -1]
+                top = scores.max(axis=1, keepdims=True)
+                sums[at:at + step, number] = np.log(np.exp(scores - top).sum(axis=1)) + top[:, 0]
+        return sums
 
 
 def _summed(values: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
@@ -289,18 +283,18 @@ class Trainer:
         back = right[:, None] * target[token] + wrong @ target[drawn]
         pull = _summed(np.column_stack([right[:, None] * guess, right]), token, size)
         np.add.at(pull, drawn, np.column_stack([wrong.T @ guess, wrong.sum(axis=0)]))
-        moves = [_summed(back * places[0], near, size) + _summed(back * places[1], far, size),
+        moves = [_summed(back, near, size) * places[0] + _summed(back, far, size) * places[1],
                  np.stack([(back * a).sum(axis=0), (back * b).sum(axis=0)]), pull[:, :-1], pull[:, -1]]
         for part, square, move in zip(self._parts, self._squares, moves, strict=False):
             move = move / len(token)
             square += move * move
             part += RATE * move / np.sqrt(square)
 
-    def step_within(self, far: np.ndarray, near: np.ndarray, token: np.ndarray) -> None:
+    def step_within(self, near: np.ndarray, token: np.ndarray) -> None:
         """Learn to tell frequent tokens from noise of their own class."""
         context, places, _, _, tokens = self._parts
         guess = np.ones((len(token), VECTOR + 1), np.float32)
-        guess[:, :-1] = context[near] * places[0] + context[far] * places[1]
+        guess[:, :-1] = (context * places[0])[near]
         low, high = self._low[token], self._high[token]
         begin, end = self._summed_times[low], self._summed_times[high]
         owners, pulls = [token], [1 - self._likely(guess, token)]
@@ -355,13 +349,13 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
         def learn() -> None:
             rows = np.concatenate(held, axis=1)
             rows = rows[:, np.random.default_rng(seen).permutation(rows.shape[1])]
-            token = vocabulary.unit_class[rows[2]]
+            classes = np.stack([*rows[:2], vocabulary.unit_class[rows[2]]]).astype(np.uint16)  # small types sort fast
             for at in range(0, rows.shape[1], BATCH):
-                trainer.step(rows[0, at:at + BATCH], rows[1, at:at + BATCH], token[at:at + BATCH])
+                trainer.step(*classes[:, at:at + BATCH])
             rows = rows[:, (rows[2] >= own) & (rows[2] < frequent)]
             for at in range(0, rows.shape[1], TOKEN_BATCH):
                 part = rows[:, at:at + TOKEN_BATCH]
-                trainer.step_within(part[0], part[1], part[2] - own)
+                trainer.step_within(part[1], part[2] - own)
 
         for batch in batches:
             for text in batch.column(0):
@@ -372,7 +366,7 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
                 size += len(words)
                 if len(units) > _KEPT_WORDS:
                     units.clear()
-                if size >= 64 * BATCH:
+                if size >= 32 * BATCH:
                     seen += size
                     learn()
                     held, size = [], 0
@@ -410,33 +404,31 @@ def _scored(docs: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> Data
     log_times[frequent:] = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, (near, far, normaliser) = Lookup(vocabulary), model.tables()
+        lookup, (near, far, normaliser), within = Lookup(vocabulary), model.tables(), model.within_classes(begins)
+        guess, vectors = (np.column_stack([model.context * model.places[0], np.ones(len(near))]).astype(np.float32),
+                          model.tokens.astype(np.float32))
         for batch in batches:
             for at in range(0, batch.num_rows, 512):
                 docs = batch.slice(at, 512)
                 numbers = [lookup.numbers(tokens_of(t.as_py())) for t in docs.column(0)]
-                units, codes = np.array(lookup.units, np.int64), np.array(lookup.codes, np.int64)
+                units, codes = np.array(lookup.units, np.int64), np.array(lookup.codes, np.uint64).view(np.int64)
                 row_ids = docs.column(1).to_numpy()
-                rows, tokens, counts, texts, shared = [], [], [], [], []
-                for place, (row, ids) in enumerate(zip(row_ids.tolist(), numbers, strict=True)):
+                rows, tokens, counts, texts = [], [], [], []
+                for row, ids in zip(row_ids.tolist(), numbers, strict=True):
                     unit = units[ids]
                     c = vocabulary.unit_class[unit]
                     back2, back1 = _contexts(c, c[-1])
                     score = (near[back1, c] + far[back2, c] - normaliser[back1, back2]).sum() / _LN10 + part[unit].sum()
                     known = unit < frequent
                     inner = np.flatnonzero(known & (unit >= own))
-                    shared.append(np.stack([back1[inner], back2[inner], unit[inner] - own, np.full(len(inner), place)]))
+                    score += (np.einsum("ij,ij->i", guess[back1[inner]], vectors[unit[inner] - own]) - within[back1[inner], c[inner]]).sum() / _LN10
                     texts.append((len(ids), int(known.sum()), float(log_times[unit].sum()), float(score)))
                     rare, often = np.unique(ids[~known], return_counts=True)
                     rows.append(np.full(len(rare), row))
                     tokens.append(codes[rare])
                     counts.append(often)
                 lookup.trim()
-                back1, back2, token, place = np.concatenate(shared, axis=1)
-                inside = np.bincount(place, model.within_classes(back1, back2, token, begins), len(texts)) / _LN10
-                n_tokens, n_known, base, score = map(np.array, zip(*texts, strict=True))
-                whole = pa.StructArray.from_arrays([pa.array(x) for x in (n_tokens, n_known, base, score + inside)],
-                                                   ["tokens", "known", "counts", "model"])
+                whole = pa.StructArray.from_arrays([pa.array(x) for x in zip(*texts, strict=True)], ["tokens", "known", "counts", "model"])
                 yield _rows(row_ids, row_ids, np.zeros(len(row_ids)), whole)
                 rare = np.concatenate(rows)
                 yield _rows(rare, np.concatenate(tokens), np.concatenate(counts), pa.nulls(len(rare), whole.type))

@@ -290,14 +290,14 @@ def test_model_scores_match_plain_reading(spark):
         if times[word] < 2:
             return class_chance * (times[word] + 0.1) / whole
         together = sum(times[w] + 0.1 for w in mates if times[w] > 1)
-        scores = np.exp(model.tokens[begins[c]:begins[c + 1]] @ [*guess, 1])
+        scores = np.exp(model.tokens[begins[c]:begins[c + 1]] @ [*(model.context[near] * model.places[0]), 1])
         return class_chance * together / whole * scores[units[word] - vocabulary.own - begins[c]] / scores.sum()
 
     rows = {x.doc_id: x.score for x in language_model.score_texts(docs, F.col("doc_id") < 60).collect()}
     for i, text in enumerate(texts):
         words = language_model.tokens_of(text)
         c = [class_of[w] for w in (b"\n", b"\n", *words)]
-        assert rows[i] == pytest.approx(sum(math.log10(chance(*c[k:k + 2], w)) for k, w in enumerate(words)))
+        assert rows[i] == pytest.approx(sum(math.log10(chance(*c[k:k + 2], w)) for k, w in enumerate(words)), rel=1e-5)
     for far, near in ((0, 1), (3, vocabulary.classes - 1)):
         # what is missing from one is left for words never seen
         assert 0.99 < sum(chance(far, near, w) for w in times) < 1
