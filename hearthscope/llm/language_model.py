@@ -39,9 +39,7 @@ from hearthscope.llm.rows import ROW, numbered, settled
 
 VECTOR = 24
 NOISE = 24
-TOKEN_NOISE = 1
 BATCH = 4096
-TOKEN_BATCH = 4 * BATCH
 RATE = 0.15
 SMOOTHING = 0.1
 FREQUENT = 3400
@@ -56,11 +54,6 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
 
 
-def _code(word: bytes) -> int:
-    value = xxhash.xxh64_intdigest(word)
-    return value - (1 << 64) if value >> 63 else value
-
-
 def _ending(word: bytes) -> int:
     return xxhash.xxh32_intdigest(word[-2:]) >> 1
 
@@ -77,8 +70,9 @@ def count_tokens(texts: DataFrame) -> DataFrame:
         counts: Counter[bytes] = Counter()
 
         def rows() -> pa.RecordBatch:
-            arrays = [pa.array(map(_code, counts), pa.int64()), pa.array(map(_ending, counts), pa.int32()),
-                      pa.array(counts.values(), pa.int64())]
+            codes = np.fromiter(map(xxhash.xxh64_intdigest, counts), np.uint64, len(counts)).view(np.int64)
+            endings = np.fromiter(map(_ending, counts), np.int32, len(counts))
+            arrays = [pa.array(codes), pa.array(endings), pa.array(np.fromiter(counts.values(), np.int64, len(counts)))]
             return pa.RecordBatch.from_arrays(arrays, ["token", "ending", "times"])
 
         for batch in batches:
@@ -262,13 +256,11 @@ class Trainer:
         self._log_noise = np.log(NOISE * self._noise).astype(np.float32)
         self._random = np.random.default_rng(seed)
         times, begins = vocabulary.shared()
-        sizes = np.diff(begins)
-        self._summed_times = np.concatenate([[0], np.cumsum(times)])
-        self._low, self._high = np.repeat(begins[:-1], sizes), np.repeat(begins[1:], sizes)
-        whole = self._summed_times[self._high] - self._summed_times[self._low]
-        self._log_token_noise = np.log(TOKEN_NOISE * times / whole).astype(np.float32)
+        self._class_of = vocabulary.unit_class[vocabulary.own:len(vocabulary.codes)].astype(np.uint16)
+        share = np.log(times / np.bincount(self._class_of, times)[self._class_of]) if len(times) else times
+        self._log_share = share.astype(np.float32)
+        self._parts[-1][:, -1] = share  # noise-contrastive scores are log probabilities
         self._token_squares = np.ones_like(self._parts[-1])
-        self._parts[-1][:, -1] -= np.log(whole)  # noise-contrastive scores are log probabilities
         self.seen = np.zeros(len(times))
 
     def step(self, far: np.ndarray, near: np.ndarray, token: np.ndarray) -> None:
@@ -276,52 +268,61 @@ class Trainer:
         context, places, target, bias, _ = self._parts
         size = len(context)
         drawn = self._random.choice(size, NOISE, p=self._noise)
-        a, b = context[near], context[far]
-        guess = a * places[0] + b * places[1]
-        right = 1 - _sigmoid(np.einsum("ij,ij->i", guess, target[token]) + bias[token] - self._log_noise[token])
-        wrong = -_sigmoid(guess @ target[drawn].T + bias[drawn] - self._log_noise[drawn])
-        back = right[:, None] * target[token] + wrong @ target[drawn]
-        pull = _summed(np.column_stack([right[:, None] * guess, right]), token, size)
-        np.add.at(pull, drawn, np.column_stack([wrong.T @ guess, wrong.sum(axis=0)]))
-        moves = [_summed(back, near, size) * places[0] + _summed(back, far, size) * places[1],
-                 np.stack([(back * a).sum(axis=0), (back * b).sum(axis=0)]), pull[:, :-1], pull[:, -1]]
+        guess = (context * places[0])[near]
+        guess += (context * places[1])[far]
+        back, noise = target[token], target[drawn]
+        right = 1 - _sigmoid(np.einsum("ij,ij->i", guess, back) + (bias - self._log_noise)[token])
+        wrong = -_sigmoid(guess @ noise.T + (bias - self._log_noise)[drawn])
+        back *= right[:, None]
+        back += wrong @ noise
+        to_near, to_far = _summed(back, near, size), _summed(back, far, size)
+        away = wrong.T @ guess
+        guess *= right[:, None]
+        pull, lift = _summed(guess, token, size), np.bincount(token, right, size).astype(np.float32)
+        np.add.at(pull, drawn, away)
+        np.add.at(lift, drawn, wrong.sum(axis=0))
+        moves = [to_near * places[0] + to_far * places[1],
+                 np.stack([(to_near * context).sum(axis=0), (to_far * context).sum(axis=0)]), pull, lift]
         for part, square, move in zip(self._parts, self._squares, moves, strict=False):
             move = move / len(token)
             square += move * move
             part += RATE * move / np.sqrt(square)
 
     def step_within(self, near: np.ndarray, token: np.ndarray) -> None:
-        """Learn to tell frequent tokens from noise of their own class."""
+        """Learn to tell frequent tokens from others of their class.
+
+        The tokens come in random order, so the one before from the same class serves as noise.
+        """
         context, places, _, _, tokens = self._parts
-        guess = np.ones((len(token), VECTOR + 1), np.float32)
-        guess[:, :-1] = (context * places[0])[near]
-        low, high = self._low[token], self._high[token]
-        begin, end = self._summed_times[low], self._summed_times[high]
-        owners, pulls = [token], [1 - self._likely(guess, token)]
-        for _ in range(TOKEN_NOISE):
-            at = begin + self._random.random(len(token)) * (end - begin)
-            drawn = np.clip(np.searchsorted(self._summed_times, at, "right") - 1, low, high - 1)
-            owners.append(drawn)
-            pulls.append(-self._likely(guess, drawn))
-        owner = np.concatenate(owners)
-        order = np.argsort(owner)
-        owner = owner[order]
-        starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
-        move = np.add.reduceat(guess[order % len(token)] * np.concatenate(pulls)[order, None], starts, axis=0)
-        moved = owner[starts]
+        group = self._class_of[token]
+        order = np.argsort(group, kind="stable")
+        near, token, group = near[order], token[order], group[order]
+        first = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
+        before = np.arange(-1, len(token) - 1)
+        before[first] = np.append(first[1:], len(token)) - 1
+        guess = np.column_stack([context * places[0], np.ones(len(context), np.float32)])[near]
+        other, vectors, share = guess[before], tokens[token], self._log_share[token]
+        right = 1 - _sigmoid(np.einsum("ij,ij->i", guess, vectors) - share)
+        wrong = _sigmoid(np.einsum("ij,ij->i", other, vectors) - share)
+        guess *= right[:, None]
+        other *= wrong[:, None]
+        guess -= other
+        order = np.argsort(token)
+        token = token[order]
+        first = np.flatnonzero(np.concatenate(([True], token[1:] != token[:-1])))
+        move, moved = np.add.reduceat(guess[order], first, axis=0), token[first]
         self._token_squares[moved] += move * move
         tokens[moved] += RATE * move / np.sqrt(self._token_squares[moved])
-        self.seen += np.bincount(token, minlength=len(tokens))
-
-    def _likely(self, guess: np.ndarray, token: np.ndarray) -> np.ndarray:
-        return _sigmoid(np.einsum("ij,ij->i", guess, self._parts[-1][token]) - self._log_token_noise[token])
+        self.seen[moved] += np.diff(first, append=len(token))
 
     def result(self) -> LogBilinear:
         return LogBilinear(*(p.astype(np.float64) for p in self._parts))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    x = np.exp(-x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _noise(vocabulary: Vocabulary) -> np.ndarray:
@@ -353,9 +354,8 @@ def train(texts: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
             for at in range(0, rows.shape[1], BATCH):
                 trainer.step(*classes[:, at:at + BATCH])
             rows = rows[:, (rows[2] >= own) & (rows[2] < frequent)]
-            for at in range(0, rows.shape[1], TOKEN_BATCH):
-                part = rows[:, at:at + TOKEN_BATCH]
-                trainer.step_within(part[1], part[2] - own)
+            if rows.shape[1]:
+                trainer.step_within(rows[1], rows[2] - own)
 
         for batch in batches:
             for text in batch.column(0):
@@ -404,7 +404,8 @@ def _scored(docs: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> Data
     log_times[frequent:] = 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup, (near, far, normaliser), within = Lookup(vocabulary), model.tables(), model.within_classes(begins)
+        lookup = Lookup(vocabulary)
+        near, far, normaliser, within = (t.astype(np.float32) for t in (*model.tables(), model.within_classes(begins)))
         guess, vectors = (np.column_stack([model.context * model.places[0], np.ones(len(near))]).astype(np.float32),
                           model.tokens.astype(np.float32))
         for batch in batches:
@@ -418,10 +419,10 @@ def _scored(docs: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> Data
                     unit = units[ids]
                     c = vocabulary.unit_class[unit]
                     back2, back1 = _contexts(c, c[-1])
-                    score = (near[back1, c] + far[back2, c] - normaliser[back1, back2]).sum() / _LN10 + part[unit].sum()
+                    score = (near[back1, c] + far[back2, c] - normaliser[back1, back2]).sum(dtype=float) / _LN10 + part[unit].sum()
                     known = unit < frequent
                     inner = np.flatnonzero(known & (unit >= own))
-                    score += (np.einsum("ij,ij->i", guess[back1[inner]], vectors[unit[inner] - own]) - within[back1[inner], c[inner]]).sum() / _LN10
+                    score += (np.einsum("ij,ij->i", guess[back1[inner]], vectors[unit[inner] - own]) - within[back1[inner], c[inner]]).sum(dtype=float) / _LN10
                     texts.append((len(ids), int(known.sum()), float(log_times[unit].sum()), float(score)))
                     rare, often = np.unique(ids[~known], return_counts=True)
                     rows.append(np.full(len(rare), row))
