@@ -25,6 +25,7 @@ repeated rows are scored, and learnt from, once per row.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -46,6 +47,7 @@ FREQUENT = 3400
 END = b"\n"
 _KEPT_WORDS = 300_000
 _SCORES = 1 << 21
+_SCORED_TOKENS = 1 << 17
 _LN10 = np.log(10)
 
 
@@ -153,11 +155,11 @@ class Units(dict):
 
 
 class Lookup(Units):
-    """Numbers words as they come; lists hold each number's unit and hash."""
+    """Numbers words as they come; arrays hold each number's unit and hash."""
 
     def __init__(self, vocabulary: Vocabulary):
         super().__init__(vocabulary)
-        self.units, self.codes = [], []
+        self.units, self.codes = array("q"), array("Q")
 
     def __missing__(self, word: bytes) -> int:
         code = xxhash.xxh64_intdigest(word)
@@ -173,7 +175,7 @@ class Lookup(Units):
     def trim(self) -> None:
         if len(self) > _KEPT_WORDS:
             self.clear()
-            self.units, self.codes = [], []
+            self.units, self.codes = array("q"), array("Q")
 
 
 @dataclass
@@ -408,31 +410,40 @@ def _scored(docs: DataFrame, vocabulary: Vocabulary, model: LogBilinear) -> Data
         near, far, normaliser, within = (t.astype(np.float32) for t in (*model.tables(), model.within_classes(begins)))
         guess, vectors = (np.column_stack([model.context * model.places[0], np.ones(len(near))]).astype(np.float32),
                           model.tokens.astype(np.float32))
+        def scored(rows: list[int], numbers: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            row_ids, sizes, ids = np.array(rows), np.array([len(n) for n in numbers]), np.concatenate(numbers)
+            starts, unit = np.cumsum(sizes) - sizes, np.array(lookup.units)[ids]
+            c = vocabulary.unit_class[unit]
+            back1, back2 = np.roll(c, 1), np.empty_like(c)
+            back1[starts] = c[-1]  # a text starts as if after two ends
+            back2[1:] = back1[:-1]
+            back2[starts] = c[-1]
+            score = (near[back1, c] + far[back2, c] - normaliser[back1, back2]) / _LN10 + part[unit]
+            known = unit < frequent
+            inner = np.flatnonzero(known & (unit >= own))
+            after = back1[inner]
+            score[inner] += (np.einsum("ij,ij->i", guess[after], vectors[unit[inner] - own]) - within[after, c[inner]]) / _LN10
+            sums = [np.add.reduceat(x, starts) for x in (known.astype(np.int64), log_times[unit], score)]
+            whole = pa.StructArray.from_arrays([pa.array(x) for x in (sizes, *sums)], ["tokens", "known", "counts", "model"])
+            yield _rows(row_ids, row_ids, np.zeros(len(row_ids)), whole)
+            rare = np.flatnonzero(~known)
+            text = np.repeat(np.arange(len(sizes)), sizes)[rare]
+            pairs, often = np.unique(text * len(lookup.units) + ids[rare], return_counts=True)
+            text, word = np.divmod(pairs, len(lookup.units))
+            yield _rows(row_ids[text], np.array(lookup.codes).view(np.int64)[word], often, pa.nulls(len(pairs), whole.type))
+            lookup.trim()
+
+        rows, numbers, size = [], [], 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                docs = batch.slice(at, 512)
-                numbers = [lookup.numbers(tokens_of(t.as_py())) for t in docs.column(0)]
-                units, codes = np.array(lookup.units, np.int64), np.array(lookup.codes, np.uint64).view(np.int64)
-                row_ids = docs.column(1).to_numpy()
-                rows, tokens, counts, texts = [], [], [], []
-                for row, ids in zip(row_ids.tolist(), numbers, strict=True):
-                    unit = units[ids]
-                    c = vocabulary.unit_class[unit]
-                    back2, back1 = _contexts(c, c[-1])
-                    score = (near[back1, c] + far[back2, c] - normaliser[back1, back2]).sum(dtype=float) / _LN10 + part[unit].sum()
-                    known = unit < frequent
-                    inner = np.flatnonzero(known & (unit >= own))
-                    score += (np.einsum("ij,ij->i", guess[back1[inner]], vectors[unit[inner] - own]) - within[back1[inner], c[inner]]).sum(dtype=float) / _LN10
-                    texts.append((len(ids), int(known.sum()), float(log_times[unit].sum()), float(score)))
-                    rare, often = np.unique(ids[~known], return_counts=True)
-                    rows.append(np.full(len(rare), row))
-                    tokens.append(codes[rare])
-                    counts.append(often)
-                lookup.trim()
-                whole = pa.StructArray.from_arrays([pa.array(x) for x in zip(*texts, strict=True)], ["tokens", "known", "counts", "model"])
-                yield _rows(row_ids, row_ids, np.zeros(len(row_ids)), whole)
-                rare = np.concatenate(rows)
-                yield _rows(rare, np.concatenate(tokens), np.concatenate(counts), pa.nulls(len(rare), whole.type))
+            for text, row in zip(*batch.columns, strict=True):
+                rows.append(row.as_py())
+                numbers.append(lookup.numbers(tokens_of(text.as_py())))
+                size += len(numbers[-1])
+                if size >= _SCORED_TOKENS:
+                    yield from scored(rows, numbers)
+                    rows, numbers, size = [], [], 0
+        if rows:
+            yield from scored(rows, numbers)
 
     return docs.mapInArrow(run, _SCORED)
 
