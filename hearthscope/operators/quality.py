@@ -123,7 +123,8 @@ def segment_table_checks(segments: DataFrame, dm_rows: DataFrame, wifi_rows: Dat
                          connections: DataFrame, hot: DataFrame | None = None, buckets: int = 1) -> DataFrame:
     """Violations per law of the segment, Wi-Fi and decision-maker tables (0 when it holds)."""
     seg = segments.select(*SEGMENT_COLUMNS)
-    duplicates = seg.groupBy(*SEGMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")) \
+    # shuffled by household, where equal member lists lie side by side and compress
+    duplicates = seg.repartition("household_id").groupBy(*SEGMENT_COLUMNS).agg(F.count(F.lit(1)).alias("n")) \
         .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("v"))
     out_of_range = seg.agg(F.count_if(F.coalesce(~F.col("household_size").between(1, 9), F.lit(True))).alias("v"))
     unknown = seg.agg(F.count_if(_not_in(F.col("segment"), SEGMENTS)).alias("v"))
