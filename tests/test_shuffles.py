@@ -25,7 +25,7 @@ def test_member_lists_are_not_shuffled_by_device(spark, sf001, name):
     assert not [columns for columns in by_device if "household_members" in columns]
 
 
-@pytest.mark.parametrize("name", ["segment_table_checks", "household_targeting_profile"])
+@pytest.mark.parametrize("name", ["segment_table_checks", "household_targeting_profile", "segment_scorecard"])
 def test_households_are_segmented_once(spark, sf001, name):
     assert "households.parquet" not in formatted(getattr(q, name)(spark, sf001))
 
