@@ -6,8 +6,12 @@ import re
 
 import pytest
 
+from hearthscope.operators import reports as rp
 from hearthscope.operators.skew import with_device_columns
+from hearthscope.plans import jobs
 from hearthscope.plans import queries as q
+from hearthscope.plans.audience import Audience
+from tests.conftest import normalized
 
 
 def formatted(df) -> str:
@@ -39,3 +43,21 @@ def test_device_columns_reach_repeated_rows_and_rows_without_ids(spark):
     for pairs in (None, more):
         got = with_device_columns(rows, devices, pairs=pairs).collect()
         assert sorted(map(tuple, got), key=repr) == expected
+
+
+# Reports that read the connections or the app activity of devices.
+DEVICE_REPORTS = ("dm_carriers", "member_device_age", "dm_platforms", "member_device_vendors", "home_isps", "connection_counts",
+                  "traffic_by_connection_type", "no_wifi_connection_types", "dm_top_apps", "member_app_total")
+
+
+def test_deck_reports_join_devices_without_a_shuffle(spark, sf001):
+    reports = jobs.deck_reports(jobs.materialize(Audience(spark, sf001)))
+    assert not {name for name in DEVICE_REPORTS if shuffled_columns(reports[name][0], "ifa")}
+
+
+def test_device_rollup_gives_the_same_answers(spark, odd):
+    a = Audience(spark, odd)
+    rolled = rp.rollup_device_rows(a.decision_makers)
+    for report, feed in ((rp.member_device_vendors, a.connections), (rp.dm_carriers, a.connections), (rp.member_top_apps, a.apps)):
+        assert normalized(report(rolled, feed).collect()) == normalized(report(a.decision_makers, feed).collect())
+    assert normalized(rp.dm_top_apps(rolled, rp.rollup_apps(a.apps)).collect()) == normalized(rp.dm_top_apps(rolled, a.apps).collect())
