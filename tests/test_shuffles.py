@@ -61,3 +61,7 @@ def test_device_rollup_gives_the_same_answers(spark, odd):
     for report, feed in ((rp.member_device_vendors, a.connections), (rp.dm_carriers, a.connections), (rp.member_top_apps, a.apps)):
         assert normalized(report(rolled, feed).collect()) == normalized(report(a.decision_makers, feed).collect())
     assert normalized(rp.dm_top_apps(rolled, rp.rollup_apps(a.apps)).collect()) == normalized(rp.dm_top_apps(rolled, a.apps).collect())
+
+
+def test_segment_deck_shares_app_activity(spark, sf001):
+    assert "app_usage.parquet" not in formatted(q.segment_deck(spark, sf001))
