@@ -13,10 +13,11 @@ Training sums token weights per band (with additive smoothing); scoring sums
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthscope.functions.columns import AGE_BANDS, release_year
+from hearthscope.session import stored
 
 # The placeholder device id shared by unrelated devices; it carries no individual signal.
 PLACEHOLDER_IFA = "00000000-0000-0000-0000-000000000000"
@@ -25,22 +26,16 @@ HOLDOUT_SUFFIXES = ("0", "8")
 SMOOTHING = 1.0
 
 
-def known_bands(ages: DataFrame) -> DataFrame:
-    """Devices with exactly one distinct valid band: ``ifa, band``."""
-    valid = ages.where(F.col("label").isin(list(AGE_BANDS)))
-    per_device = valid.groupBy("ifa").agg(F.min("label").alias("band"), F.count_distinct("label").alias("_k"))
-    return per_device.where(F.col("_k") == 1).select("ifa", "band")
+def known_bands(devices: DataFrame) -> DataFrame:
+    """Devices with exactly one distinct valid band, which becomes their ``band``."""
+    return devices.where(F.size("labels") == 1).withColumn("band", F.get("labels", F.lit(0)))
 
 
 def device_tokens(telco: DataFrame, apps: DataFrame) -> DataFrame:
-    """Weighted feature tokens per device: ``ifa, token, weight``."""
-    app_tokens = (
-        apps.where(F.col("app_l1_name").isNotNull())
-        .groupBy("ifa", "app_l1_name")
-        .agg(F.sum(F.greatest(F.coalesce("brq_count", F.lit(0)), F.lit(0))).alias("brq"))
-        .select("ifa", F.concat(F.lit("app:"), "app_l1_name").alias("token"),
-                F.log1p(F.col("brq").cast("double")).alias("weight"))
-    )
+    """Weighted feature tokens per device: ``ifa, token, weight``. A device of either feed that lacks
+    some feature also has a row with a null token and no weight, so no device is missing."""
+    activity = F.greatest(F.coalesce("brq_count", F.lit(0)), F.lit(0))
+    app_tokens = apps.select("ifa", F.concat(F.lit("app:"), "app_l1_name").alias("token"), activity.alias("brq"))
     attrs = telco.select(
         "ifa",
         F.explode(F.array(
@@ -49,24 +44,39 @@ def device_tokens(telco: DataFrame, apps: DataFrame) -> DataFrame:
             F.concat(F.lit("category:"), "device_category"),
             F.concat(F.lit("year:"), release_year("device_year_released").cast("string")),
         )).alias("token"),
-    ).where(F.col("token").isNotNull()).distinct().withColumn("weight", F.lit(1.0))
-    return app_tokens.unionByName(attrs).where(F.col("weight") > 0)
+        F.lit(None).cast("long").alias("brq"),
+    )
+    # only app tokens have a sum; a handset feature weighs 1 however often it is reported
+    summed = app_tokens.unionByName(attrs).groupBy("ifa", "token").agg(F.sum("brq").alias("brq"))
+    weight = F.when(F.col("token").isNull(), F.lit(0.0)).when(F.col("brq").isNull(), F.lit(1.0)) \
+        .otherwise(F.log1p(F.col("brq").cast("double")))
+    return summed.select("ifa", "token", weight.alias("weight"))
 
 
-def scope_devices(telco: DataFrame, apps: DataFrame) -> DataFrame:
-    """Distinct non-null devices of telco or app activity, except the placeholder id."""
-    ids = telco.select("ifa").unionByName(apps.select("ifa")).distinct()
-    return ids.where(F.col("ifa").isNotNull() & (F.col("ifa") != F.lit(PLACEHOLDER_IFA)))
+def scope_devices(tokens: DataFrame, ages: DataFrame) -> DataFrame:
+    """One row per non-null device with tokens, except the placeholder id: its weighted ``tokens`` and
+    the distinct valid ``labels`` that ``ages`` gives it.
+
+    Tokens and labels meet in one aggregation, which the model stores and reads from then on.
+    """
+    label = F.lit(None).cast("string")
+    no_token = F.lit(None).cast("struct<token:string,weight:double>")
+    described = tokens.select("ifa", F.struct("token", "weight").alias("t"), label.alias("label"))
+    valid = ages.where(F.col("label").isin(list(AGE_BANDS))).select("ifa", no_token.alias("t"), "label")
+    rows = described.unionByName(valid).where(F.col("ifa").isNotNull() & (F.col("ifa") != F.lit(PLACEHOLDER_IFA)))
+    return rows.groupBy("ifa").agg(F.collect_list("t").alias("tokens"), F.collect_set("label").alias("labels")) \
+        .where(F.size("tokens") > 0) \
+        .withColumn("tokens", F.filter("tokens", lambda t: t["weight"] > 0))
 
 
-def train(tokens: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+def train(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Token log-likelihoods per band, and per band its log-prior and the smoothed floor for
     tokens never seen with it (one row per band, at most four).
 
     Smoothing adds ``SMOOTHING`` to every token weight over the band's own vocabulary, so
     every quantity comes from per-band aggregates.
     """
-    weighted = tokens.join(labelled, "ifa")
+    weighted = labelled.select("band", F.inline("tokens"))
     per_band_token = weighted.groupBy("band", "token").agg(F.sum("weight").alias("w"))
     totals = per_band_token.groupBy("band").agg(F.sum("w").alias("band_w"), F.count(F.lit(1)).alias("v"))
     denominator = F.log(F.col("band_w") + SMOOTHING * (F.col("v") + 1))
@@ -79,30 +89,31 @@ def train(tokens: DataFrame, labelled: DataFrame) -> tuple[DataFrame, DataFrame]
     return likelihood, bands
 
 
-def predict(tokens: DataFrame, devices: DataFrame, likelihood: DataFrame, bands: DataFrame) -> DataFrame:
+def predict(devices: DataFrame, likelihood: DataFrame, bands: DataFrame) -> DataFrame:
     """Best band per device: ``ifa, predicted_label``.
 
     A device's score for a band is its prior plus, per token, the weight times the token's
     log-likelihood (tokens never seen with that band get the smoothed floor).
     """
-    dev_tokens = tokens.join(devices.select("ifa"), "ifa", "left_semi")
     # Every token first scores the band's floor; tokens the band has seen add
     # (loglik - floor), so tokens unseen by a band never need to be enumerated.
-    total_weight = dev_tokens.groupBy("ifa").agg(F.sum("weight").alias("total_w"))
-    gains = dev_tokens.join(likelihood, "token").join(F.broadcast(bands.select("band", "unseen")), "band") \
-        .groupBy("ifa", "band").agg(F.sum(F.col("weight") * (F.col("loglik") - F.col("unseen"))).alias("gain"))
-    candidates = devices.select("ifa", F.explode(F.array(*[F.lit(b) for b in AGE_BANDS])).alias("band"))
-    scored = (
-        candidates.join(F.broadcast(bands), "band")
-        .join(total_weight, "ifa", "left")
-        .join(gains, ["ifa", "band"], "left")
-        .select("ifa", "band",
-                (F.col("logprior") + F.coalesce("total_w", F.lit(0.0)) * F.col("unseen")
-                 + F.coalesce("gain", F.lit(0.0))).alias("score"))
-    )
-    best = Window.partitionBy("ifa").orderBy(F.col("score").desc(), F.col("band"))
-    return scored.withColumn("_rn", F.row_number().over(best)).where(F.col("_rn") == 1) \
-        .select("ifa", F.col("band").alias("predicted_label"))
+    # The vocabulary is app categories and handset features, so its table is small enough to broadcast.
+    seen = likelihood.join(bands, "band").groupBy("token").agg(
+        F.collect_list(F.struct("band", (F.col("loglik") - F.col("unseen")).alias("gain"))).alias("gains"))
+    gains = devices.select("ifa", F.inline_outer("tokens")).join(F.broadcast(seen), "token", "left")
+
+    def gain(band: str) -> Column:
+        return F.coalesce(F.get(F.filter("gains", lambda g: g["band"] == band), F.lit(0))["gain"], F.lit(0.0))
+
+    summed = gains.groupBy("ifa").agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("total_w"),
+        *[F.coalesce(F.sum(F.col("weight") * gain(b)), F.lit(0.0)).alias(b) for b in AGE_BANDS])
+    each = F.array(*[F.struct(F.lit(b).alias("band"), F.col(f"`{b}`").alias("gain")) for b in AGE_BANDS])
+    scored = summed.select("ifa", "total_w", F.inline(each)).join(F.broadcast(bands), "band")
+    score = F.col("logprior") + F.col("total_w") * F.col("unseen") + F.col("gain")
+    # the highest score wins, and of equal ones the first band
+    return scored.groupBy("ifa").agg(F.min(F.struct((-score).alias("order"), "band")).alias("best")) \
+        .select("ifa", F.col("best.band").alias("predicted_label"))
 
 
 def age_band_model(ages: DataFrame, telco: DataFrame, apps: DataFrame) -> DataFrame:
@@ -111,16 +122,12 @@ def age_band_model(ages: DataFrame, telco: DataFrame, apps: DataFrame) -> DataFr
     ``ifa, held_out, true_label, predicted_label``. Known devices whose id ends in 0 or 8 are
     held out of training so accuracy can be measured on them.
     """
-    scope = scope_devices(telco, apps)
-    known = known_bands(ages).join(scope, "ifa", "left_semi")
+    devices = stored(scope_devices(device_tokens(telco, apps), ages), "age-model")
     held = F.substring(F.col("ifa"), -1, 1).isin(list(HOLDOUT_SUFFIXES))
-    training = known.where(~held)
-    holdout = known.where(held)
-    any_valid = ages.where(F.col("label").isin(list(AGE_BANDS))).select("ifa").distinct()
-    unlabelled = scope.join(any_valid, "ifa", "left_anti")
-    targets = holdout.select("ifa", F.lit(True).alias("held_out"), F.col("band").alias("true_label")).unionByName(
-        unlabelled.select("ifa", F.lit(False).alias("held_out"), F.lit(None).cast("string").alias("true_label")))
-    tokens = device_tokens(telco, apps)
-    likelihood, bands = train(tokens, training)
-    predicted = predict(tokens, targets, likelihood, bands)
-    return targets.join(predicted, "ifa").select("ifa", "held_out", "true_label", "predicted_label")
+    known = known_bands(devices)
+    likelihood, bands = train(known.where(~held))
+    targets = known.where(held).select("ifa", "tokens", "band").unionByName(
+        devices.where(F.size("labels") == 0).select("ifa", "tokens", F.lit(None).cast("string").alias("band")))
+    predicted = predict(targets, likelihood, bands)
+    return targets.join(predicted, "ifa").select(
+        "ifa", F.col("band").isNotNull().alias("held_out"), F.col("band").alias("true_label"), "predicted_label")

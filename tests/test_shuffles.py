@@ -65,3 +65,8 @@ def test_device_rollup_gives_the_same_answers(spark, odd):
 
 def test_segment_deck_shares_app_activity(spark, sf001):
     assert "app_usage.parquet" not in formatted(q.segment_deck(spark, sf001))
+
+
+def test_age_model_reads_the_feeds_once(spark, sf001):
+    plan = formatted(q.age_band_model(spark, sf001))
+    assert "telco.parquet" not in plan and "app_usage.parquet" not in plan
