@@ -7,7 +7,7 @@ import re
 import pytest
 
 from hearthscope.operators import reports as rp
-from hearthscope.operators.skew import with_device_columns
+from hearthscope.operators.skew import summed_by_device, with_device_columns
 from hearthscope.plans import jobs
 from hearthscope.plans import queries as q
 from hearthscope.plans.audience import Audience
@@ -63,6 +63,18 @@ def test_device_rollup_gives_the_same_answers(spark, odd):
     assert normalized(rp.dm_top_apps(rolled, rp.rollup_apps(a.apps)).collect()) == normalized(rp.dm_top_apps(rolled, a.apps).collect())
 
 
+def test_device_sums_travel_once(spark):
+    rows = spark.createDataFrame([("a", "x", 1), ("a", "x", 2), ("a", "y", None), ("b", "x", 4), ("b", "x", 5), (None, "x", 6)],
+                                 "ifa string, app_l1_name string, brq_count long")
+    for hot in ([], [("b",)]):
+        summed = summed_by_device(rows, rp.rollup_apps, spark.createDataFrame(hot, "ifa string"))
+        assert normalized(summed.collect()) == normalized([("a", "x", 3), ("a", "y", None), ("b", "x", 9)])
+    # One shuffle by device for all rows; only what hot devices hold is summed up before, by all columns.
+    plan = formatted(summed_by_device(rows, rp.rollup_apps, spark.createDataFrame([("b",)], "ifa string")))
+    keys = re.findall(r"Arguments: hashpartitioning\((.*?), \d+\)", plan)
+    assert sorted(re.sub(r"#\d+", "", k) for k in keys) == ["ifa", "ifa, app_l1_name"]
+
+
 def test_segment_deck_shares_app_activity(spark, sf001):
     assert "app_usage.parquet" not in formatted(q.segment_deck(spark, sf001))
 
